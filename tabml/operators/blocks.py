@@ -77,8 +77,8 @@ def nearest(query: DataFrame, ref: DataFrame, qid: str, rid: str, label: str, ve
 
     ``query`` has ``qid`` and ``vector`` (and ``fold``/``group`` when given);
     ``ref`` has ``rid``, ``label`` and ``vector``. With ``fold``, reference rows of
-    the query row's own fold are skipped. Returns ``(qid, rid, label, dist, rank)``
-    with ranks 1..k.
+    the query row's own fold are skipped. Returns ``(qid, neighbour_id, label,
+    dist, rank)`` with ranks 1..k.
     """
     qcols = [F.col(qid).alias("q"), F.col(vector).alias("v")]
     rcols = [F.col(rid).alias("r"), F.col(label).alias("lab"), F.col(vector).alias("v")]
@@ -121,7 +121,7 @@ def nearest(query: DataFrame, ref: DataFrame, qid: str, rid: str, label: str, ve
             .applyInPandas(top, schema))
     w = Window.partitionBy("q").orderBy("dist", "r")
     return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("q").alias(qid), F.col("r").alias(rid), F.col("lab").alias(label),
+            .select(F.col("q").alias(qid), F.col("r").alias("neighbour_id"), F.col("lab").alias(label),
                     "dist", "rank"))
 
 
