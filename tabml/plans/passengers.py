@@ -85,7 +85,8 @@ def _forest(trees: int, depth: int, seed: int):
     from pyspark.ml.classification import RandomForestClassifier
 
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
-                                  bootstrap=True, seed=seed, labelCol="label", featuresCol="features")
+                                  bootstrap=True, seed=seed, labelCol="label", featuresCol="features",
+                                  maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def _accuracy(pred: DataFrame) -> float:
@@ -93,7 +94,7 @@ def _accuracy(pred: DataFrame) -> float:
 
 
 def grid_search(train: DataFrame, seed: int = SEED, trees=TREES, depths=DEPTHS, folds: int = 3,
-                parallelism: int = 4) -> DataFrame:
+                parallelism: int = 8) -> DataFrame:
     """Fold accuracy of every (trees, depth) candidate on ``train``, stratified
     folds by survival. Returns ``(trees, depth, fold, accuracy)``."""
     spark = train.sparkSession
