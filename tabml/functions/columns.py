@@ -35,8 +35,11 @@ def month_number(c: str | Column) -> Column:
     """Month from a dash-separated date text: the second field as an integer 1..12.
 
     The year is ignored. Text with no such field (NULL, slashes, junk) gives NULL.
+    The field is cut with ``substring_index``, which compiles to generated code.
     """
-    m = F.split_part(col_(c), F.lit("-"), F.lit(2)).try_cast("int")
+    t = col_(c)
+    second = F.substring_index(F.substring_index(t, "-", 2), "-", -1)
+    m = F.when(F.instr(t, "-") > 0, second).try_cast("int")
     return F.when((m >= 1) & (m <= 12), m)
 
 

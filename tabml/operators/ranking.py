@@ -60,11 +60,26 @@ def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: flo
 
     Membership is a function of the seed and the key values only, so it does not
     change with partitioning or row order. Rows with equal keys are
-    interchangeable, so repeated rows are fine.
+    interchangeable, so repeated rows are fine. The row count and the bucket
+    offsets come from one pass that counts the rows of each of the 1024 hash
+    buckets; that table is bounded by the bucket count, so it is collected.
     """
-    n = df.count()
+    spark = df.sparkSession
+    h = seeded_hash(seed, *keys)
+    b = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS))
+    counts = sorted((r["_bucket"], r["_n"]) for r in
+                    b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
+    n = sum(c for _, c in counts)
     k = math.ceil(test_share * n - 1e-9)
-    return hash_rank(df, keys, seed, name="_r").withColumn(name, F.col("_r") <= k).drop("_r")
+    offsets, acc = [], 0
+    for bucket, c in counts:
+        offsets.append((int(bucket), acc))
+        acc += c
+    off = spark.createDataFrame(offsets, "_bucket bigint, _offset bigint")
+    within = Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
+    return (b.join(F.broadcast(off), "_bucket")
+            .withColumn(name, (F.col("_offset") + F.row_number().over(within)) <= F.lit(k))
+            .drop("_h", "_bucket", "_offset"))
 
 
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int,

@@ -46,8 +46,8 @@ def load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _in_window(time_col: str, months: int, start: int = START_MONTH):
-    m = month_number(time_col)
-    return m, m.isNotNull() & (m < F.lit(start + months))
+    """The month expression and the filter on the derived ``month`` column."""
+    return month_number(time_col), F.col("month").isNotNull() & (F.col("month") < F.lit(start + months))
 
 
 def clean_orders(orders: DataFrame, months: int) -> DataFrame:
@@ -128,7 +128,7 @@ def click_aggregates(clicks: DataFrame, months: int) -> DataFrame:
     month, keep = _in_window("click_time", months)
     # The exact distinct count is planned as a partial aggregate on (uid, pid)
     # first, so the hot user contributes one row per page id and task.
-    return (clicks.withColumn("month", month).where(keep).groupBy("uid")
+    return (clicks.select("uid", "pid", month.alias("month")).where(keep).groupBy("uid")
             .agg((F.count(F.lit(1)) / F.lit(float(months))).alias("click_count_month"),
                  F.count_distinct("pid").alias("click_class_month")))
 
