@@ -39,8 +39,10 @@ def _blocked(query: DataFrame, ref: DataFrame, qid: str, rid: str, block_rows: i
     sizes = (qn.join(rn, "_g")
              .select("_g", F.ceil(F.col("_qn") / block_rows).cast("int").alias("_nqb"),
                      F.ceil(F.col("_rn") / block_rows).cast("int").alias("_nrb")))
-    # One row per group: broadcast. Without a group column it is a single row.
-    sizes = F.broadcast(sizes)
+    # Without a group column this is a single row and is broadcast. With groups it
+    # has one row per group, so adaptive execution picks the join by its size.
+    if group is None:
+        sizes = F.broadcast(sizes)
     q = (query.join(sizes, "_g")
          .withColumn("_qb", F.pmod(F.xxhash64(F.col(qid)), F.col("_nqb")).cast("int"))
          .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)))

@@ -3,8 +3,10 @@
 A global ``row_number`` over an unpartitioned window moves every row into one
 task. Instead, rows are placed in ordered buckets (a monotone function of the
 sort key), each bucket is ranked in parallel, and each bucket's offset comes
-from a small table of bucket counts. The counts table has one row per bucket,
-so its size is bounded by the bucket count and it is broadcast.
+from a table of bucket counts with one row per (partition group, bucket). That
+table is broadcast only when it has no partition groups (then it is bounded by
+the bucket count); with groups, adaptive execution picks the join from its
+measured size.
 
 Uses: exact-size seeded holdouts, stratified folds and dense vocabulary ids.
 """
@@ -23,12 +25,13 @@ HASH_BUCKET_BITS = 10  # 1024 ordered hash buckets
 
 
 def exact_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
-               partition: Sequence[str] = (), name: str = "rank") -> DataFrame:
+               partition: Sequence[str] = (), name: str = "rank", few_buckets: bool = True) -> DataFrame:
     """Add a 1-based rank by ``order`` within each ``partition`` group.
 
     ``bucket`` must be non-decreasing in ``order``: every row of a smaller bucket
     sorts before every row of a larger one. Ties in ``order`` get distinct ranks
-    in an unspecified order.
+    in an unspecified order. ``few_buckets`` states that ``bucket`` takes a small,
+    fixed number of values, so the offsets may be broadcast.
     """
     part = list(partition)
     b = df.withColumn("_bucket", bucket)
@@ -39,7 +42,9 @@ def exact_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
                          .rowsBetween(Window.unboundedPreceding, -1)),
     ).select(*part, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*part, "_bucket").orderBy(*order)
-    return (b.join(F.broadcast(offsets), [*part, "_bucket"])
+    if few_buckets and not part:
+        offsets = F.broadcast(offsets)
+    return (b.join(offsets, [*part, "_bucket"])
             .withColumn(name, F.col("_offset") + F.row_number().over(within))
             .drop("_bucket", "_offset"))
 
@@ -93,6 +98,7 @@ def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int,
 def dense_ids(df: DataFrame, col: str, name: str = "id") -> DataFrame:
     """0-based dense ids of the distinct values of string column ``col``, in code
     point order. ``df`` must hold each value once. Buckets are the first two
-    characters, which preserve the order."""
-    out = exact_rank(df, [F.col(col)], F.substring(F.col(col), 1, 2), name="_r")
+    characters, which preserve the order; their number grows with the alphabet,
+    so the join to the offsets is left to adaptive execution."""
+    out = exact_rank(df, [F.col(col)], F.substring(F.col(col), 1, 2), name="_r", few_buckets=False)
     return out.withColumn(name, F.col("_r") - 1).drop("_r")

@@ -62,7 +62,9 @@ def wide_vectors(counts: DataFrame) -> tuple[DataFrame, list[str]]:
 def embedding(counts: DataFrame, variance: float = 0.9) -> DataFrame:
     """Principal-component scores of the centred user x aisle counts, keeping the
     fewest components that explain more than ``variance`` of the variance."""
-    vectors, _ = wide_vectors(counts)
+    # The counts feed two passes (aisle names, then vectors); a checkpoint keeps
+    # the three-table join from running twice.
+    vectors, _ = wide_vectors(counts.checkpoint(eager=True))
     vectors = vectors.checkpoint(eager=True)
     fit = fit_pca(vectors, "counts", variance)
     return fit.scores(vectors, "counts").select("user_id", "scores")

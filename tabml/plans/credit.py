@@ -21,7 +21,7 @@ from tabml.functions.columns import (decode_amount, decode_amount_long, floor_at
                                      month_number, safe_div)
 from tabml.operators.linear import LinearModel, fit_ridge
 from tabml.operators.ranking import holdout_split
-from tabml.operators.scaling import fit_standard
+from tabml.operators.scaling import StandardStats, fit_standard
 from tabml.session import checkpoint_root, fresh_dir
 from tabml.sources.tables import read_table
 from tabml.sources.versioned import merge_replace, read_version
@@ -187,8 +187,9 @@ def fit_forecast_model(features: DataFrame, seed: int = SEED, alpha: float = 1.0
     split = holdout_split(features, ["uid"], seed, test_share).checkpoint(eager=True)
     train = split.where(~F.col("in_test"))
     test = split.where(F.col("in_test"))
-    x_stats = fit_standard(train, FEATURES)
-    y_stats = fit_standard(train, ["loan_sum"])
+    stats = fit_standard(train, [*FEATURES, "loan_sum"])  # features and target in one pass
+    x_stats = StandardStats(tuple(FEATURES), stats.means[:-1], stats.stds[:-1])
+    y_stats = StandardStats(("loan_sum",), stats.means[-1:], stats.stds[-1:])
     model = fit_ridge(train, FEATURES, "loan_sum", x_stats, y_stats, alpha)
     mse = test.agg(F.avg(F.pow(model.predict() - F.col("loan_sum"), 2))).first()[0]
     return model, float(mse or 0.0)

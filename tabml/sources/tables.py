@@ -62,14 +62,36 @@ def ddl(name: str) -> str:
 
 def typed(df: DataFrame, name: str) -> DataFrame:
     """Project ``df`` onto the declared columns of table ``name``, cast to their types."""
-    return df.select(*[F.col(f"`{c}`").try_cast(t).alias(c) if t != "array<double>"
-                       else F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
 
+    def cast(c: str, t: str):
+        if t != "array<double>":
+            return F.col(f"`{c}`").try_cast(t).alias(c)
+        if c in text:
+            return F.from_json(F.col(c), t).alias(c)
+        return F.col(c).cast(t).alias(c)
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return df.select(*[cast(c, t) for c, t in SCHEMAS[name]])
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` (one Parquet file or folder per table)."""
-    return typed(spark.read.parquet(table_path(root, name)), name)
+    """Read table ``name`` from folder ``root``: ``<name>.parquet``, or else
+    ``<name>.csv`` (a file or folder of CSV files with a header line).
+
+    CSV columns are read as text and cast to the declared types, so no pass is
+    spent inferring types and a malformed value becomes NULL. Array columns are
+    JSON lists in the text. Files stay splittable, so a quoted value may not hold
+    a line break; such tables belong in Parquet.
+    """
+    from tabml.session import path_exists
+
+    parquet = table_path(root, name)
+    csv = table_path(root, name, "csv")
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
+        raw = spark.read.option("header", True).option("escape", '"').csv(csv)
+        return typed(raw, name)
+    return typed(spark.read.parquet(parquet), name)
