@@ -31,22 +31,29 @@ class NaiveBayes:
 
     def predict(self, weights: DataFrame, docs: DataFrame, key: str, label_type: str = "string") -> DataFrame:
         """Predicted class for every row of ``docs`` (column ``key``) from its term
-        weights; ties go to the first class in sorted order."""
+        weights; ties go to the first class in sorted order.
+
+        The class terms are folded into one row per term holding a map from class
+        to ``lw`` (at most one entry per class), so a single left join and one
+        group-by per document give both the weight total and every class's sparse
+        sum, and the weights are read once.
+        """
         la = math.log(self.alpha)
-        sparse = (weights.join(self.class_terms, "term")
-                  .groupBy(key, "class").agg(F.sum(F.col("weight") * F.col("lw")).alias("s"))
-                  .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("class", "s"))).alias("m")))
-        total = weights.groupBy(key).agg(F.sum("weight").alias("S"))
-        d = docs.select(key).join(total, key, "left").join(sparse, key, "left")
-        S = F.coalesce(F.col("S"), F.lit(0.0))
+        per_term = self.class_terms.groupBy("term").agg(F.map_from_entries(
+            F.collect_list(F.struct("class", "lw"))).alias("_lw"))
+        joined = weights.join(per_term, "term", "left")
+        lw = [F.coalesce(F.element_at(F.col("_lw"), F.lit(c)), F.lit(0.0)) for c in self.classes]
+        sums = [F.sum(F.col("weight") * x).alias(f"_s{i}") for i, x in enumerate(lw)]
+        per_doc = joined.groupBy(key).agg(F.sum("weight").alias("_S"), *sums)
+        d = docs.select(key).join(per_doc, key, "left")
+        S = F.coalesce(F.col("_S"), F.lit(0.0))
         scores = F.array(*[self._score(i, S, la) for i in range(len(self.classes))])
         names = F.array(*[F.lit(c) for c in self.classes])
         best = F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
         return d.select(key, best.cast(label_type).alias("predicted"))
 
     def _score(self, i: int, S: Column, la: float) -> Column:
-        c = self.classes[i]
-        extra = F.coalesce(F.element_at(F.col("m"), F.lit(c)), F.lit(0.0))
+        extra = F.coalesce(F.col(f"_s{i}"), F.lit(0.0))
         return F.lit(self.log_prior[i]) + S * F.lit(la - self.log_norm[i]) + extra
 
 

@@ -15,7 +15,7 @@ from tabml.operators.ranking import holdout_split
 from tabml.operators.segmentation import segmenter, unspaced
 from tabml.operators.text import fit_tfidf, idf_table, term_counts, term_counts_of, tfidf, tokenize, vocabulary
 from tabml.session import checkpoint_root
-from tabml.sources.tables import read_table
+from tabml.sources.tables import read_table, spread
 
 SEED = 20
 LEXICON_SIZE = 2000   # most frequent tokens taken as the segmentation lexicon
@@ -23,7 +23,7 @@ LEXICON_MAX_CHARS = 12
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    return spread(read_table(spark, root, "documents"), "doc_id")
 
 
 def classify(train: DataFrame, test: DataFrame) -> DataFrame:

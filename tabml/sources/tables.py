@@ -95,3 +95,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         raw = spark.read.option("header", True).option("escape", '"').csv(csv)
         return typed(raw, name)
     return typed(spark.read.parquet(parquet), name)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores over
+    all cores, hashed by ``keys``, ahead of CPU-heavy row work such as
+    tokenising. A scan that already has enough input splits is returned as it
+    is, so large inputs pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
