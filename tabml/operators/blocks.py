@@ -1,8 +1,8 @@
 """Blocked all-pairs work: exact nearest neighbours and silhouette distances.
 
 Exact neighbour search and exact silhouette compare every query row with every
-reference row. Rather than a cross join, both sides are cut into hash blocks
-of at most ``block_rows`` rows. Query rows are copied once per reference block
+reference row. Rather than a cross join, both sides are cut into random blocks
+of about ``block_rows`` rows. Query rows are copied once per reference block
 and reference rows once per query block, and the two are cogrouped on
 ``(group, query block, reference block)``. Each task therefore holds two
 bounded blocks and computes their distance matrix with NumPy. Only per-block
@@ -26,6 +26,14 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 
 
+def _draw(blocks, seed: int):
+    """A block 0..blocks-1 drawn uniformly per row. A draw, unlike a hash of the
+    key, keeps block sizes near their mean even when one key or one group of
+    identical rows holds a large share of the table. Results do not depend on
+    which block a row lands in."""
+    return F.least(F.floor(F.rand(seed) * blocks), blocks - 1).cast("int")
+
+
 def _blocked(query: DataFrame, ref: DataFrame, qid: str, rid: str, block_rows: int,
              group: str | None) -> tuple[DataFrame, DataFrame]:
     if group is None:
@@ -44,11 +52,11 @@ def _blocked(query: DataFrame, ref: DataFrame, qid: str, rid: str, block_rows: i
     if group is None:
         sizes = F.broadcast(sizes)
     q = (query.join(sizes, "_g")
-         .withColumn("_qb", F.pmod(F.xxhash64(F.col(qid)), F.col("_nqb")).cast("int"))
+         .withColumn("_qb", _draw(F.col("_nqb"), 1))
          .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)))
          .drop("_nqb", "_nrb"))
     r = (ref.join(sizes, "_g")
-         .withColumn("_rb", F.pmod(F.xxhash64(F.col(rid)), F.col("_nrb")).cast("int"))
+         .withColumn("_rb", _draw(F.col("_nrb"), 2))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
          .drop("_nqb", "_nrb"))
     return q, r
