@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.operators.text import log_prior_table
+from tabml.session import materialize
 
 
 @dataclass
@@ -64,7 +65,7 @@ def fit_naive_bayes(weights: DataFrame, labels: DataFrame, key: str, label: str,
     classes_prior = log_prior_table(labels, label)
     classes = [c for c, _ in classes_prior]
     w = weights.join(labels.select(key, F.col(label).alias("class")), key)
-    ct = w.groupBy("class", "term").agg(F.sum("weight").alias("W")).checkpoint(eager=True)
+    ct = materialize(w.groupBy("class", "term").agg(F.sum("weight").alias("W")), "class-terms")
     vocab = weights.select("term").distinct().count()
     totals = dict(ct.groupBy("class").agg(F.sum("W").alias("T")).collect())
     log_norm = [math.log(float(totals.get(c, 0.0) or 0.0) + alpha * vocab) for c in classes]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabml.operators.blocks import silhouette_values
 from tabml.operators.clustering import cluster_profile, cluster_projection, distance_to_centre, kmeans
 from tabml.operators.decomposition import fit_pca
-from tabml.session import fresh_dir
+from tabml.session import fresh_dir, materialize
 from tabml.sources.tables import read_table
 
 BASKET_TABLES = ["basket_lines", "shop_products", "basket_orders", "aisles"]
@@ -64,8 +64,8 @@ def embedding(counts: DataFrame, variance: float = 0.9) -> DataFrame:
     fewest components that explain more than ``variance`` of the variance."""
     # The counts feed two passes (aisle names, then vectors); a checkpoint keeps
     # the three-table join from running twice.
-    vectors, _ = wide_vectors(counts.checkpoint(eager=True))
-    vectors = vectors.checkpoint(eager=True)
+    vectors, _ = wide_vectors(materialize(counts, "user-aisle-counts"))
+    vectors = materialize(vectors, "user-aisle-vectors")
     fit = fit_pca(vectors, "counts", variance)
     return fit.scores(vectors, "counts").select("user_id", "scores")
 
@@ -74,7 +74,7 @@ def segments(profiles: DataFrame, k: int = 4, limit: int | None = 500, seed: int
     """k-means on the purchase profiles of the ``limit`` lowest user ids (all users
     when ``limit`` is None)."""
     chosen = profiles.orderBy("user_id").limit(limit) if limit is not None else profiles
-    chosen = chosen.checkpoint(eager=True)
+    chosen = materialize(chosen, "segment-input")
     return kmeans(chosen, "scores", k, seed)
 
 
@@ -90,9 +90,6 @@ def user_aisle_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_aisle_embedding(spark: SparkSession, root: str) -> DataFrame:
-    from tabml.session import checkpoint_root
-
-    checkpoint_root(spark)
     return embedding(_counts(spark, root))
 
 
@@ -102,7 +99,7 @@ def customer_segments(spark: SparkSession, root: str, report_dir: str | None = N
     components 1 and 20 to ``report_dir``."""
     profiles = user_aisle_embedding(spark, root)
     clustered, _ = segments(profiles, 4, 500)
-    clustered = clustered.checkpoint(eager=True)
+    clustered = materialize(clustered, "segments")
     report_dir = report_dir or fresh_dir(spark, "customer-segments")
     s = silhouette_values(clustered, clustered, "user_id", "cluster", "scores")
     s.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("rows")) \

@@ -20,7 +20,7 @@ from tabml.functions.columns import calendar_features, in_box
 from tabml.operators.blocks import nearest, vote
 from tabml.operators.ranking import holdout_split, stratified_folds
 from tabml.operators.scaling import fit_standard, minmax_scale
-from tabml.session import checkpoint_root
+from tabml.session import materialize
 from tabml.sources.tables import read_table
 
 FEATURES = ["x", "y", "accuracy", "day", "hour", "weekday"]
@@ -113,19 +113,17 @@ def checkin_knn_predict(spark: SparkSession, root: str, k: int = 5) -> DataFrame
 
 def checkin_knn_grid(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """5-fold cross-validated accuracy for k in 3, 5, 10, standardised on all rows."""
-    checkpoint_root(spark)
     rows = stratified_folds(model_rows(_checkins(spark, root)), ["row_id"], "place_id", 5, seed)
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, "checkin-rows")
     return cv_accuracy(rows, fit_standard(rows, FEATURES))
 
 
 def checkin_place_prediction(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Whole job: 25% seeded holdout, scaler fitted on the training part, 5-fold
     stratified search over k, refit with the chosen k and holdout accuracy."""
-    checkpoint_root(spark)
-    rows = holdout_split(model_rows(_checkins(spark, root)), ["row_id"], seed).checkpoint(eager=True)
+    rows = materialize(holdout_split(model_rows(_checkins(spark, root)), ["row_id"], seed), "checkin-split")
     train = stratified_folds(rows.where(~F.col("in_test")), ["row_id"], "place_id", 5, seed)
-    train = train.checkpoint(eager=True)
+    train = materialize(train, "checkin-train")
     test = rows.where(F.col("in_test"))
     stats = fit_standard(train, FEATURES)
     folds = cv_accuracy(train, stats)
@@ -150,8 +148,7 @@ def checkin_knn_approx(spark: SparkSession, root: str, k: int = 5, cell_km: floa
     Rows are blocked per cell, so a crowded cell is split into bounded blocks
     instead of becoming one large group. Returns ``(row_id, place_id, predicted)``.
     """
-    checkpoint_root(spark)
-    rows = holdout_split(with_calendar(_checkins(spark, root)), ["row_id"], seed).checkpoint(eager=True)
+    rows = materialize(holdout_split(with_calendar(_checkins(spark, root)), ["row_id"], seed), "checkin-split")
     train, test = rows.where(~F.col("in_test")), rows.where(F.col("in_test"))
     stats = fit_standard(train, FEATURES)
     cell = (F.floor(F.col("x") / cell_km).cast("long") * F.lit(1 << 20) + F.floor(F.col("y") / cell_km).cast("long"))

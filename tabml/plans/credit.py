@@ -22,7 +22,7 @@ from tabml.functions.columns import (decode_amount, decode_amount_long, floor_at
 from tabml.operators.linear import LinearModel, fit_ridge
 from tabml.operators.ranking import holdout_split
 from tabml.operators.scaling import StandardStats, fit_standard
-from tabml.session import checkpoint_root, fresh_dir
+from tabml.session import fresh_dir, materialize
 from tabml.sources.tables import read_table
 from tabml.sources.versioned import merge_replace, read_version
 
@@ -181,10 +181,9 @@ def fit_forecast_model(features: DataFrame, seed: int = SEED, alpha: float = 1.0
                        test_share: float = 0.25) -> tuple[LinearModel, float]:
     """Ridge on the training part, standardised with the training part's
     statistics; returns the model and its holdout MSE in ``loan_sum`` units."""
-    # The split table is read five times (two scalers, moments, error, scoring);
-    # a reliable checkpoint in the shared folder cuts the feature lineage once.
-    checkpoint_root(features.sparkSession)
-    split = holdout_split(features, ["uid"], seed, test_share).checkpoint(eager=True)
+    # The split table is read four times (scalers, moments, error, scoring); a
+    # table written in the shared folder cuts the feature lineage once.
+    split = materialize(holdout_split(features, ["uid"], seed, test_share), "credit-split")
     train = split.where(~F.col("in_test"))
     test = split.where(F.col("in_test"))
     stats = fit_standard(train, [*FEATURES, "loan_sum"])  # features and target in one pass

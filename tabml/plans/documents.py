@@ -14,7 +14,7 @@ from tabml.operators.metrics import classification_report
 from tabml.operators.ranking import holdout_split
 from tabml.operators.segmentation import segmenter, unspaced
 from tabml.operators.text import fit_tfidf, idf_table, term_counts, term_counts_of, tfidf, tokenize, vocabulary
-from tabml.session import checkpoint_root
+from tabml.session import materialize
 from tabml.sources.tables import read_table, spread
 
 SEED = 20
@@ -31,7 +31,7 @@ def classify(train: DataFrame, test: DataFrame) -> DataFrame:
     Both have ``doc_id``, ``text`` and ``lang``. Returns ``(doc_id, lang, predicted)``."""
     train_counts = term_counts(train, "doc_id", "text")
     idf = idf_table(train_counts, train.count())
-    w_train = tfidf(train_counts, idf, "doc_id").checkpoint(eager=True)
+    w_train = materialize(tfidf(train_counts, idf, "doc_id"), "tfidf-train")
     model = fit_naive_bayes(w_train, train.select("doc_id", "lang"), "doc_id", "lang")
     w_test = tfidf(term_counts(test, "doc_id", "text"), idf, "doc_id")
     pred = model.predict(w_test, test, "doc_id")
@@ -39,7 +39,6 @@ def classify(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def fixed_split_predictions(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_root(spark)
     docs = _docs(spark, root).where(F.col("lang").isNotNull())
     test = docs.where(F.pmod(F.col("doc_id"), F.lit(4)) == 0)
     train = docs.where(F.pmod(F.col("doc_id"), F.lit(4)) != 0)
@@ -97,9 +96,8 @@ def naive_bayes_report(spark: SparkSession, root: str) -> DataFrame:
 def text_classification(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Whole job on a seeded 25% holdout: TF-IDF and naive Bayes fitted on the
     training part, per-class report on the holdout."""
-    checkpoint_root(spark)
     docs = _docs(spark, root).where(F.col("lang").isNotNull())
-    split = holdout_split(docs, ["doc_id"], seed).checkpoint(eager=True)
+    split = materialize(holdout_split(docs, ["doc_id"], seed), "text-split")
     pred = classify(split.where(~F.col("in_test")), split.where(F.col("in_test")))
     return classification_report(pred, "lang", "predicted")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.ranking import holdout_split, stratified_folds
 from tabml.operators.trees import node_profile
-from tabml.session import checkpoint_root, fresh_dir
+from tabml.session import checkpoint_root, fresh_dir, materialize
 from tabml.sources.tables import read_table
 
 SEED = 1912
@@ -78,7 +78,7 @@ def prepared(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFram
     clean = impute(read_table(spark, root, "passengers"))
     names = feature_names(clean)
     wide = encode_wide(clean, names).withColumn("label", F.col("Survived").cast("double"))
-    return holdout_split(wide, ["PassengerId"], seed).checkpoint(eager=True), names
+    return materialize(holdout_split(wide, ["PassengerId"], seed), "passenger-split"), names
 
 
 def _forest(trees: int, depth: int, seed: int):
@@ -98,7 +98,7 @@ def grid_search(train: DataFrame, seed: int = SEED, trees=TREES, depths=DEPTHS,
     """Fold accuracy of every (trees, depth) candidate on ``train``, stratified
     folds by survival. Returns ``(trees, depth, fold, accuracy)``."""
     spark = train.sparkSession
-    data = stratified_folds(train, ["PassengerId"], "Survived", folds, seed).checkpoint(eager=True)
+    data = materialize(stratified_folds(train, ["PassengerId"], "Survived", folds, seed), "passenger-folds")
     tasks = [(t, d, f) for t in trees for d in depths for f in range(folds)]
 
     def run(task):
@@ -187,7 +187,7 @@ def survival_forest(spark: SparkSession, root: str, seed: int = SEED, report_dir
     order = [(t, d) for t in TREES for d in DEPTHS]
     best = max(order, key=lambda c: (means[c], -order.index(c)))
     model = _forest(best[0], best[1], seed).fit(train)
-    pred = _predictions(model, test).checkpoint(eager=True)
+    pred = materialize(_predictions(model, test), "survival-predictions")
     acc = pred.agg(F.avg((F.col("predicted") == F.col("survived")).cast("double"))).first()[0]
     spark.createDataFrame([(best[0], best[1], float(acc or 0.0))], "trees int, depth int, holdout_accuracy double") \
         .write.mode("overwrite").parquet(f"{report_dir}/holdout")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabml.operators.linear import LinearModel, fit_gradient, fit_ridge
 from tabml.operators.ranking import holdout_split
 from tabml.operators.scaling import fit_standard
-from tabml.session import checkpoint_root, fresh_dir
+from tabml.session import fresh_dir, materialize
 from tabml.sources.tables import read_table
 
 FEATURES = ["l_extendedprice", "l_discount", "l_tax", "l_quantity"]
@@ -69,10 +69,9 @@ def regression_comparison(spark: SparkSession, root: str, seed: int = SEED,
     """Holdout MSE in label units of the three regressors fitted on one seeded
     75% split. The least-squares model is saved with its scalers and the
     holdout is scored by the reloaded copy."""
-    checkpoint_root(spark)
     rows = regression_rows(read_table(spark, root, "lineitem"))
     keyed = rows.withColumn("_k", F.xxhash64(*rows.columns))
-    split = holdout_split(keyed, ["_k"], seed).checkpoint(eager=True)
+    split = materialize(holdout_split(keyed, ["_k"], seed), "price-split")
     train, test = split.where(~F.col("in_test")), split.where(F.col("in_test"))
     xs, ys = fit_standard(train, FEATURES), fit_standard(train, ["label"])
     linear = fit_ridge(train, FEATURES, "label", xs, ys, 0.0)

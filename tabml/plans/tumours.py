@@ -15,7 +15,7 @@ from tabml.operators.linear import LinearModel, fit_logistic
 from tabml.operators.metrics import classification_report
 from tabml.operators.ranking import holdout_split
 from tabml.operators.scaling import fit_standard
-from tabml.session import checkpoint_root, fresh_dir
+from tabml.session import fresh_dir, materialize
 from tabml.sources.tables import SCHEMAS, TUMOUR_SCORES, read_table
 
 SEED = 699
@@ -82,9 +82,8 @@ def score(model: LinearModel, df: DataFrame) -> DataFrame:
 
 def diagnosis_report(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Clean, split 75/25, fit on the training part, report on the holdout."""
-    checkpoint_root(raw.sparkSession)
     rows = clean(raw).withColumn("_row", F.xxhash64(*[F.col(c) for c, _ in SCHEMAS["tumour_samples"]]))
-    split = holdout_split(rows, ["_row"], seed).checkpoint(eager=True)
+    split = materialize(holdout_split(rows, ["_row"], seed), "tumour-split")
     model = fit_diagnosis(split.where(~F.col("in_test")))
     pred = score(model, split.where(F.col("in_test")))
     return classification_report(pred, "tumour_class", "predicted", CLASS_NAMES, [BENIGN, MALIGNANT])
@@ -123,7 +122,6 @@ def diagnosis_model_reload(spark: SparkSession, root: str, seed: int = SEED,
                            model_path: str | None = None) -> DataFrame:
     """Fit the diagnosis model on the training part, save it with its scaler,
     reload it and score every clean sample."""
-    checkpoint_root(spark)
     rows = _clean(spark, root)
     keyed = rows.withColumn("_row", F.xxhash64(*rows.columns))
     split = holdout_split(keyed, ["_row"], seed)

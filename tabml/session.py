@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,3 +69,17 @@ def empty_files(spark: SparkSession, path: str) -> list[str]:
         if st.getLen() == 0 and not st.getPath().getName().startswith(("_", ".")):
             out.append(st.getPath().toString())
     return out
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder below the shared
+    checkpoint folder and read it back.
+
+    Like a reliable checkpoint this cuts the lineage, so a lost executor costs a
+    re-read rather than a recomputation. The stored table is compressed and
+    columnar, so later reads prune columns and skip row groups.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
