@@ -121,7 +121,8 @@ def checkin_knn_grid(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
 def checkin_place_prediction(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Whole job: 25% seeded holdout, scaler fitted on the training part, 5-fold
     stratified search over k, refit with the chosen k and holdout accuracy."""
-    rows = materialize(holdout_split(model_rows(_checkins(spark, root)), ["row_id"], seed), "checkin-split")
+    rows = materialize(model_rows(_checkins(spark, root)), "checkin-rows")  # read twice by the split
+    rows = materialize(holdout_split(rows, ["row_id"], seed), "checkin-split")
     train = stratified_folds(rows.where(~F.col("in_test")), ["row_id"], "place_id", 5, seed)
     train = materialize(train, "checkin-train")
     test = rows.where(F.col("in_test"))

@@ -181,8 +181,10 @@ def fit_forecast_model(features: DataFrame, seed: int = SEED, alpha: float = 1.0
                        test_share: float = 0.25) -> tuple[LinearModel, float]:
     """Ridge on the training part, standardised with the training part's
     statistics; returns the model and its holdout MSE in ``loan_sum`` units."""
-    # The split table is read four times (scalers, moments, error, scoring); a
-    # table written in the shared folder cuts the feature lineage once.
+    # The split needs two passes over its input (bucket counts, then ranks), and
+    # the split table is read four times (scalers, moments, error, scoring). Both
+    # are written once in the shared folder, so the logs are aggregated only once.
+    features = materialize(features, "credit-features")
     split = materialize(holdout_split(features, ["uid"], seed, test_share), "credit-split")
     train = split.where(~F.col("in_test"))
     test = split.where(F.col("in_test"))
