@@ -63,28 +63,69 @@ def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: flo
                   name: str = "in_test") -> DataFrame:
     """Seeded train/test split with exactly ``ceil(test_share * n)`` test rows.
 
-    Membership is a function of the seed and the key values only, so it does not
-    change with partitioning or row order. Rows with equal keys are
-    interchangeable, so repeated rows are fine. The row count and the bucket
-    offsets come from one pass that counts the rows of each of the 1024 hash
-    buckets; that table is bounded by the bucket count, so it is collected.
+    Rows are ordered by a seeded hash of their key, and the first
+    ``ceil(test_share * n)`` form the test part, so membership is a function of
+    the seed and the key values and does not change with partitioning or row
+    order. The row count and bucket offsets come from one pass that counts the
+    rows of each of the 1024 ordered hash buckets (a bounded table, collected).
+
+    Copies of a key are first counted into one row per distinct key by a partial
+    aggregation, so a key holding a large share of the table is never one sorted
+    group: each distinct key gets the number of rows before it from its bucket's
+    offset and a running sum inside the bucket, and the rows take it back through
+    a join. At most one key straddles the cut. Its copies are written once with a
+    number made of their task's offset and their position in the task, and exactly
+    the missing number of them join the test part. Which copies those are depends
+    on where they sit; copies agree on the key.
     """
+    from tabml.session import materialize
+
     spark = df.sparkSession
-    h = seeded_hash(seed, *keys)
-    b = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS))
-    counts = sorted((r["_bucket"], r["_n"]) for r in
+    b = (df.withColumn("_h", seeded_hash(seed, *keys))
+         .withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS)))
+    counts = sorted((int(r["_bucket"]), int(r["_n"])) for r in
                     b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
     n = sum(c for _, c in counts)
     k = math.ceil(test_share * n - 1e-9)
-    offsets, acc = [], 0
+    offsets, acc = {}, 0
     for bucket, c in counts:
-        offsets.append((int(bucket), acc))
+        offsets[bucket] = acc
+        acc += c
+    off = spark.createDataFrame(list(offsets.items()), "_bucket bigint, _offset bigint")
+    before = (Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (b.groupBy("_bucket", "_h", *keys).agg(F.count(F.lit(1)).alias("_m"))
+              .join(F.broadcast(off), "_bucket")
+              .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_m").over(before), F.lit(0))))
+    alias = [f"_key{i}" for i in range(len(keys))]
+    per_key = starts.select(F.col("_h").alias("_kh"), *[F.col(c).alias(a) for c, a in zip(keys, alias)],
+                            "_m", "_start")
+    cond = [F.col("_h") == F.col("_kh")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, alias)]
+    rows = b.join(per_key, cond).drop("_kh", *alias, "_bucket")
+    out_cols = [*df.columns, name]
+    whole = (F.col("_start") + F.col("_m")) <= F.lit(k)
+    cut = next((bk for bk, c in counts if offsets[bk] < k < offsets[bk] + c), None)
+    straddle = None
+    if cut is not None:
+        straddle = (starts.where(F.col("_bucket") == cut)
+                    .where((F.col("_start") < k) & (F.col("_start") + F.col("_m") > k)).select("_start").first())
+    if straddle is None:
+        return rows.withColumn(name, whole).select(*out_cols)
+    first = int(straddle["_start"])
+    split_rows = materialize(rows.where(F.col("_start") == first)
+                             .withColumn("_id", F.monotonically_increasing_id()), "holdout-cut")
+    task = F.shiftright(F.col("_id"), 33)
+    per_task = sorted((int(r["_t"]), int(r["_c"])) for r in
+                      split_rows.groupBy(task.alias("_t")).agg(F.count(F.lit(1)).alias("_c")).collect())
+    task_offsets, acc = [], 0
+    for t, c in per_task:
+        task_offsets.append((t, acc))
         acc += c
-    off = spark.createDataFrame(offsets, "_bucket bigint, _offset bigint")
-    within = Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
-    return (b.join(F.broadcast(off), "_bucket")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within)) <= F.lit(k))
-            .drop("_h", "_bucket", "_offset"))
+    toff = spark.createDataFrame(task_offsets, "_t bigint, _toff bigint")
+    number = F.col("_toff") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    cut_rows = (split_rows.withColumn("_t", task).join(F.broadcast(toff), "_t")
+                .withColumn(name, number < F.lit(k - first)).select(*out_cols))
+    return rows.where(F.col("_start") != first).withColumn(name, whole).select(*out_cols).unionByName(cut_rows)
 
 
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int,

@@ -21,6 +21,31 @@ def test_holdout_has_exact_size_and_ignores_partitioning(spark, n, seed):
     assert a.count() == n
 
 
+@settings(max_examples=6, deadline=None)
+@given(n=st.integers(min_value=1, max_value=300), hot=st.integers(min_value=0, max_value=200),
+       seed=st.integers(min_value=0, max_value=10 ** 6))
+def test_holdout_with_a_hot_key_keeps_exact_size(spark, n, hot, seed):
+    # distinct uids, NULL uids, and one uid repeated ``hot`` times
+    rows = [(i, float(i)) for i in range(n)] + [(None, -1.0)] * 3 + [(7, 100.0 + j) for j in range(hot)]
+    df = spark.createDataFrame(rows, "uid long, v double").repartition(4)
+    out = holdout_split(df, ["uid"], seed).collect()
+    assert len(out) == len(rows)
+    assert sorted(r.v for r in out) == sorted(v for _, v in rows)
+    assert sum(r.in_test for r in out) == math.ceil(0.25 * len(rows))
+    flags = {}
+    for r in out:
+        flags.setdefault(r.uid, set()).add(r.in_test)
+    assert sum(len(f) == 2 for f in flags.values()) <= 1
+
+
+def test_holdout_splits_a_key_that_straddles_the_cut(spark):
+    # one key holds every row, so it must be split to give exactly ceil(n / 4) test rows
+    df = spark.createDataFrame([(7, float(j)) for j in range(1001)], "uid long, v double").repartition(6)
+    out = holdout_split(df, ["uid"], 3).collect()
+    assert len(out) == 1001 and len({r.v for r in out}) == 1001
+    assert sum(r.in_test for r in out) == 251
+
+
 def test_stratified_folds_balance_a_hot_class(spark):
     rows = [(i, 0 if i % 3 else 1) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, label int")
