@@ -42,10 +42,16 @@ def exact_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
                          .rowsBetween(Window.unboundedPreceding, -1)),
     ).select(*part, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*part, "_bucket").orderBy(*order)
-    if few_buckets and not part:
-        offsets = F.broadcast(offsets)
-    return (b.join(offsets, [*part, "_bucket"])
-            .withColumn(name, F.col("_offset") + F.row_number().over(within))
+    if part:
+        # NULL is a partition group of its own, so the partition columns match null-safely.
+        alias = [f"_part{i}" for i in range(len(part))]
+        offsets = offsets.select(*[F.col(c).alias(a) for c, a in zip(part, alias)],
+                                 F.col("_bucket").alias("_ob"), "_offset")
+        cond = [F.col("_bucket") == F.col("_ob")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(part, alias)]
+        joined = b.join(offsets, cond).drop("_ob", *alias)
+    else:
+        joined = b.join(F.broadcast(offsets) if few_buckets else offsets, "_bucket")
+    return (joined.withColumn(name, F.col("_offset") + F.row_number().over(within))
             .drop("_bucket", "_offset"))
 
 

@@ -56,6 +56,20 @@ def test_stratified_folds_balance_a_hot_class(spark):
     assert all(len(v) == 5 and max(v) - min(v) <= 1 for v in by.values())
 
 
+def test_stratified_folds_keep_rows_without_a_label(spark):
+    rows = [(i, None if i % 4 == 0 else i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, label int").repartition(3)
+    out = stratified_folds(df, ["id"], "label", 3, 5).collect()
+    assert sorted(r.id for r in out) == list(range(400))
+    by = {}
+    for r in out:
+        by.setdefault(r.label, []).append(r.fold)
+    assert set(by) == {None, 0, 1}
+    for folds in by.values():
+        sizes = [folds.count(f) for f in range(3)]
+        assert max(sizes) - min(sizes) <= 1
+
+
 def test_dense_ids_follow_code_points(spark):
     terms = ["b", "a", "ab", "été", "z", "今天", "_x", "Zz"]
     df = spark.createDataFrame([(t,) for t in terms], "term string")
