@@ -49,4 +49,5 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
                         F.url_decode(F.element_at(parts, -2)).alias("label_name"))
     names = docs.select("label_name").distinct()
     ids = names.withColumn("label", (F.row_number().over(Window.orderBy("label_name")) - 1).cast("int"))
-    return docs.join(F.broadcast(ids), "label_name").select("doc_id", "text", "label", "label_name")
+    # One row per class folder; adaptive execution broadcasts it when it is small.
+    return docs.join(ids, "label_name").select("doc_id", "text", "label", "label_name")
