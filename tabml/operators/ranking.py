@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import seeded_hash
 
-HASH_BUCKET_BITS = 10  # 1024 ordered hash buckets
+HASH_BUCKET_BITS = 10  # 1024 ordered hash buckets per partition group
+HOLDOUT_BUCKET_BITS = 16  # 65,536 ordered hash buckets for the holdout split
+MAX_GROUP_ROWS = 1_000_000  # rows one hash bucket may hold and still be ranked as one window group
 
 
 def exact_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
@@ -66,29 +68,31 @@ def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, partition: Sequence
 
 
 def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: float = 0.25,
-                  name: str = "in_test") -> DataFrame:
+                  name: str = "in_test", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Seeded train/test split with exactly ``ceil(test_share * n)`` test rows.
 
     Rows are ordered by a seeded hash of their key, and the first
     ``ceil(test_share * n)`` form the test part, so membership is a function of
     the seed and the key values and does not change with partitioning or row
     order. The row count and bucket offsets come from one pass that counts the
-    rows of each of the 1024 ordered hash buckets (a bounded table, collected).
-
-    Copies of a key are first counted into one row per distinct key by a partial
-    aggregation, so a key holding a large share of the table is never one sorted
-    group: each distinct key gets the number of rows before it from its bucket's
-    offset and a running sum inside the bucket, and the rows take it back through
-    a join. At most one key straddles the cut. Its copies are written once with a
-    number made of their task's offset and their position in the task, and exactly
-    the missing number of them join the test part. Which copies those are depends
-    on where they sit; copies agree on the key.
+    rows of each of 65,536 ordered hash buckets (a bounded table, collected).
+
+    The plan follows the measured bucket sizes. When no bucket holds more than
+    ``max_group_rows`` rows, each bucket is ranked as one window group. A larger
+    bucket means a key, or copies of a row, hold a large share of the table; then
+    copies are first counted into one row per distinct key by a partial
+    aggregation, each distinct key gets the number of rows before it from its
+    bucket's offset and a running sum inside the bucket, and the rows take it back
+    through a join. At most one key straddles the cut. Its copies are written once
+    with a number made of their task's offset and their position in the task, and
+    exactly the missing number of them join the test part. Which copies those are
+    depends on where they sit; copies agree on the key.
     """
     from tabml.session import materialize
 
     spark = df.sparkSession
     b = (df.withColumn("_h", seeded_hash(seed, *keys))
-         .withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS)))
+         .withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HOLDOUT_BUCKET_BITS)))
     counts = sorted((int(r["_bucket"]), int(r["_n"])) for r in
                     b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
     n = sum(c for _, c in counts)
@@ -98,6 +102,12 @@ def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: flo
         offsets[bucket] = acc
         acc += c
     off = spark.createDataFrame(list(offsets.items()), "_bucket bigint, _offset bigint")
+    out_cols = [*df.columns, name]
+    if max((c for _, c in counts), default=0) <= max_group_rows:
+        within = Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
+        return (b.join(F.broadcast(off), "_bucket")
+                .withColumn(name, (F.col("_offset") + F.row_number().over(within)) <= F.lit(k))
+                .select(*out_cols))
     before = (Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
               .rowsBetween(Window.unboundedPreceding, -1))
     starts = (b.groupBy("_bucket", "_h", *keys).agg(F.count(F.lit(1)).alias("_m"))
@@ -108,7 +118,6 @@ def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: flo
                             "_m", "_start")
     cond = [F.col("_h") == F.col("_kh")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, alias)]
     rows = b.join(per_key, cond).drop("_kh", *alias, "_bucket")
-    out_cols = [*df.columns, name]
     whole = (F.col("_start") + F.col("_m")) <= F.lit(k)
     cut = next((bk for bk, c in counts if offsets[bk] < k < offsets[bk] + c), None)
     straddle = None

@@ -28,7 +28,8 @@ def test_holdout_with_a_hot_key_keeps_exact_size(spark, n, hot, seed):
     # distinct uids, NULL uids, and one uid repeated ``hot`` times
     rows = [(i, float(i)) for i in range(n)] + [(None, -1.0)] * 3 + [(7, 100.0 + j) for j in range(hot)]
     df = spark.createDataFrame(rows, "uid long, v double").repartition(4)
-    out = holdout_split(df, ["uid"], seed).collect()
+    # a small group limit sends every bucket holding copies through the per-key plan
+    out = holdout_split(df, ["uid"], seed, max_group_rows=2).collect()
     assert len(out) == len(rows)
     assert sorted(r.v for r in out) == sorted(v for _, v in rows)
     assert sum(r.in_test for r in out) == math.ceil(0.25 * len(rows))
@@ -41,9 +42,10 @@ def test_holdout_with_a_hot_key_keeps_exact_size(spark, n, hot, seed):
 def test_holdout_splits_a_key_that_straddles_the_cut(spark):
     # one key holds every row, so it must be split to give exactly ceil(n / 4) test rows
     df = spark.createDataFrame([(7, float(j)) for j in range(1001)], "uid long, v double").repartition(6)
-    out = holdout_split(df, ["uid"], 3).collect()
-    assert len(out) == 1001 and len({r.v for r in out}) == 1001
-    assert sum(r.in_test for r in out) == 251
+    for limit in (10, 10 ** 6):
+        out = holdout_split(df, ["uid"], 3, max_group_rows=limit).collect()
+        assert len(out) == 1001 and len({r.v for r in out}) == 1001
+        assert sum(r.in_test for r in out) == 251
 
 
 def test_stratified_folds_balance_a_hot_class(spark):
