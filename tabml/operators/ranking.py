@@ -143,12 +143,62 @@ def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: flo
     return rows.where(F.col("_start") != first).withColumn(name, whole).select(*out_cols).unionByName(cut_rows)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join on ``on`` with NULL matching NULL; the right side's copies of
+    the join columns are dropped."""
+    alias = [f"_on{i}" for i in range(len(on))]
+    r = right.select(*[F.col(c).alias(a) for c, a in zip(on, alias)], *[c for c in right.columns if c not in on])
+    return left.join(r, [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(on, alias)]).drop(*alias)
+
+
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int,
-                     name: str = "fold") -> DataFrame:
+                     name: str = "fold", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Assign folds ``0..folds-1`` so that within each label the fold sizes differ
-    by at most one; membership is a seeded function of key and label."""
-    ranked = hash_rank(df, keys, seed, partition=[label], name="_r")
-    return ranked.withColumn(name, F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int")).drop("_r")
+    by at most one; membership is a seeded function of key and label.
+
+    Rows of a label are ranked by a seeded hash of the key in 1024 ordered
+    buckets and dealt out round robin. When a measured (label, bucket) group
+    holds more than ``max_group_rows`` rows, copies of a key are the cause: then
+    distinct keys are ranked instead, a key's copies take consecutive ranks, and
+    each copy's place among them is its task's offset within the key plus its
+    position in that task, so no window group outgrows one task's share of a key.
+    """
+    from tabml.session import materialize
+
+    b = (df.withColumn("_h", seeded_hash(seed, *keys))
+         .withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS)))
+    heaviest = b.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    out_cols = [*df.columns, name]
+    if (heaviest or 0) <= max_group_rows:
+        ranked = exact_rank(b, [F.col("_h"), *[F.col(k) for k in keys]], F.col("_bucket"), [label], "_r")
+        return ranked.withColumn(name, F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int")).select(*out_cols)
+    key_cols = list(dict.fromkeys([label, "_h", *keys]))
+    g = b.groupBy("_bucket", *key_cols).agg(F.count(F.lit(1)).alias("_m"))
+    earlier = Window.unboundedPreceding, -1
+    offsets = (g.groupBy(label, "_bucket").agg(F.sum("_m").alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                   Window.partitionBy(label).orderBy("_bucket").rowsBetween(*earlier)), F.lit(0)))
+               .drop("_n"))
+    before = (Window.partitionBy(label, "_bucket").orderBy(F.col("_h"), *[F.col(k) for k in keys])
+              .rowsBetween(*earlier))
+    starts = (_join_null_safe(g, offsets, [label, "_bucket"])
+              .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_m").over(before), F.lit(0)))
+              .select(*key_cols, "_m", "_start"))
+    rows = _join_null_safe(b.drop("_bucket"), starts, key_cols)
+
+    def fold(place):
+        return F.pmod(F.col("_start") + place, F.lit(folds)).cast("int")
+
+    single = rows.where(F.col("_m") == 1).withColumn(name, fold(F.lit(0))).select(*out_cols)
+    copies = materialize(rows.where(F.col("_m") > 1).withColumn("_id", F.monotonically_increasing_id()),
+                         "fold-copies").withColumn("_t", F.shiftright(F.col("_id"), 33))
+    per_task = (copies.groupBy(*key_cols, "_t").agg(F.count(F.lit(1)).alias("_c"))
+                .withColumn("_toff", F.coalesce(F.sum("_c").over(
+                    Window.partitionBy(*key_cols).orderBy("_t").rowsBetween(*earlier)), F.lit(0)))
+                .drop("_c"))
+    position = F.row_number().over(Window.partitionBy(*key_cols, "_t").orderBy("_id")) - 1
+    numbered = _join_null_safe(copies.withColumn("_p", position), per_task, [*key_cols, "_t"])
+    return single.unionByName(numbered.withColumn(name, fold(F.col("_toff") + F.col("_p"))).select(*out_cols))
 
 
 def dense_ids(df: DataFrame, col: str, name: str = "id") -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -72,6 +73,23 @@ def test_stratified_folds_keep_rows_without_a_label(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
+@pytest.mark.parametrize("limit", [3, 10 ** 6])
+def test_stratified_folds_with_copies_of_a_key_stay_balanced(spark, limit):
+    # id 5 is repeated 300 times, with two labels; a small limit forces ranking by distinct keys
+    rows = [(i, i % 2) for i in range(200)] + [(5, 1)] * 150 + [(5, 0)] * 150 + [(None, 0)] * 4
+    df = spark.createDataFrame(rows, "id long, label int").repartition(5)
+    out = stratified_folds(df, ["id"], "label", 3, 9, max_group_rows=limit).collect()
+    assert len(out) == len(rows)
+    by = {}
+    for r in out:
+        by.setdefault(r.label, []).append(r.fold)
+    for got in by.values():
+        sizes = [got.count(f) for f in range(3)]
+        assert max(sizes) - min(sizes) <= 1
+    copies = [r.fold for r in out if r.id == 5 and r.label == 1]
+    assert len(copies) == 151 and max(copies.count(f) for f in range(3)) - min(copies.count(f) for f in range(3)) <= 1
+
+
 def test_dense_ids_follow_code_points(spark):
     terms = ["b", "a", "ab", "été", "z", "今天", "_x", "Zz"]
     df = spark.createDataFrame([(t,) for t in terms], "term string")
