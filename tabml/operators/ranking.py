@@ -57,16 +57,6 @@ def exact_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
             .drop("_bucket", "_offset"))
 
 
-def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, partition: Sequence[str] = (),
-              name: str = "rank") -> DataFrame:
-    """Rank rows by a seeded hash of ``keys`` (ties broken by the keys)."""
-    h = seeded_hash(seed, *keys)
-    withh = df.withColumn("_h", h)
-    out = exact_rank(withh, [F.col("_h"), *[F.col(k) for k in keys]],
-                     F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS), partition, name)
-    return out.drop("_h")
-
-
 def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: float = 0.25,
                   name: str = "in_test", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Seeded train/test split with exactly ``ceil(test_share * n)`` test rows.

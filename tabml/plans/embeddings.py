@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import seeded_hash
 from tabml.operators.blocks import silhouette_values
 from tabml.operators.clustering import cluster_profile, cluster_projection
-from tabml.operators.ranking import hash_rank
 from tabml.sources.tables import read_table
 
 SEED = 7
@@ -36,7 +36,9 @@ def silhouette_sampled(df: DataFrame, key: str, cluster: str, vector: str, sampl
     """Silhouette of a seeded sample of ``min(n, sample)`` rows, each scored
     against all rows; equal to the exact value when ``n <= sample``."""
     rows = df.where(F.col(cluster).isNotNull() & F.col(vector).isNotNull())
-    chosen = hash_rank(rows, [key], seed, name="_r").where(F.col("_r") <= sample).drop("_r")
+    # The rows with the smallest seeded hash: a top-k, taken per task and merged,
+    # so no step ranks the whole table.
+    chosen = (rows.withColumn("_h", seeded_hash(seed, key)).orderBy("_h", key).limit(sample).drop("_h"))
     s = silhouette_values(chosen, rows, key, cluster, vector)
     n_clusters = rows.select(cluster).distinct().count()
     mean = F.avg("s") if n_clusters >= 2 else F.lit(None).cast("double")
