@@ -137,16 +137,16 @@ def nearest(query: DataFrame, ref: DataFrame, qid: str, rid: str, label: str, ve
 
 def vote(neighbours: DataFrame, qid: str, label: str, ks: Sequence[int]) -> DataFrame:
     """Majority label among the first ``k`` neighbours for each ``k`` in ``ks``;
-    ties go to the smallest label. Returns ``(k, qid, predicted)``."""
-    out = None
-    for k in ks:
-        counts = (neighbours.where(F.col("rank") <= k).groupBy(qid, label)
-                  .agg(F.count(F.lit(1)).alias("_n")))
-        w = Window.partitionBy(qid).orderBy(F.col("_n").desc(), F.col(label))
-        one = (counts.withColumn("_o", F.row_number().over(w)).where(F.col("_o") == 1)
-               .select(F.lit(int(k)).alias("k"), qid, F.col(label).alias("predicted")))
-        out = one if out is None else out.unionByName(one)
-    return out
+    ties go to the smallest label. Returns ``(k, qid, predicted)``.
+
+    Each neighbour is counted for every ``k`` at or above its rank, so one
+    grouping serves all values of ``k``."""
+    ks_col = F.array(*[F.lit(int(k)) for k in ks])
+    counts = (neighbours.withColumn("k", F.explode(F.filter(ks_col, lambda k: F.col("rank") <= k)))
+              .groupBy("k", qid, label).agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("k", qid).orderBy(F.col("_n").desc(), F.col(label))
+    return (counts.withColumn("_o", F.row_number().over(w)).where(F.col("_o") == 1)
+            .select("k", qid, F.col(label).alias("predicted")))
 
 
 def cluster_distance_sums(query: DataFrame, ref: DataFrame, qid: str, rid: str, cluster: str,
