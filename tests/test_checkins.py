@@ -65,3 +65,22 @@ def test_approximate_search_predicts_every_held_out_row(spark, sf001):
     assert out.count() == -(-n // 4)
     acc = out.agg(F.avg((F.col("predicted") == F.col("place_id")).cast("double"))).first()[0]
     assert acc > 0.05
+
+
+def test_blocked_search_with_a_repeated_reference_id_matches_brute_force(spark):
+    # 200 reference rows share one id; the 4 nearest distances must still be exact
+    rng = np.random.default_rng(11)
+    ref_pts = rng.normal(size=(260, 3))
+    ids = [999] * 200 + list(range(60))
+    ref = spark.createDataFrame([(int(i), 1, [float(x) for x in p]) for i, p in zip(ids, ref_pts)],
+                                "rid long, lab int, v array<double>")
+    q_pts = rng.normal(size=(40, 3))
+    query = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(q_pts)],
+                                  "qid long, v array<double>")
+    got = nearest(query, ref, "qid", "rid", "lab", "v", 4, block_rows=16)
+    mine = {}
+    for r in got.collect():
+        mine.setdefault(r.qid, []).append(r.dist)
+    for i in range(40):
+        want = np.sort(np.sqrt(((ref_pts - q_pts[i]) ** 2).sum(axis=1)))[:4]
+        assert np.allclose(sorted(mine[i]), want, rtol=1e-12, atol=1e-12)
