@@ -73,14 +73,17 @@ def by_bucket(prints: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
 
 
+# An anchor with more copies than this is frequent; operators deal those over many tasks.
+FREQUENT = 2000
+
+
 def _recurring(rows: pd.DataFrame) -> pd.DataFrame:
-    """One bucket's fingerprints in; for each block, one bit per fingerprint: seen twice or more."""
+    """One bucket's fingerprints in; for each block, two bits per fingerprint: whether it
+    occurs twice or more, and whether it is frequent."""
     parts = [unpack_bytes(x, np.uint32) for x in rows["prints"]]
     prints = np.concatenate(parts)
-    ordered = np.sort(prints)
-    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    place = np.minimum(np.searchsorted(again, prints), max(len(again) - 1, 0))
-    seen = again[place] == prints if len(again) else np.zeros(len(prints), bool)
+    _, which, count = np.unique(prints, return_inverse=True, return_counts=True)
+    seen = np.column_stack([count > 1, count > FREQUENT])[which]
     bits = np.split(seen, np.cumsum([len(p) for p in parts])[:-1])
     return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"],
                          "bits": [pack_bytes(np.packbits(b)) for b in bits]})
@@ -110,16 +113,20 @@ def with_recurring_anchors(blocks: DataFrame, tokens, width: int, gram: int, buc
     return blocks.join(answers, "block")
 
 
-def recurring_spans(row: dict, block: Block, tokens, width: int, gram: int) -> tuple[np.ndarray, Spans]:
-    """A block's token bounds, and its spans whose anchor recurs, from the answers in its row."""
+def recurring_spans(row: dict, block: Block, tokens, width: int,
+                    gram: int) -> tuple[np.ndarray, Spans, np.ndarray]:
+    """A block's token bounds, its spans whose anchor recurs, and which of those are
+    frequent, from the answers in the block's row."""
     codes, bounds = tokens(block)
     spans = anchored_spans(codes, bounds, width, gram)
     order, cuts = by_bucket(spans.prints, row["buckets"])
-    keep = np.zeros(len(order), bool)
+    bits = np.zeros((len(order), 2), bool)
     for answer in row["answers"]:
         a, b = cuts[answer["bucket"]], cuts[answer["bucket"] + 1]
-        keep[order[a:b]] = np.unpackbits(unpack_bytes(answer["bits"], np.uint8), count=b - a).astype(bool)
-    return bounds, Spans(*(x[keep] for x in spans))
+        own = np.unpackbits(unpack_bytes(answer["bits"], np.uint8), count=2 * (b - a))
+        bits[order[a:b]] = own.reshape(-1, 2).astype(bool)
+    keep = bits[:, 0]
+    return bounds, Spans(*(x[keep] for x in spans)), bits[keep, 1]
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

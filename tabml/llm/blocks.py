@@ -80,17 +80,10 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.diff(bounds), joined[bounds[0]:bounds[-1]]
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first, made = TaskContext.get().partitionId() << 33, 0
+def stream_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Blocks of the (id, text) rows of one task, in order."""
+    first, made, size = TaskContext.get().partitionId() << 33, 0, 0
     held: list[tuple] = []
-
-    def row() -> pa.RecordBatch:
-        ids, sizes, text = (np.concatenate(x) for x in zip(*held))
-        return pa.RecordBatch.from_pydict({
-            "block": [first + made], "n_docs": [len(ids)], "n_bytes": [len(text)], "ids": [pack_bytes(ids)],
-            "sizes": [pack_bytes(sizes)], "text": [pack_bytes(text)]})
-
-    size = 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -104,17 +97,27 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += int(ends[stop - 1] - before)
             begin = stop
             if size >= BLOCK_BYTES * 3 // 4:
-                yield row()
+                yield Block(first + made, *(np.concatenate(x) for x in zip(*held)))
                 made, size = made + 1, 0
                 held.clear()
     if held:
-        yield row()
+        yield Block(first + made, *(np.concatenate(x) for x in zip(*held)))
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in stream_blocks(batches):
+        yield pa.RecordBatch.from_pydict({
+            "block": [b.block], "n_docs": [len(b.ids)], "n_bytes": [len(b.text)], "ids": [pack_bytes(b.ids)],
+            "sizes": [pack_bytes(np.diff(b.bounds))], "text": [pack_bytes(b.text)]})
+
+
+def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
 
 def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Store ``docs`` as blocks of whole documents below the shared checkpoint folder."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return materialize(rows.mapInArrow(_pack, BLOCK_SCHEMA), "blocks")
+    return materialize(id_and_text(docs, id_col, text_col).mapInArrow(_pack, BLOCK_SCHEMA), "blocks")
 
 
 def bucket_count(blocks: DataFrame, bytes_per_bucket: int) -> int:
@@ -184,3 +187,31 @@ def words(block: Block, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np
     ends = np.flatnonzero(inside & ~after) + 1
     codes = range_hashes(byte_codes(text), starts, ends)
     return starts, ends, codes, np.searchsorted(starts, block.bounds)
+
+
+def lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every line of a block, and where each document's lines begin.
+    An empty document has one empty line."""
+    breaks = np.flatnonzero(block.text == 10)
+    starts = np.sort(np.concatenate([block.bounds[:-1], breaks + 1]))
+    ends = np.sort(np.concatenate([block.bounds[1:], breaks]))
+    count = np.diff(np.searchsorted(breaks, block.bounds)) + 1
+    return starts, ends, np.concatenate([[0], np.cumsum(count)])
+
+
+def stripped(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges without white space at either end; a blank range becomes empty."""
+    solid = np.concatenate([np.flatnonzero(~IS_SPACE[text]), [len(text)]])
+    begin = np.minimum(solid[np.searchsorted(solid[:-1], starts)], ends)
+    last = np.searchsorted(solid[:-1], ends) - 1
+    return begin, np.maximum(np.where(last >= 0, solid[last] + 1, 0), begin)
+
+
+def document_ids(ids: np.ndarray) -> pa.Array:
+    """Ids as a column, missing again where they were missing."""
+    return pa.array(ids, pa.int64(), mask=ids == NO_ID)
+
+
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """The document number of every position between the bounds."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.anchors import anchored_spans, covered, ranges, recurring_spans, with_recurring_anchors
-from tabml.llm.blocks import (NO_ID, Block, bucket_count, byte_codes, each_block, mix, pack_bytes, text_blocks,
+from tabml.llm.blocks import (NO_ID, Block, bucket_count, byte_codes, document_ids, each_block, mix, pack_bytes, text_blocks,
                               unpack_bytes)
 from tabml.session import materialize
 
@@ -192,7 +192,7 @@ def _cut(row: dict, block: Block) -> pa.RecordBatch:
     runs = np.concatenate([[0], np.cumsum(first)])
     kept = [block.text[a:b][~gone[a:b]].tobytes() for a, b in zip(block.bounds[:-1], block.bounds[1:])]
     return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array(block.ids, mask=block.ids == NO_ID), "n_bytes": sizes,
+        "doc_id": document_ids(block.ids), "n_bytes": sizes,
         "n_removed": sums[block.bounds[1:]] - sums[block.bounds[:-1]],
         "n_spans": runs[block.bounds[1:]] - runs[block.bounds[:-1]],
         "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept], "kept": pa.array(kept, pa.binary())})
@@ -216,7 +216,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def send(batches):
         for row, block in each_block(batches):
-            _, spans = recurring_spans(row, block, _byte_tokens, width, gram)
+            _, spans, _ = recurring_spans(row, block, _byte_tokens, width, gram)
             if not len(spans.first):
                 continue
             lengths = spans.last + width - spans.first
