@@ -1,12 +1,8 @@
-"""Exact global ranks without a single-partition sort.
+"""Exact global ranks without a single-task sort, and what follows from them.
 
-A global ``row_number`` over an unpartitioned window moves every row into one
-task. Instead, rows are placed in ordered buckets (a monotone function of the
-sort key), each bucket is ranked in parallel, and each bucket's offset comes
-from a table of bucket counts with one row per (partition group, bucket). That
-table is broadcast only when it has no partition groups (then it is bounded by
-the bucket count); with groups, adaptive execution picks the join from its
-measured size.
+A global ``row_number`` over an unpartitioned window moves every row into one task.
+:func:`global_rank` sorts by range instead: each task holds one range of the order, and a
+small table with one row per task gives every task the number of rows before it.
 
 Uses: exact-size seeded holdouts, stratified folds and dense vocabulary ids.
 """
@@ -16,185 +12,68 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import seeded_hash
+from tabml.session import materialize
 
-HASH_BUCKET_BITS = 10  # 1024 ordered hash buckets per partition group
-HOLDOUT_BUCKET_BITS = 16  # 65,536 ordered hash buckets for the holdout split
-MAX_GROUP_ROWS = 1_000_000  # rows one hash bucket may hold and still be ranked as one window group
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join on ``on`` with NULL matching NULL; the right side's copies of
+    the join columns are dropped."""
+    alias = [f"_on{i}" for i in range(len(on))]
+    r = right.select(*[F.col(c).alias(a) for c, a in zip(on, alias)], *[c for c in right.columns if c not in on])
+    return left.join(r, [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(on, alias)]).drop(*alias)
 
-def exact_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
-               partition: Sequence[str] = (), name: str = "rank", few_buckets: bool = True) -> DataFrame:
-    """Add a 1-based rank by ``order`` within each ``partition`` group.
 
-    ``bucket`` must be non-decreasing in ``order``: every row of a smaller bucket
-    sorts before every row of a larger one. Ties in ``order`` get distinct ranks
-    in an unspecified order. ``few_buckets`` states that ``bucket`` takes a small,
-    fixed number of values, so the offsets may be broadcast.
+def global_rank(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (), name: str = "rank",
+                unique: bool = False) -> DataFrame:
+    """Add a 0-based rank by the columns ``order`` within each ``partition`` group.
+
+    NULL is a group of its own and sorts first. Rows that tie take successive ranks; which
+    of them comes first is open. Their places are stored before they are sorted, so copies of
+    one row spread over many tasks and a task that runs again sees the same order.
+    ``unique`` states that no rows tie, which saves that step.
     """
-    part = list(partition)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*part, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.partitionBy(*part).orderBy("_bucket")
-                         .rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(*part, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*part, "_bucket").orderBy(*order)
-    if part:
-        # NULL is a partition group of its own, so the partition columns match null-safely.
-        alias = [f"_part{i}" for i in range(len(part))]
-        offsets = offsets.select(*[F.col(c).alias(a) for c, a in zip(part, alias)],
-                                 F.col("_bucket").alias("_ob"), "_offset")
-        cond = [F.col("_bucket") == F.col("_ob")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(part, alias)]
-        joined = b.join(offsets, cond).drop("_ob", *alias)
-    else:
-        joined = b.join(F.broadcast(offsets) if few_buckets else offsets, "_bucket")
-    return (joined.withColumn(name, F.col("_offset") + F.row_number().over(within))
-            .drop("_bucket", "_offset"))
+    part, by = list(partition), [*partition, *order]
+    if not unique:
+        df = materialize(df.withColumn("_tie", F.monotonically_increasing_id()), "ties")
+        by.append("_tie")
+    placed = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by)
+                         .withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    placed = placed.withColumn("_task", F.shiftright("_place", 33))
+    before = Window.partitionBy(*part).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(*part, "_task").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+              .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    return (_join_null_safe(placed, starts, [*part, "_task"])
+            .withColumn(name, F.col("_offset") + F.col("_place") - F.col("_first"))
+            .drop("_tie", "_place", "_task", "_first", "_offset"))
 
 
 def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: float = 0.25,
-                  name: str = "in_test", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                  name: str = "in_test") -> DataFrame:
     """Seeded train/test split with exactly ``ceil(test_share * n)`` test rows.
 
-    Rows are ordered by a seeded hash of their key, and the first
-    ``ceil(test_share * n)`` form the test part, so membership is a function of
-    the seed and the key values and does not change with partitioning or row
-    order. The row count and bucket offsets come from one pass that counts the
-    rows of each of 65,536 ordered hash buckets (a bounded table, collected).
-
-    The plan follows the measured bucket sizes. When no bucket holds more than
-    ``max_group_rows`` rows, each bucket is ranked as one window group. A larger
-    bucket means a key, or copies of a row, hold a large share of the table; then
-    copies are first counted into one row per distinct key by a partial
-    aggregation, each distinct key gets the number of rows before it from its
-    bucket's offset and a running sum inside the bucket, and the rows take it back
-    through a join. At most one key straddles the cut. Its copies are written once
-    with a number made of their task's offset and their position in the task, and
-    exactly the missing number of them join the test part. Which copies those are
-    depends on where they sit; copies agree on the key.
+    Rows are ranked by a seeded hash of their key and the first ones form the test part, so
+    membership is a function of the seed and the key values and does not change with
+    partitioning or row order. At most one key straddles the cut; which of its copies join
+    the test part is open.
     """
-    from tabml.session import materialize
-
-    spark = df.sparkSession
-    b = (df.withColumn("_h", seeded_hash(seed, *keys))
-         .withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HOLDOUT_BUCKET_BITS)))
-    counts = sorted((int(r["_bucket"]), int(r["_n"])) for r in
-                    b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
-    n = sum(c for _, c in counts)
-    k = math.ceil(test_share * n - 1e-9)
-    offsets, acc = {}, 0
-    for bucket, c in counts:
-        offsets[bucket] = acc
-        acc += c
-    off = spark.createDataFrame(list(offsets.items()), "_bucket bigint, _offset bigint")
-    out_cols = [*df.columns, name]
-    if max((c for _, c in counts), default=0) <= max_group_rows:
-        within = Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
-        return (b.join(F.broadcast(off), "_bucket")
-                .withColumn(name, (F.col("_offset") + F.row_number().over(within)) <= F.lit(k))
-                .select(*out_cols))
-    before = (Window.partitionBy("_bucket").orderBy(F.col("_h"), *[F.col(c) for c in keys])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (b.groupBy("_bucket", "_h", *keys).agg(F.count(F.lit(1)).alias("_m"))
-              .join(F.broadcast(off), "_bucket")
-              .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_m").over(before), F.lit(0))))
-    alias = [f"_key{i}" for i in range(len(keys))]
-    per_key = starts.select(F.col("_h").alias("_kh"), *[F.col(c).alias(a) for c, a in zip(keys, alias)],
-                            "_m", "_start")
-    cond = [F.col("_h") == F.col("_kh")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, alias)]
-    rows = b.join(per_key, cond).drop("_kh", *alias, "_bucket")
-    whole = (F.col("_start") + F.col("_m")) <= F.lit(k)
-    cut = next((bk for bk, c in counts if offsets[bk] < k < offsets[bk] + c), None)
-    straddle = None
-    if cut is not None:
-        straddle = (starts.where(F.col("_bucket") == cut)
-                    .where((F.col("_start") < k) & (F.col("_start") + F.col("_m") > k)).select("_start").first())
-    if straddle is None:
-        return rows.withColumn(name, whole).select(*out_cols)
-    first = int(straddle["_start"])
-    split_rows = materialize(rows.where(F.col("_start") == first)
-                             .withColumn("_id", F.monotonically_increasing_id()), "holdout-cut")
-    task = F.shiftright(F.col("_id"), 33)
-    per_task = sorted((int(r["_t"]), int(r["_c"])) for r in
-                      split_rows.groupBy(task.alias("_t")).agg(F.count(F.lit(1)).alias("_c")).collect())
-    task_offsets, acc = [], 0
-    for t, c in per_task:
-        task_offsets.append((t, acc))
-        acc += c
-    toff = spark.createDataFrame(task_offsets, "_t bigint, _toff bigint")
-    number = F.col("_toff") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    cut_rows = (split_rows.withColumn("_t", task).join(F.broadcast(toff), "_t")
-                .withColumn(name, number < F.lit(k - first)).select(*out_cols))
-    return rows.where(F.col("_start") != first).withColumn(name, whole).select(*out_cols).unionByName(cut_rows)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join on ``on`` with NULL matching NULL; the right side's copies of
-    the join columns are dropped."""
-    alias = [f"_on{i}" for i in range(len(on))]
-    r = right.select(*[F.col(c).alias(a) for c, a in zip(on, alias)], *[c for c in right.columns if c not in on])
-    return left.join(r, [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(on, alias)]).drop(*alias)
+    ranked = global_rank(df.withColumn("_h", seeded_hash(seed, *keys)), ["_h", *keys], name="_r")
+    test_rows = math.ceil(test_share * ranked.count() - 1e-9)
+    return ranked.withColumn(name, F.col("_r") < test_rows).select(*df.columns, name)
 
 
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int,
-                     name: str = "fold", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Assign folds ``0..folds-1`` so that within each label the fold sizes differ
-    by at most one; membership is a seeded function of key and label.
-
-    Rows of a label are ranked by a seeded hash of the key in 1024 ordered
-    buckets and dealt out round robin. When a measured (label, bucket) group
-    holds more than ``max_group_rows`` rows, copies of a key are the cause: then
-    distinct keys are ranked instead, a key's copies take consecutive ranks, and
-    each copy's place among them is its task's offset within the key plus its
-    position in that task, so no window group outgrows one task's share of a key.
-    """
-    from tabml.session import materialize
-
-    b = (df.withColumn("_h", seeded_hash(seed, *keys))
-         .withColumn("_bucket", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS)))
-    heaviest = b.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    out_cols = [*df.columns, name]
-    if (heaviest or 0) <= max_group_rows:
-        ranked = exact_rank(b, [F.col("_h"), *[F.col(k) for k in keys]], F.col("_bucket"), [label], "_r")
-        return ranked.withColumn(name, F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int")).select(*out_cols)
-    key_cols = list(dict.fromkeys([label, "_h", *keys]))
-    g = b.groupBy("_bucket", *key_cols).agg(F.count(F.lit(1)).alias("_m"))
-    earlier = Window.unboundedPreceding, -1
-    offsets = (g.groupBy(label, "_bucket").agg(F.sum("_m").alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(
-                   Window.partitionBy(label).orderBy("_bucket").rowsBetween(*earlier)), F.lit(0)))
-               .drop("_n"))
-    before = (Window.partitionBy(label, "_bucket").orderBy(F.col("_h"), *[F.col(k) for k in keys])
-              .rowsBetween(*earlier))
-    starts = (_join_null_safe(g, offsets, [label, "_bucket"])
-              .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_m").over(before), F.lit(0)))
-              .select(*key_cols, "_m", "_start"))
-    rows = _join_null_safe(b.drop("_bucket"), starts, key_cols)
-
-    def fold(place):
-        return F.pmod(F.col("_start") + place, F.lit(folds)).cast("int")
-
-    single = rows.where(F.col("_m") == 1).withColumn(name, fold(F.lit(0))).select(*out_cols)
-    copies = materialize(rows.where(F.col("_m") > 1).withColumn("_id", F.monotonically_increasing_id()),
-                         "fold-copies").withColumn("_t", F.shiftright(F.col("_id"), 33))
-    per_task = (copies.groupBy(*key_cols, "_t").agg(F.count(F.lit(1)).alias("_c"))
-                .withColumn("_toff", F.coalesce(F.sum("_c").over(
-                    Window.partitionBy(*key_cols).orderBy("_t").rowsBetween(*earlier)), F.lit(0)))
-                .drop("_c"))
-    position = F.row_number().over(Window.partitionBy(*key_cols, "_t").orderBy("_id")) - 1
-    numbered = _join_null_safe(copies.withColumn("_p", position), per_task, [*key_cols, "_t"])
-    return single.unionByName(numbered.withColumn(name, fold(F.col("_toff") + F.col("_p"))).select(*out_cols))
+                     name: str = "fold") -> DataFrame:
+    """Assign folds ``0..folds-1`` so that within each label the fold sizes differ by at most
+    one. Rows of a label are ranked by a seeded hash of the key and dealt out in turn."""
+    ranked = global_rank(df.withColumn("_h", seeded_hash(seed, *keys)), ["_h", *keys], [label], "_r")
+    return ranked.withColumn(name, F.pmod("_r", F.lit(folds)).cast("int")).select(*df.columns, name)
 
 
 def dense_ids(df: DataFrame, col: str, name: str = "id") -> DataFrame:
     """0-based dense ids of the distinct values of string column ``col``, in code
-    point order. ``df`` must hold each value once. Buckets are the first two
-    characters, which preserve the order; their number grows with the alphabet,
-    so the join to the offsets is left to adaptive execution."""
-    out = exact_rank(df, [F.col(col)], F.substring(F.col(col), 1, 2), name="_r", few_buckets=False)
-    return out.withColumn(name, F.col("_r") - 1).drop("_r")
+    point order. ``df`` must hold each value once."""
+    return global_rank(df, [col], name=name, unique=True)

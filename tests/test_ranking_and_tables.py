@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -29,8 +28,7 @@ def test_holdout_with_a_hot_key_keeps_exact_size(spark, n, hot, seed):
     # distinct uids, NULL uids, and one uid repeated ``hot`` times
     rows = [(i, float(i)) for i in range(n)] + [(None, -1.0)] * 3 + [(7, 100.0 + j) for j in range(hot)]
     df = spark.createDataFrame(rows, "uid long, v double").repartition(4)
-    # a small group limit sends every bucket holding copies through the per-key plan
-    out = holdout_split(df, ["uid"], seed, max_group_rows=2).collect()
+    out = holdout_split(df, ["uid"], seed).collect()
     assert len(out) == len(rows)
     assert sorted(r.v for r in out) == sorted(v for _, v in rows)
     assert sum(r.in_test for r in out) == math.ceil(0.25 * len(rows))
@@ -43,10 +41,9 @@ def test_holdout_with_a_hot_key_keeps_exact_size(spark, n, hot, seed):
 def test_holdout_splits_a_key_that_straddles_the_cut(spark):
     # one key holds every row, so it must be split to give exactly ceil(n / 4) test rows
     df = spark.createDataFrame([(7, float(j)) for j in range(1001)], "uid long, v double").repartition(6)
-    for limit in (10, 10 ** 6):
-        out = holdout_split(df, ["uid"], 3, max_group_rows=limit).collect()
-        assert len(out) == 1001 and len({r.v for r in out}) == 1001
-        assert sum(r.in_test for r in out) == 251
+    out = holdout_split(df, ["uid"], 3).collect()
+    assert len(out) == 1001 and len({r.v for r in out}) == 1001
+    assert sum(r.in_test for r in out) == 251
 
 
 def test_stratified_folds_balance_a_hot_class(spark):
@@ -73,12 +70,11 @@ def test_stratified_folds_keep_rows_without_a_label(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
-@pytest.mark.parametrize("limit", [3, 10 ** 6])
-def test_stratified_folds_with_copies_of_a_key_stay_balanced(spark, limit):
-    # id 5 is repeated 300 times, with two labels; a small limit forces ranking by distinct keys
+def test_stratified_folds_with_copies_of_a_key_stay_balanced(spark):
+    # id 5 is repeated 300 times, with two labels
     rows = [(i, i % 2) for i in range(200)] + [(5, 1)] * 150 + [(5, 0)] * 150 + [(None, 0)] * 4
     df = spark.createDataFrame(rows, "id long, label int").repartition(5)
-    out = stratified_folds(df, ["id"], "label", 3, 9, max_group_rows=limit).collect()
+    out = stratified_folds(df, ["id"], "label", 3, 9).collect()
     assert len(out) == len(rows)
     by = {}
     for r in out:
@@ -90,6 +86,11 @@ def test_stratified_folds_with_copies_of_a_key_stay_balanced(spark, limit):
     assert len(copies) == 151 and max(copies.count(f) for f in range(3)) - min(copies.count(f) for f in range(3)) <= 1
 
 
+def test_dense_ids_under_a_common_prefix(spark):
+    df = spark.range(5000).select(F.format_string("prefix%05d", "id").alias("term")).repartition(7)
+    assert all(r.term == f"prefix{r.id:05d}" for r in dense_ids(df, "term").collect())
+
+
 def test_dense_ids_follow_code_points(spark):
     terms = ["b", "a", "ab", "été", "z", "今天", "_x", "Zz"]
     df = spark.createDataFrame([(t,) for t in terms], "term string")
