@@ -6,12 +6,80 @@ the operator's result: ids, counts, decisions and hashes rather than the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabml.llm import exact, hosts, lines, mixing, ngrams, packing, passages, quality, similar, suffixes
+from tabml.sources.tables import read_table, table_path
+
+# Verdicts that hold whatever a host's reputation.
+URL_RULES = [hosts.Rule("allow", "com", "/"), hosts.Rule("block", "example.com", "/en/"),
+             hosts.Rule("allow", "www.example.com", "/en/"), hosts.Rule("block", "net", "/es/"),
+             hosts.Rule("block", "net", "/fr/")]
+
+
+def default_tokenizer() -> str:
+    """The tokenizer of packed sequences, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def page_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled pages: a page's URL ends in the number of its document, whose labels say
+    whether it is good (of high quality and not toxic)."""
+    pages = spark.read.parquet(table_path(root, "pages")).select(
+        "url", F.regexp_extract("url", r"://[^/?#]*/(?:[^?#]*/)?(\d+)", 1).try_cast("long").alias("doc_id"))
+    labels = spark.read.parquet(table_path(root, "labels")).select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    return pages.join(labels, "doc_id").select("url", "good")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page, by rule or by its host's reputation."""
+    return hosts.judge_urls(spark.read.parquet(table_path(root, "pages")), page_outcomes(spark, root), URL_RULES)
+
+
+def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that stand in ten documents or more."""
+    return lines.drop_common_lines(read_table(spark, root, "documents")).drop("kept")
+
 
-from tabml.llm import suffixes
-from tabml.sources.tables import read_table
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their four-word runs."""
+    return similar.similar_documents(read_table(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are copies, and which one of each group stays."""
+    return exact.exact_duplicates(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """An order of all documents that holds the square-root share of every source."""
+    return mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in sequences of 4,096."""
+    return packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
 
 
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document holds."""
     return suffixes.drop_repeated_strings(read_table(spark, root, "documents")).drop("kept")
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a language model of the corpus."""
+    return ngrams.score_documents(read_table(spark, root, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 50-word passages that an earlier document holds."""
+    return passages.drop_repeated_passages(read_table(spark, root, "documents")).drop("kept")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents learned quality rules keep."""
+    return quality.judge_quality(read_table(spark, root, "documents"), spark.read.parquet(table_path(root, "labels")))
