@@ -41,17 +41,24 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def _codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=3)
+
+
 def pack_bytes(array: np.ndarray) -> bytes:
-    """An array's bytes, compressed."""
-    return array.size.to_bytes(8, "little") + pa.compress(np.ascontiguousarray(array).tobytes() or b"\0",
-                                                          codec="zstd", asbytes=True)
+    """An array's values, compressed; whole numbers take no more bytes than the largest needs."""
+    if array.dtype.itemsize > 1 and array.size and array.min() >= 0:
+        array = array.astype(np.min_scalar_type(int(array.max())))
+    head = array.size.to_bytes(8, "little") + bytes([array.dtype.itemsize])
+    return head + _codec().compress(np.ascontiguousarray(array).tobytes() or b"\0", asbytes=True)
 
 
 def unpack_bytes(data: bytes, dtype) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    kind = np.dtype(dtype)
-    raw = pa.decompress(memoryview(data)[8:], max(1, size * kind.itemsize), codec="zstd", asbytes=True)
-    return np.frombuffer(raw, kind, size)
+    size, width = int.from_bytes(data[:8], "little"), data[8]
+    raw = _codec().decompress(memoryview(data)[9:], max(1, size * width), asbytes=True)
+    if width == np.dtype(dtype).itemsize:
+        return np.frombuffer(raw, dtype, size)
+    return np.frombuffer(raw, f"u{width}", size).astype(dtype)
 
 
 class Block:

@@ -53,27 +53,34 @@ def _distinct(block: Block, buckets: int):
     return keys, place, np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)), bounds
 
 
-def _low_bits(keys: np.ndarray) -> np.ndarray:
-    """The lowest 48 bits as three short numbers; the bucket tells most of the rest."""
-    return np.ascontiguousarray(keys).view(np.uint16).reshape(-1, 4)[:, :3].ravel()
+def _low_bits(keys: np.ndarray) -> dict[str, bytes]:
+    """Keys as they are sent: the lowest 32 bits of all, then 16 more of the words.
+
+    The bucket tells apart the rest. As buckets grow in number with the corpus, about one pair
+    in 2,000 is taken for another at any size; words are in effect exact."""
+    word = keys & np.uint64(1) == 1
+    return {"keys": pack_bytes(keys.astype(np.uint32)), "more": pack_bytes((keys[word] >> np.uint64(32)).astype(np.uint16))}
+
+
+def _whole_keys(keys: bytes, more: bytes) -> np.ndarray:
+    out = unpack_bytes(keys, np.uint32).astype(np.uint64)
+    out[out & np.uint64(1) == 1] |= unpack_bytes(more, np.uint16).astype(np.uint64) << np.uint64(32)
+    return out
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """One bucket's keys and counts in; each block gets the corpus totals of its keys back."""
-    parts = [unpack_bytes(x, np.uint16).reshape(-1, 3).astype(np.uint64) for x in rows["keys"]]
-    keys = np.concatenate(parts)
-    keys = keys[:, 0] | keys[:, 1] << np.uint64(16) | keys[:, 2] << np.uint64(32)
-    known, place = np.unique(keys, return_inverse=True)
-    totals = []
-    for column in ("trained", "deleted"):
-        counts = np.concatenate([unpack_bytes(x, np.int32) for x in rows[column]])
-        totals.append(np.bincount(place, counts, len(known)).astype(np.int64))
+    parts = [_whole_keys(*x) for x in zip(rows["keys"], rows["more"])]
+    known, place = np.unique(np.concatenate(parts), return_inverse=True)
+    trained, deleted = (np.concatenate([unpack_bytes(x, np.int32) for x in rows[c]]) for c in ("trained", "deleted"))
+    totals = [np.bincount(place, counts, len(known)).astype(np.int64) for counts in (trained, deleted)]
+    # Only blocks with deleted documents ask for their share of the counts.
+    answers = {"trained": totals[0][place], "deleted": np.where(deleted > 0, totals[1][place], 0)}
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     vocabulary = np.zeros(len(rows), np.int64)
     vocabulary[0] = np.count_nonzero((known & np.uint64(1) == 1) & (totals[0] > 0))
     return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "vocabulary": vocabulary,
-                         **{c: [pack_bytes(x) for x in np.split(t[place], cuts)]
-                            for c, t in zip(("trained", "deleted"), totals)}})
+                         **{c: [pack_bytes(x) for x in np.split(t, cuts)] for c, t in answers.items()}})
 
 
 def _context(seen: np.ndarray) -> np.ndarray:
@@ -130,9 +137,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             counts = {"trained": np.bincount(place[fold != held_out], minlength=len(keys)),
                       "deleted": np.bincount(place[fold == deleted], minlength=len(keys))}
             full = np.flatnonzero(np.diff(cuts))
+            sent = [_low_bits(keys[cuts[b]:cuts[b + 1]]) for b in full]
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array(full, pa.int32()), "block": pa.array([block.block] * len(full), pa.int64()),
-                "keys": [pack_bytes(_low_bits(keys[cuts[b]:cuts[b + 1]])) for b in full],
+                **{k: [x[k] for x in sent] for k in ("keys", "more")},
                 **{k: [pack_bytes(v[cuts[b]:cuts[b + 1]].astype(np.int32)) for b in full] for k, v in counts.items()}})
 
     def look_up(batches):
@@ -156,7 +164,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 "held_ones": [pack_bytes(rest_ones[held])], "held_pairs": [pack_bytes(rest_pairs[held])],
                 "held_seen": [pack_bytes(seen[held])]})
 
-    answers = (blocks.mapInArrow(send, "bucket int, block long, keys binary, trained binary, deleted binary")
+    answers = (blocks.mapInArrow(send, "bucket int, block long, keys binary, more binary, trained binary, deleted binary")
                .groupBy("bucket").applyInPandas(_add_up, "block long, bucket int, vocabulary long, trained binary, deleted binary")
                .groupBy("block").agg(F.collect_list(F.struct("bucket", "trained", "deleted")).alias("answers"),
                                      F.sum("vocabulary").alias("vocabulary")))

@@ -14,7 +14,8 @@ shards; the one copy that each leaves then meets in the passage's own shard.
 from __future__ import annotations
 
 import hashlib
-from itertools import compress
+import sys
+from itertools import compress, groupby
 
 import ahocorasick
 import numpy as np
@@ -41,33 +42,44 @@ def _word_tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return codes, bounds
 
 
-def confirm(spans: list[tuple], ids: list[int], leads: list[int], width: int, gram: int) -> dict[tuple, int]:
-    """Recurring passages among the spans, each with the smallest id that holds it.
+def confirm(spans: list, ids: list[int], leads: list[int], width: int, gram: int) -> dict:
+    """Recurring passages among the spans, each with the smallest id that holds its windows.
 
     Spans with one anchor and the same words are one passage. Where an anchor has other
-    surroundings too, its passages are the single windows."""
-    held: dict[tuple, dict[tuple, tuple[int, int]]] = {}
+    surroundings too, windows are compared one by one, and neighbours that recur in the same
+    document make one passage."""
+    held: dict = {}
     for span, doc, lead in zip(spans, ids, leads):
         same = held.setdefault(span[lead:lead + gram], {})
         least, most = same.get(span, (doc, doc))
         same[span] = min(least, doc), max(most, doc)
-    passages: dict[tuple, tuple[int, int]] = {}
+    passages: dict = {}
     for same in held.values():
         if len(same) == 1:
-            passages.update(same)
+            passages.update((span, least) for span, (least, most) in same.items() if least < most)
             continue
+        windows: dict = {}
         for span, (least, most) in same.items():
             for i in range(len(span) - width + 1):
-                a, b = passages.get(span[i:i + width], (least, most))
-                passages[span[i:i + width]] = min(a, least), max(b, most)
-    return {words: least for words, (least, most) in passages.items() if least < most}
-
-
-def locate(passages: dict[tuple, int], spans: list[tuple], ids: list[int]) -> list[tuple[int, int, int]]:
+                a, b = windows.get(span[i:i + width], (least, most))
+                windows[span[i:i + width]] = min(a, least), max(b, most)
+        for span in same:
+            first = [a if a < b else None for a, b in (windows[span[i:i + width]] for i in range(len(span) - width + 1))]
+            begin = 0
+            for source, run in groupby(first):
+                end = begin + len(list(run))
+                if source is not None:
+                    passages[span[begin:end - 1 + width]] = source
+                begin = end
+    return passages
+
+
+def locate(passages: dict, spans: list, ids: list[int]) -> list[tuple[int, int, int]]:
     """Occurrences of the passages in spans of later documents, as (span, first word, end)."""
     if not passages:
         return []
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    kind = ahocorasick.KEY_STRING if isinstance(spans[0], str) else ahocorasick.KEY_SEQUENCE
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, kind)
     for passage, first in passages.items():
         automaton.add_word(passage, (len(passage), first))
     automaton.make_automaton()
@@ -75,6 +87,12 @@ def locate(passages: dict[tuple, int], spans: list[tuple], ids: list[int]) -> li
             for end, (size, first) in automaton.iter(span) if first < doc]
 
 
+def _spell(spans: list[list[int]], vocabulary: int) -> list:
+    """Spans as strings with one character for each word, or as tuples if there are more words
+    than characters."""
+    return [("".join(map(chr, s)) if vocabulary <= sys.maxunicode else tuple(s)) for s in spans]
+
+
 def _search_shard(rows: pd.DataFrame, width: int, gram: int) -> pd.DataFrame:
     """One shard's spans in; out come, for each block, the word ranges to remove, and of
     passages dealt over all shards the spans that are left."""
@@ -85,10 +103,11 @@ def _search_shard(rows: pd.DataFrame, width: int, gram: int) -> pd.DataFrame:
     for r, part in enumerate(parts):
         text, ends = part["text"].tobytes(), np.cumsum(part["sizes"]).tolist()
         for a, b in zip([0, *ends], ends):
-            spans.append(tuple([number.setdefault(w, len(number)) for w in text[a:b].split()]))
+            spans.append([number.setdefault(w, len(number)) for w in text[a:b].split()])
         ids += part["ids"].tolist()
         leads += part["leads"].tolist()
         where += [r] * len(ends)
+    spans = _spell(spans, len(number))
     hits = np.array(locate(confirm(spans, ids, leads, width, gram), spans, ids), np.int64).reshape(-1, 3)
     of_row = np.array(where, np.int64)
     bounds = np.searchsorted(of_row, np.arange(len(rows) + 1))

@@ -7,9 +7,9 @@ overlaps are counted in each part of the order separately and summed per pair.
 
 Groups of similar documents can be very large, so pairs within them aren't all formed:
 
-1. In each group that agrees in a fragment, all sets are compared with one of them.
+1. Each set is compared with its lead, the best connected of those that agree with it.
 2. Links found so far make components. Only pairs from different components are still open,
-   less those that their distances to the common set rule out by the triangle inequality.
+   less those that their distances to the same lead rule out by the triangle inequality.
 3. The open pairs are compared too, which makes the components exact.
 
 Documents with equal sets are one node throughout. A node is known by a 64-bit code.
@@ -29,7 +29,10 @@ from tabml.llm.components import components
 from tabml.session import materialize
 
 BUCKET_BYTES = 16 << 20
+_SETS = pa.schema([("node", pa.int64()), ("lead", pa.int64()), ("head", pa.bool_()), ("part", pa.int32()), ("size", pa.int32()),
+                   ("grams", pa.list_(pa.int64()))])
 PARTS = 4  # parts of the global order in which overlaps are counted separately
+MOST_BROADCAST = 1_000_000  # node codes, of eight bytes each
 
 
 def _sets(block: Block, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +106,9 @@ def fragment_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return (np.concatenate(keys), np.concatenate(holders)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
-    """One bucket's keys in; out come those that different sets share, with the sets."""
+def _sharing_sets(rows: pd.DataFrame) -> pd.DataFrame:
+    """One bucket's keys in; out come the groups of different sets that share a key. A group is
+    named by its sets, so that keys shared by the same sets give the same rows."""
     keys = np.concatenate([unpack_bytes(x, np.uint32) for x in rows["keys"]])
     nodes = np.concatenate([unpack_bytes(x, np.int64) for x in rows["nodes"]])
     again = np.zeros(len(keys), bool)
@@ -118,20 +122,27 @@ def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
     keys, nodes = keys[new], nodes[new]
-    _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = count[which] > 1
-    return pd.DataFrame({"key": keys[shared].astype(np.int64) | int(rows["bucket"].iloc[0]) << 32, "node": nodes[shared]})
+    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    count = np.diff(np.concatenate([begin, [len(keys)]]))
+    names = np.add.reduceat(mix(nodes.view(np.uint64)), begin) if len(begin) else np.zeros(0, np.uint64)
+    shared = np.repeat(count > 1, count)
+    return pd.DataFrame({"key": np.repeat(names.view(np.int64), count)[shared], "node": nodes[shared]}).drop_duplicates()
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``overlap``, ``size_a`` and ``size_b`` to pairs of nodes ``a`` and ``b``."""
-    side = {x: sets.select(F.col("node").alias(x), "part", F.col("grams").alias(f"grams_{x}")) for x in "ab"}
-    overlaps = (pairs.join(side["a"], "a").join(side["b"], ["b", "part"])
-                .select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
-                .groupBy("a", "b").agg(F.sum("overlap").alias("overlap")))
-    for x in "ab":
-        overlaps = overlaps.join(sizes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}")), x)
-    return overlaps
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sum the overlaps of the parts. ``pairs`` holds the parts of the sets ``b``, each with the
+    node ``a`` that it is compared with."""
+    other = sets.select(F.col("node").alias("a"), "part", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
+    return (pairs.select("a", F.col("node").alias("b"), "part", F.col("size").alias("size_b"), "grams")
+            .join(other, ["a", "part"]).groupBy("a", "b", "size_a", "size_b")
+            .agg(F.sum(F.size(F.array_intersect("grams", "grams_a"))).alias("overlap")))
+
+
+def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets of some nodes. Sets are large, so they stay where they are if the nodes fit
+    every task's memory; more nodes meet them by a shuffle."""
+    nodes = nodes.distinct()
+    return sets.join(F.broadcast(nodes) if nodes.count() <= MOST_BROADCAST else nodes, "node", "left_semi")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 4,
@@ -178,53 +189,61 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = materialize(blocks.mapInArrow(
         describe, "doc_id long, n_shingles long, node long, block long, place long"), "members")
     shared = materialize(blocks.mapInArrow(send, "bucket int, keys binary, nodes binary")
-                         .groupBy("bucket").applyInPandas(_shared_keys, "key long, node long"), "shared")
+                         .groupBy("bucket").applyInPandas(_sharing_sets, "key long, node long").distinct(), "shared")
 
     def take(batches):
         for row, block in each_block(batches):
             grams, bounds = _sets(block, gram)
             rows = []
-            for place, node in ((x["place"], x["node"]) for x in row["wanted"]):
-                own = grams[bounds[place]:bounds[place + 1]]
+            for want in row["wanted"]:
+                own = grams[bounds[want["place"]]:bounds[want["place"] + 1]]
                 cuts = np.searchsorted(own >> np.uint64(32), np.arange(PARTS + 1, dtype=np.uint64) * np.uint64((1 << 32) // PARTS))
-                rows += [(node, p, own[cuts[p]:cuts[p + 1]].view(np.int64)) for p in range(PARTS)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], names=["node", "part", "grams"])
-
-    wanted = (members.join(shared.select("node").distinct(), "node").groupBy("node")
-              .agg(F.min(F.struct("block", "place")).alias("at"), F.first("n_shingles").alias("size")))
-    wanted = materialize(wanted, "wanted")
-    sizes = wanted.select("node", "size")
-    at_block = (wanted.select(F.col("at.block").alias("block"), F.struct(F.col("at.place").alias("place"), "node").alias("w"))
+                rows += [{"node": want["node"], "lead": want["lead"], "head": want["head"], "part": p, "size": len(own),
+                          "grams": own[cuts[p]:cuts[p + 1]].view(np.int64)} for p in range(PARTS)]
+            yield pa.RecordBatch.from_pylist(rows, schema=_SETS)
+
+    # Copies with small changes are all near the text they were made from, which agrees with more
+    # of them than they do with each other. So each set follows the best connected of its groups.
+    connected = (shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key")
+                 .groupBy("node").agg(F.struct(F.sum("n").alias("n"), "node").alias("rank")))
+    ranked = shared.join(connected, "node")
+    leads = materialize(ranked.join(ranked.groupBy("key").agg(F.max("rank").alias("first")), "key")
+                        .groupBy("node").agg(F.max("first")["node"].alias("lead")), "leads")
+    heads = leads.where("lead <> node").select(F.col("lead").alias("node"), F.lit(True).alias("head")).distinct()
+    wanted = (members.join(leads.join(heads, "node", "left"), "node").groupBy("node", "lead", "head")
+              .agg(F.min(F.struct("block", "place")).alias("at")))
+    at_block = (wanted.select(F.col("at.block").alias("block"), F.struct(F.col("at.place").alias("place"), "node", "lead", "head").alias("w"))
                 .groupBy("block").agg(F.collect_list("w").alias("wanted")))
-    sets = materialize(blocks.join(at_block, "block").mapInArrow(take, "node long, part int, grams array<long>"), "sets")
+    sets = materialize(blocks.join(at_block, "block").mapInArrow(
+        take, "node long, lead long, head boolean, part int, size int, grams array<long>"), "sets")
 
-    # 1. Each set against the first of its group.
-    led = shared.join(shared.groupBy("key").agg(F.min("node").alias("a")), "key").withColumnRenamed("node", "b")
-    near = materialize(_compare(led.where("a <> b").select("a", "b").distinct(), sets, sizes), "compared")
+    # 1. Each set against its lead.
+    near = materialize(_overlaps(sets.where("lead <> node").withColumnRenamed("lead", "a"), sets.where("head")), "compared")
     links = f"100 * overlap >= {percent} * (size_a + size_b - overlap)"
-    found = near.where(links).select("a", "b")
-    roots = components(found)
+    roots = components(near.where(links).select("a", "b"))
 
     # 2. Pairs from different components of a group.
     share = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
-    open_keys = (led.join(near.select("a", "b", share.alias("share")), ["a", "b"], "left")
-                 .join(roots.withColumnRenamed("node", "b"), "b", "left").join(sizes.withColumnRenamed("node", "b"), "b")
-                 .select("key", F.col("b").alias("node"), F.coalesce("root", "b").alias("root"),
-                         F.coalesce("share", F.lit(1.0)).alias("share"), "size"))
+    known = (sets.where("part = 0").select("node", "lead", "size")
+             .join(near.select(F.col("b").alias("node"), share.alias("share")), "node", "left").join(roots, "node", "left")
+             .select("node", "size", "lead", F.coalesce("share", F.lit(1.0)).alias("share"), F.coalesce("root", "node").alias("root")))
+    open_keys = shared.join(known, "node")
     several = open_keys.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
     open_keys = materialize(open_keys.join(several, "key"), "open")
     x, y = open_keys.alias("x"), open_keys.alias("y")
+    apart = F.abs(F.col("x.share") - F.col("y.share")) > (100 - percent) / 100 + 1e-9
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.root") != F.col("y.root"))
-                    & (F.abs(F.col("x.share") - F.col("y.share")) <= (100 - percent) / 100 + 1e-9)
+                    & (F.col("x.root") != F.col("y.root")) & ~((F.col("x.lead") == F.col("y.lead")) & apart)
                     & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
              .join(near.select("a", "b"), ["a", "b"], "left_anti"))
 
     # 3. What those add.
-    more = materialize(_compare(pairs, sets, sizes).where(links).select("a", "b"), "links")
+    pairs = materialize(pairs, "pairs")
+    followers = _only(sets, pairs.select(F.col("b").alias("node"))).drop("lead", "head")
+    more = materialize(_overlaps(followers.join(pairs.withColumnRenamed("b", "node"), "node"),
+                                 _only(sets, pairs.select(F.col("a").alias("node"))))
+                       .where(links).select("a", "b"), "links")
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
