@@ -42,7 +42,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _codec() -> pa.Codec:
-    return pa.Codec("zstd", compression_level=3)
+    return pa.Codec("zstd", compression_level=7)
 
 
 def pack_bytes(array: np.ndarray) -> bytes:

@@ -95,12 +95,13 @@ def _estimates(ones: np.ndarray, pairs: np.ndarray, seen: np.ndarray, tokens: in
 def _learn(counted: DataFrame, tokens: int, vocabulary: int, rounds: int) -> np.ndarray:
     """Mixture weights for each frequency class of contexts, from the deleted documents."""
     weights = np.tile([0.1, 0.5, 0.4], (CONTEXTS, 1))
-    held = counted.where("deleted_tokens > 0").select("held_ones", "held_pairs", "held_seen")
+    held = counted.where("deleted_tokens > 0").select("held_ones", "held_pairs")
     for _ in range(rounds):
         def expect(batches, weights=weights):
             for batch in batches:
                 for row in batch.to_pylist():
-                    ones, pairs, seen = (unpack_bytes(row[c], np.int64) for c in ("held_ones", "held_pairs", "held_seen"))
+                    ones, pairs = (unpack_bytes(row[c], np.int64) for c in ("held_ones", "held_pairs"))
+                    seen = np.concatenate([ones[-1:], ones[:-1]])  # the last token is an end, which the first follows
                     context = _context(seen)
                     shares = weights[context] * _estimates(ones, pairs, seen, tokens, vocabulary)
                     shares /= shares.sum(axis=1, keepdims=True)
@@ -156,13 +157,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             fold = np.repeat(_parts(block.ids, folds), np.diff(bounds))
             rest_ones, rest_pairs = np.split((totals["trained"] - totals["deleted"])[place], 2)
             held = fold == deleted
-            seen = np.concatenate([rest_ones[-1:], rest_ones[:-1]])
             yield pa.RecordBatch.from_pydict({
                 "ids": [pack_bytes(block.ids)], "bounds": [pack_bytes(bounds)], "ones": [pack_bytes(ones)],
                 "pairs": [pack_bytes(pairs)], "end": end, "vocabulary": [row["vocabulary"]],
                 "tokens": [int((fold != held_out).sum())], "deleted_tokens": [int(held.sum())],
-                "held_ones": [pack_bytes(rest_ones[held])], "held_pairs": [pack_bytes(rest_pairs[held])],
-                "held_seen": [pack_bytes(seen[held])]})
+                "held_ones": [pack_bytes(rest_ones[held])], "held_pairs": [pack_bytes(rest_pairs[held])]})
 
     answers = (blocks.mapInArrow(send, "bucket int, block long, keys binary, more binary, trained binary, deleted binary")
                .groupBy("bucket").applyInPandas(_add_up, "block long, bucket int, vocabulary long, trained binary, deleted binary")
@@ -170,7 +169,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                      F.sum("vocabulary").alias("vocabulary")))
     counted = materialize(blocks.join(answers, "block").mapInArrow(
         look_up, "ids binary, bounds binary, ones binary, pairs binary, end long, vocabulary long, tokens long, "
-                 "deleted_tokens long, held_ones binary, held_pairs binary, held_seen binary"), "counted")
+                 "deleted_tokens long, held_ones binary, held_pairs binary"), "counted")
     tokens, held, vocabulary = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("deleted_tokens"), F.sum("vocabulary")).first())
     weights = _learn(counted, tokens - held, vocabulary, rounds)
 
