@@ -39,8 +39,7 @@ def month_number(c: str | Column) -> Column:
     """
     t = col_(c)
     second = F.substring_index(F.substring_index(t, "-", 2), "-", -1)
-    m = F.when(F.instr(t, "-") > 0, second).try_cast("int")
-    return F.when((m >= 1) & (m <= 12), m)
+    return F.when(F.instr(t, "-") > 0, second).try_cast("int")
 
 
 def year_month(c: str | Column) -> Column:

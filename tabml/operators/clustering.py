@@ -76,6 +76,8 @@ def kmeans(df: DataFrame, vector: str, k: int = 4, seed: int = 1, max_iter: int
         centres = means
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"k-means has not converged after {max_iter} steps")
     centres = centres[sorted(range(k), key=lambda i: tuple(centres[i]))]
     return base.withColumn(cluster, _nearest(vec, centres)), centres
 

@@ -81,7 +81,7 @@ def gradient_descent(m: Moments, alpha: float, tol: float = 1e-12,
         if np.linalg.norm(grad) < tol:
             return theta[:d], float(theta[d]), it
         theta = theta - step * grad
-    return theta[:d], float(theta[d]), max_iter
+    raise RuntimeError(f"gradient descent has not converged after {max_iter} steps")
 
 
 @dataclass(frozen=True)
@@ -177,5 +177,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], positive: Column, x_sta
     lr = LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, tol=1e-12, maxIter=1000, family="binomial")
     fitted = lr.fit(vec)
+    if fitted.summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError(f"the logistic fit has not converged after {lr.getMaxIter()} steps")
     return LinearModel("logistic", tuple(features), x_stats.means, x_stats.stds,
                        tuple(float(v) for v in fitted.coefficients), float(fitted.intercept))

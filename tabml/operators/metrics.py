@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.session import materialize
+
 REPORT_SCHEMA = "class_name string, precision double, recall double, f1 double, support bigint"
 
 
@@ -33,7 +35,8 @@ def classification_report(df: DataFrame, label: str, pred: str,
     ``groupBy(label, pred).count()``; the rest works on the small confusion table.
     """
     spark = df.sparkSession
-    conf = df.groupBy(F.col(label).alias("t"), F.col(pred).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    conf = materialize(df.groupBy(F.col(label).alias("t"), F.col(pred).alias("p")).agg(F.count(F.lit(1)).alias("n")),
+                       "confusion")
     true_n = conf.groupBy(F.col("t").alias("c")).agg(F.sum("n").alias("support"))
     pred_n = conf.groupBy(F.col("p").alias("c")).agg(F.sum("n").alias("predicted"))
     hit = conf.where(F.col("t") == F.col("p")).groupBy(F.col("t").alias("c")).agg(F.sum("n").alias("hit"))
@@ -59,7 +62,7 @@ def classification_report(df: DataFrame, label: str, pred: str,
                   _ratio(F.sum(F.col("precision") * F.col("support")), F.sum("support")).alias("wp"),
                   _ratio(F.sum(F.col("recall") * F.col("support")), F.sum("support")).alias("wr"),
                   _ratio(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("wf"))
-    tot = tot.withColumn("all", F.lit(df.count()))
+    tot = tot.withColumn("all", F.lit(conf.agg(F.sum("n")).first()[0] or 0))
     def row(name, p, r, f):
         return F.struct(F.lit(name).alias("class_name"), p.cast("double").alias("precision"),
                         r.cast("double").alias("recall"), f.cast("double").alias("f1"),

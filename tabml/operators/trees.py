@@ -26,7 +26,7 @@ def node_conditions(nodes: list[dict], features: Sequence[Column]) -> dict[int,
     """Condition (as a Column), depth and text of the path to every node.
 
     A continuous split sends ``x <= threshold`` left; ``features[i]`` is the
-    column of feature ``i``."""
+    value of feature ``i``."""
     by_id = {n["id"]: n for n in nodes}
     child = {c for n in nodes for c in (n["leftChild"], n["rightChild"]) if c >= 0}
     root = next(n["id"] for n in nodes if n["id"] not in child)
@@ -63,9 +63,13 @@ def split_text(node: dict, names: Sequence[str]) -> str:
 def node_profile(spark: SparkSession, df: DataFrame, model, names: Sequence[str], label: str,
                  path: str) -> DataFrame:
     """One row per node: depth, split text, rows of ``df`` reaching it, positives,
-    Gini impurity of that class mix and the node's prediction."""
+    Gini impurity of that class mix and the node's prediction. ``df`` holds the
+    vector ``features``, in the order of ``names``."""
+    from pyspark.ml.functions import vector_to_array
+
     nodes = tree_nodes(spark, model, path)
-    conds = node_conditions(nodes, [F.col(f"`{n}`") for n in names])
+    df = df.select(label, vector_to_array("features").alias("values"))
+    conds = node_conditions(nodes, [F.get("values", F.lit(i)) for i in range(len(names))])
     ids = sorted(conds)
     aggs = []
     for nid in ids:

@@ -41,8 +41,9 @@ TIME_COLUMN = {"credit_orders": "buy_time", "credit_loans": "loan_time",
                "page_clicks": "click_time", "loan_totals": "month"}
 
 
-def load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t) for t in CREDIT_TABLES}
+def load(spark: SparkSession, root: str, labels: bool = True) -> dict[str, DataFrame]:
+    """The credit tables; scoring needs no ``labels`` and runs where that table is missing."""
+    return {t: read_table(spark, root, t) for t in CREDIT_TABLES if labels or t != "loan_totals"}
 
 
 def _in_window(time_col: str, months: int, start: int = START_MONTH):
@@ -240,7 +241,7 @@ def credit_user_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def credit_scoring_features(spark: SparkSession, root: str) -> DataFrame:
-    return user_features(load(spark, root), 4, label_month=None)
+    return user_features(load(spark, root, labels=False), 4, label_month=None)
 
 
 def credit_feature_scaling(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +283,7 @@ def loan_forecast_scoring(spark: SparkSession, root: str, model_path: str | None
         loan_model_fit(spark, root, model_path)
     out_dir = out_dir or fresh_dir(spark, "loan-scores")
     model = LinearModel.load(spark, model_path)
-    return write_forecast(score(model, user_features(load(spark, root), 4, label_month=None)), out_dir)
+    return write_forecast(score(model, user_features(load(spark, root, labels=False), 4, label_month=None)), out_dir)
 
 
 def credit_feature_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
@@ -312,7 +313,7 @@ def validate_logs(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if name in TIME_COLUMN:
             tc = TIME_COLUMN[name]
             reason = reason.when(F.col(tc).isNull(), F.lit(f"null {tc}")) \
-                           .when(month_number(tc).isNull(), F.lit(f"unreadable {tc}"))
+                           .when(~F.coalesce(month_number(tc).between(1, 12), F.lit(False)), F.lit(f"unreadable {tc}"))
         out[name] = df.withColumn("reason", reason)
     return out
 

@@ -18,8 +18,6 @@ from tabml.session import materialize
 from tabml.sources.tables import read_table, spread
 
 SEED = 20
-LEXICON_SIZE = 2000   # most frequent tokens taken as the segmentation lexicon
-LEXICON_MAX_CHARS = 12
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +27,7 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 def classify(train: DataFrame, test: DataFrame) -> DataFrame:
     """Naive Bayes on TF-IDF weights fitted on ``train``; predicts ``test``.
     Both have ``doc_id``, ``text`` and ``lang``. Returns ``(doc_id, lang, predicted)``."""
-    train_counts = term_counts(train, "doc_id", "text")
+    train_counts = materialize(term_counts(train, "doc_id", "text"), "train-counts")
     idf = idf_table(train_counts, train.count())
     w_train = materialize(tfidf(train_counts, idf, "doc_id"), "tfidf-train")
     model = fit_naive_bayes(w_train, train.select("doc_id", "lang"), "doc_id", "lang")
@@ -45,19 +43,17 @@ def fixed_split_predictions(spark: SparkSession, root: str) -> DataFrame:
     return classify(train, test)
 
 
-def lexicon_from_corpus(docs: DataFrame, size: int = LEXICON_SIZE, max_chars: int = LEXICON_MAX_CHARS) -> DataFrame:
-    """``(word, freq)``: the ``size`` most frequent tokens of at most ``max_chars``
-    characters, ties broken by the word."""
-    counts = (tokenize(docs, "doc_id", "text").select(F.explode("tokens").alias("word"))
-              .where(F.length("word") <= max_chars).groupBy("word").agg(F.count(F.lit(1)).alias("freq")))
-    return counts.orderBy(F.col("freq").desc(), F.col("word")).limit(size)
+def _unspaced_docs(spark: SparkSession, root: str) -> DataFrame:
+    texts = read_table(spark, root, "unspaced_texts").withColumnRenamed("text_id", "doc_id")
+    return spread(texts, "doc_id")
 
 
 def segmented(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's text, lower-cased with spaces removed, split into words."""
-    docs = _docs(spark, root)
-    seg = segmenter(lexicon_from_corpus(docs))
-    return docs.select("doc_id", seg(unspaced(F.col("text"))).alias("words"))
+    """Each unspaced text split into words of the table ``word_lexicon``. The counts of a word
+    that is listed more than once add up."""
+    lexicon = read_table(spark, root, "word_lexicon").where("word is not null").groupBy("word").agg(F.sum("freq").alias("freq"))
+    seg = segmenter(lexicon)
+    return _unspaced_docs(spark, root).select("doc_id", seg(unspaced(F.col("text"))).alias("words"))
 
 
 def _segmented_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +77,7 @@ def document_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tfidf(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
-    counts = term_counts(docs, "doc_id", "text")
+    counts = materialize(term_counts(docs, "doc_id", "text"), "term-counts")
     return tfidf(counts, idf_table(counts, docs.count()), "doc_id")
 
 
@@ -103,7 +99,7 @@ def text_classification(spark: SparkSession, root: str, seed: int = SEED) -> Dat
 
 
 def segment_unspaced_text(spark: SparkSession, root: str) -> DataFrame:
-    """``(doc_id, words)`` with a lexicon of the corpus's most frequent tokens."""
+    """``(doc_id, words)`` of every unspaced text, by the supplied lexicon."""
     return segmented(spark, root)
 
 
@@ -112,5 +108,5 @@ def segmented_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segmented_tfidf(spark: SparkSession, root: str) -> DataFrame:
-    counts = _segmented_counts(spark, root)
-    return tfidf(counts, fit_tfidf(counts, "doc_id", _docs(spark, root).count()), "doc_id")
+    counts = materialize(_segmented_counts(spark, root), "segmented-counts")
+    return tfidf(counts, fit_tfidf(counts, "doc_id", _unspaced_docs(spark, root).count()), "doc_id")

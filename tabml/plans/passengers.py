@@ -64,12 +64,11 @@ def encode_long(clean: DataFrame, names: list[str]) -> DataFrame:
 
 
 def encode_wide(clean: DataFrame, names: list[str]) -> DataFrame:
-    """Features as columns named by feature name, plus a ``features`` vector."""
+    """Add the vector ``features``, in the order of ``names``. Features get no columns of their
+    own, as two values may differ in case alone."""
     from pyspark.ml.functions import array_to_vector
 
-    cols = {n: _value(n) for n in names}
-    return clean.withColumns(cols).withColumn(
-        "features", array_to_vector(F.array(*[F.col(f"`{n}`") for n in names])))
+    return clean.withColumn("features", array_to_vector(F.array(*[_value(n) for n in names])))
 
 
 def prepared(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, list[str]]:

@@ -21,7 +21,12 @@ from tabml.session import empty_files
 def write_class_folders(df: DataFrame, root: str, key: str, text: str, label: str) -> None:
     """Write each row's ``text`` (NULL as empty) to ``root/<label>/<key>`` as
     UTF-8; rows without a label are skipped. Tasks write straight to ``root``,
-    which must be a folder every executor can reach."""
+    which must be a folder that every executor can reach as a local path."""
+    scheme, colon, path = root.partition(":")
+    if colon and "/" not in scheme:
+        if scheme != "file":
+            raise ValueError(f"documents are written to local paths only, not to {scheme}:")
+        root = "/" + path.lstrip("/")
     rows = df.where(F.col(label).isNotNull()).select(F.col(key).cast("string").alias("k"),
                                                      F.col(text).alias("t"), F.col(label).alias("c"))
 
@@ -44,9 +49,9 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
         files = files.unionByName(spark.createDataFrame([(p, bytearray()) for p in empty],
                                                         "path string, content binary"))
     parts = F.split(F.col("path"), "/")
-    docs = files.select(F.url_decode(F.element_at(parts, -1)).try_cast("bigint").alias("doc_id"),
+    docs = files.select(F.element_at(parts, -1).try_cast("bigint").alias("doc_id"),
                         F.decode(F.col("content"), "UTF-8").alias("text"),
-                        F.url_decode(F.element_at(parts, -2)).alias("label_name"))
+                        F.element_at(parts, -2).alias("label_name"))
     names = docs.select("label_name").distinct()
     ids = names.withColumn("label", (F.row_number().over(Window.orderBy("label_name")) - 1).cast("int"))
     # One row per class folder; adaptive execution broadcasts it when it is small.

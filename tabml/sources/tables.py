@@ -42,6 +42,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
                        ("normal_nucleoli", "int"), ("mitoses", "int"), ("tumour_class", "int")],
     "documents": [("doc_id", "bigint"), ("text", "string"), ("lang", "string"),
                   ("source", "string"), ("n_chars", "bigint")],
+    "unspaced_texts": [("text_id", "bigint"), ("text", "string")],
+    "word_lexicon": [("word_id", "bigint"), ("word", "string"), ("freq", "bigint")],
     "embeddings": [("vec_id", "bigint"), ("embedding", "array<double>"), ("label", "int")],
     "lineitem": [("l_orderkey", "bigint"), ("l_partkey", "bigint"), ("l_suppkey", "bigint"),
                  ("l_linenumber", "int"), ("l_quantity", "double"), ("l_extendedprice", "double"),

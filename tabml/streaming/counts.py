@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import decode_amount_long, in_box, year_month
 from tabml.plans.baskets import user_aisle_counts
-from tabml.session import fresh_dir
-from tabml.sources.tables import ddl, read_table
+from tabml.session import fresh_dir, is_dir
+from tabml.sources.tables import ddl, read_table, table_path
 from tabml.sources.versioned import merge_add, read_version
 
 
@@ -89,17 +89,20 @@ def aisle_summary(spark: SparkSession, lookups_root: str) -> Callable[[DataFrame
 
 # --- jobs over a folder of tables --------------------------------------------------------
 
-def _run(spark, root, table, summarise, keys, schema, result=None, checkpoint=None):
+def _run(spark, root, table, summarise, keys, schema, result=None, checkpoint=None, files_per_batch=None):
     result = result or fresh_dir(spark, f"{table}-stream-table")
     checkpoint = checkpoint or fresh_dir(spark, f"{table}-stream-checkpoint")
-    run_additive(spark, root, table, f"{table}.parquet", result, checkpoint, summarise, keys)
+    path = table_path(root, table)
+    # A table is one file, or a folder of part files that may still grow.
+    source, glob = (path, "*.parquet") if is_dir(spark, path) else (root, f"{table}.parquet")
+    run_additive(spark, source, table, glob, result, checkpoint, summarise, keys, files_per_batch)
     return read_version(spark, result, schema)
 
 
 def click_stream_features(spark: SparkSession, root: str, result: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     return click_view(_run(spark, root, "page_clicks", click_summary, ["uid", "month", "pid"],
-                           CLICK_DETAIL, result, checkpoint))
+                           CLICK_DETAIL, result, checkpoint, files_per_batch))
 
 
 def loan_stream_monthly(spark: SparkSession, root: str, result: str | None = None,

@@ -73,7 +73,7 @@ def test_segmentation_prefers_likely_words(spark):
 
 def test_segmented_words_rebuild_each_document(spark, sf0001):
     words = documents.segment_unspaced_text(spark, sf0001)
-    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = spark.read.parquet(f"{sf0001}/unspaced_texts.parquet").withColumnRenamed("text_id", "doc_id")
     joined = words.join(docs, "doc_id").select(
         F.array_join("words", "").alias("a"),
         F.array_join(F.regexp_extract_all(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", ""),
@@ -90,3 +90,11 @@ def test_corpus_folders_round_trip(spark, tmp_path):
     write_class_folders(df, str(tmp_path / "corpus"), "doc_id", "text", "lang")
     got = sorted(tuple(r) for r in read_class_folders(spark, str(tmp_path / "corpus")).collect())
     assert got == [(1, "one\ntwo\n", 1, "en"), (2, "", 2, "fr"), (3, "drei", 0, "de")]
+
+
+def test_class_names_survive_as_they_are(spark, tmp_path):
+    # Made-up class names with characters that have a meaning in URLs.
+    df = spark.createDataFrame([(1, "a", "c++"), (2, "b", "50%"), (3, "c", "x y")], "doc_id long, text string, lang string")
+    root = f"file://{tmp_path}/corpus"
+    write_class_folders(df, root, "doc_id", "text", "lang")
+    assert {r.doc_id: r.label_name for r in read_class_folders(spark, root).collect()} == {1: "c++", 2: "50%", 3: "x y"}

@@ -144,3 +144,14 @@ def test_tree_leaves_predict_their_training_share(spark, sf001):
     root = [r for r in prof if r.depth == 0][0]
     leaves = [r for r in prof if r.split == "leaf"]
     assert sum(r.rows for r in leaves) == root.rows
+    # A leaf predicts the class that most of its training rows have.
+    assert all(r.prediction == int(r.positives > r.negatives) for r in leaves if r.positives != r.negatives)
+
+
+def test_passenger_values_that_differ_in_case_alone(spark):
+    from tabml.plans import passengers
+
+    # Made-up passengers whose ports differ only in case.
+    clean = spark.createDataFrame([(1, "C"), (2, "c"), (3, "C")], "PassengerId long, Embarked string")
+    rows = passengers.encode_wide(clean, ["Embarked=C", "Embarked=c"]).orderBy("PassengerId").collect()
+    assert [r.features.toArray().tolist() for r in rows] == [[1, 0], [0, 1], [1, 0]]

@@ -48,3 +48,10 @@ def test_resume_after_stop_counts_each_row_once(spark, sf001, tmp_path):
     got = read_version(spark, result, counts.LOAN_MONTHLY)
     want = counts.loan_summary(loans)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_stream_reads_a_folder_of_parts_like_one_file(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/page_clicks.parquet").repartition(5).write.parquet(str(tmp_path / "page_clicks.parquet"))
+    whole = sorted(map(tuple, counts.click_stream_features(spark, sf0001).collect()))
+    parts = sorted(map(tuple, counts.click_stream_features(spark, str(tmp_path), files_per_batch=2).collect()))
+    assert whole and parts == whole
