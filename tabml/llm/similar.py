@@ -9,7 +9,8 @@ Groups of similar documents can be very large, so pairs within them aren't all f
 
 1. Each set is compared with its lead, the best connected of those that agree with it.
 2. Links found so far make components. Only pairs from different components are still open,
-   less those that their distances to the same lead rule out by the triangle inequality.
+   less those that their distances to the same lead rule out by the triangle inequality, and
+   those whose parity sketches differ in more bits than similar sets differ in n-grams.
 3. The open pairs are compared too, which makes the components exact.
 
 Documents with equal sets are one node throughout. A node is known by a 64-bit code.
@@ -30,8 +31,9 @@ from tabml.session import materialize
 
 BUCKET_BYTES = 16 << 20
 _SETS = pa.schema([("node", pa.int64()), ("lead", pa.int64()), ("head", pa.bool_()), ("part", pa.int32()), ("size", pa.int32()),
-                   ("grams", pa.list_(pa.int64()))])
+                   ("grams", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 PARTS = 4  # parts of the global order in which overlaps are counted separately
+SKETCH_LONGS = 16  # a power of two
 MOST_BROADCAST = 1_000_000  # node codes, of eight bytes each
 
 
@@ -60,6 +62,14 @@ def _nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, np.where(code == 0, 1, code), 0)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of the set's n-grams fell on them. Where two sets'
+    sketches differ, the sets differ too: never in fewer n-grams than bits."""
+    bits = SKETCH_LONGS * 64
+    place = mix(grams) >> np.uint64(64 - (bits - 1).bit_length())
+    return np.packbits((np.bincount(place.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes of set sizes such that similar sets are in the same or in neighbouring ones.
 
@@ -199,7 +209,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 own = grams[bounds[want["place"]]:bounds[want["place"] + 1]]
                 cuts = np.searchsorted(own >> np.uint64(32), np.arange(PARTS + 1, dtype=np.uint64) * np.uint64((1 << 32) // PARTS))
                 rows += [{"node": want["node"], "lead": want["lead"], "head": want["head"], "part": p, "size": len(own),
-                          "grams": own[cuts[p]:cuts[p + 1]].view(np.int64)} for p in range(PARTS)]
+                          "grams": own[cuts[p]:cuts[p + 1]].view(np.int64), "sketch": None if p else parity_sketch(own)}
+                         for p in range(PARTS)]
             yield pa.RecordBatch.from_pylist(rows, schema=_SETS)
 
     # Copies with small changes are all near the text they were made from, which agrees with more
@@ -215,7 +226,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     at_block = (wanted.select(F.col("at.block").alias("block"), F.struct(F.col("at.place").alias("place"), "node", "lead", "head").alias("w"))
                 .groupBy("block").agg(F.collect_list("w").alias("wanted")))
     sets = materialize(blocks.join(at_block, "block").mapInArrow(
-        take, "node long, lead long, head boolean, part int, size int, grams array<long>"), "sets")
+        take, "node long, lead long, head boolean, part int, size int, grams array<long>, sketch array<long>"), "sets")
 
     # 1. Each set against its lead.
     near = materialize(_overlaps(sets.where("lead <> node").withColumnRenamed("lead", "a"), sets.where("head")), "compared")
@@ -224,17 +235,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # 2. Pairs from different components of a group.
     share = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
-    known = (sets.where("part = 0").select("node", "lead", "size")
+    known = (sets.where("part = 0").select("node", "lead", "size", "sketch")
              .join(near.select(F.col("b").alias("node"), share.alias("share")), "node", "left").join(roots, "node", "left")
-             .select("node", "size", "lead", F.coalesce("share", F.lit(1.0)).alias("share"), F.coalesce("root", "node").alias("root")))
+             .select("node", "size", "lead", "sketch", F.coalesce("share", F.lit(1.0)).alias("share"), F.coalesce("root", "node").alias("root")))
     open_keys = shared.join(known, "node")
     several = open_keys.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
     open_keys = materialize(open_keys.join(several, "key"), "open")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     apart = F.abs(F.col("x.share") - F.col("y.share")) > (100 - percent) / 100 + 1e-9
+    differ = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS))
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
                     & (F.col("x.root") != F.col("y.root")) & ~((F.col("x.lead") == F.col("y.lead")) & apart)
-                    & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
+                    & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+                    & ((100 + percent) * differ <= (100 - percent) * (F.col("x.size") + F.col("y.size"))))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
              .join(near.select("a", "b"), ["a", "b"], "left_anti"))
 

@@ -74,6 +74,15 @@ def test_similar_sets_share_a_key():
                 assert np.intersect1d(keys[of == 0], keys[of == 1]).size
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 10, 300, 5000):
+        a, b = (np.unique(rng.integers(0, size * 2, size).astype(np.uint64)) for _ in range(2))
+        bits = np.unpackbits((similar.parity_sketch(a) ^ similar.parity_sketch(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+        assert size > 300 or 2 * bits >= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 50), (100, 60)]
     rows = components(spark.createDataFrame(edges, "a long, b long").repartition(3)).collect()
