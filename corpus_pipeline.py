@@ -1,8 +1,8 @@
 """Prepares a text corpus for training: from raw documents to packed token sequences.
 
-Each stage takes the documents that the one before it kept. Stages work row by row: rows with
-the same id pass or go together, a missing id is an id of its own, and an empty table stays
-empty.
+Each stage takes the documents that the one before it kept. The quality
+rules judge each row by its text; later on, rows with the same id pass or go together. A missing
+id is an id of its own, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _only(docs, judged.where("kept"))
+    return quality.keep_good_rows(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tabml.llm.blocks import (IS_SPACE, Block, byte_codes, document_ids, id_and_text, lines, mix, owners, range_hashes,
                               stream_blocks, stripped, window_hashes, words)
@@ -157,6 +158,20 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return out
 
 
+def _judge(measured: DataFrame, rules: list[list[Condition]]) -> DataFrame:
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (measured.withColumns({"base_failed": failed, "rule": verdict(rules)})
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
+def _rules_from(measured: DataFrame, labels: DataFrame, id_col: str, sample_rows: int, precision: float) -> list[list[Condition]]:
+    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), (F.col("quality") == 0).alias("bad")).where("bad is not null")
+    features = [F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()]
+    sample = (measured.join(known, "doc_id").select("doc_id", *features, "bad")
+              .orderBy(F.xxhash64("doc_id"), *FEATURES, "bad").limit(sample_rows).toPandas())
+    return learn_rules(sample, sample["bad"].to_numpy(bool), precision)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   sample_rows: int = 20_000, precision: float = 0.95) -> DataFrame:
     """Measure every document and keep or reject it by rules learned from ``labels``.
@@ -169,11 +184,29 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     empty result.
     """
     measured = materialize(text_statistics(docs, id_col, text_col), "statistics")
-    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), (F.col("quality") == 0).alias("bad")).where("bad is not null")
-    features = [F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()]
-    sample = (measured.join(known, "doc_id").select("doc_id", *features, "bad")
-              .orderBy(F.xxhash64("doc_id"), *FEATURES, "bad").limit(sample_rows).toPandas())
-    rules = learn_rules(sample, sample["bad"].to_numpy(bool), precision)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.withColumns({"base_failed": failed, "rule": verdict(rules)})
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    return _judge(measured, _rules_from(measured, labels, id_col, sample_rows, precision))
+
+
+def keep_good_rows(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   sample_rows: int = 20_000, precision: float = 0.95) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
+
+    Each row is judged by its own text, so rows with the same id can part. Texts are measured
+    twice, to learn the rules and to apply them, and are never shuffled or stored.
+    """
+    rules = _rules_from(text_statistics(docs, id_col, text_col), labels, id_col, sample_rows, precision)
+    schema = StructType().add("row", docs.schema)
+    for name in COUNTS:
+        schema = schema.add(name, LongType())
+
+    def measure(batches):
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch.column(1)], names=["id", "text"])
+            counts = [_measure(block) for block in stream_blocks([texts])]
+            if counts:
+                found = pa.Table.from_batches(counts).combine_chunks()
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(found[c].combine_chunks() for c in COUNTS)],
+                                                 names=["row", *COUNTS])
+
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    return _judge(rows.mapInArrow(measure, schema), rules).where("kept").select("row.*")

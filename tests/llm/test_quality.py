@@ -51,3 +51,9 @@ def test_verdicts(spark):
     assert kept == {**{i: i % 3 > 0 for i in range(150)}, 900: False, 901: False}
     assert all(r.rule is None for r in quality.judge_quality(df, labels.limit(0)).collect())
     assert quality.judge_quality(df.limit(0), labels).count() == 0
+    # Columns named like the counts stay as they are.
+    wide = df.selectExpr("doc_id", "'x' as n_words", "text", "doc_id as kept").repartition(3)
+    rows = quality.keep_good_rows(wide, labels)
+    assert rows.columns == wide.columns
+    assert {tuple(r) for r in rows.collect()} == {(i, "x", t, i) for i, t in docs if kept[i]}
+    assert quality.keep_good_rows(wide.limit(0), labels).count() == 0
