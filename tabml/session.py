@@ -8,11 +8,17 @@ unless the session runs in local mode and no folder was configured.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder for intermediate tables of the operator that is running, if it clears up after itself.
+_work_dir: ContextVar[str | None] = ContextVar("work_dir", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
@@ -30,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tabml-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():  # each call would make a folder
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -85,6 +92,31 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     columnar, so later reads prune columns and skip row groups.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, name)
+    inside = _work_dir.get()
+    path = f"{inside}/{name}-{uuid.uuid4().hex[:12]}" if inside else fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates an operator on a DataFrame: its result is stored, and the intermediate tables
+    that it materialized on the way are removed.
+
+    Worth it where the result is small beside them. Operators may call each other."""
+
+    @functools.wraps(operator)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = df.sparkSession
+        path = fresh_dir(spark, "work")
+
+        def work() -> DataFrame:
+            _work_dir.set(path)
+            return operator(df, *args, **kwargs)
+
+        try:
+            return materialize(copy_context().run(work), operator.__name__)
+        finally:
+            fs, made_here = _fs(spark, path)
+            fs.delete(made_here, True)
+
+    return run

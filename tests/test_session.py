@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tabml.session import checkpoint_root, materialize
+from tabml.session import checkpoint_root, keeps_only_result, list_dirs, materialize
 from tabml.sources.tables import spread
 
 
@@ -21,3 +21,19 @@ def test_materialize_round_trips_and_cuts_lineage(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Relation" in plan and "Filter" not in plan
     assert all(checkpoint_root(spark) in f for f in out.inputFiles())
+
+
+def test_operators_leave_only_their_result(spark):
+    @keeps_only_result
+    def doubled(df):
+        return materialize(df.withColumn("v", F.col("id") * 2), "inner")
+
+    @keeps_only_result
+    def summed(df):
+        return materialize(doubled(df), "inner").agg(F.sum("v").alias("s"))
+
+    before = set(list_dirs(spark, checkpoint_root(spark)))
+    out = summed(spark.range(10))
+    assert out.first().s == 90
+    left = set(list_dirs(spark, checkpoint_root(spark))) - before
+    assert [name.split("-")[0] for name in left if name.startswith(("work", "inner", "doubled", "summed"))] == ["summed"]
