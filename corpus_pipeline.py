@@ -28,13 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share. Rows with the same id keep their
-    own text and get the other columns of one of them."""
-    kept = lines.drop_common_lines(docs).select(F.col("doc_id").alias("_id"), "kept")
-    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    joined = kept.join(rest, kept["_id"].eqNullSafe(rest["doc_id"]))
-    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    return joined.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    """Documents without the lines that many of them share."""
+    return lines.cut_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

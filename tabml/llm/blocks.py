@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.session import materialize
@@ -25,7 +25,7 @@ BLOCK_BYTES = 2 << 20
 # Stands for a missing document id inside blocks; it sorts after every other id.
 NO_ID = np.iinfo(np.int64).max
 
-BLOCK_SCHEMA = "block long, n_docs long, n_bytes long, ids binary, sizes binary, text binary"
+BLOCK_SCHEMA = "block long, n_docs long, n_bytes long, ids binary, sizes binary, text binary, rest binary"
 
 # White space that separates words, as the class [\x20\x09-\x0D].
 IS_SPACE = np.zeros(256, bool)
@@ -62,16 +62,17 @@ def unpack_bytes(data: bytes, dtype) -> np.ndarray:
 
 
 class Block:
-    """Whole documents of one block: ``ids``, and ``text`` cut at ``bounds``."""
+    """Whole documents of one block: ``ids``, and ``text`` cut at ``bounds``. ``rest`` has the
+    other columns of each document, if they came along."""
 
-    def __init__(self, block: int, ids: np.ndarray, sizes: np.ndarray, text: np.ndarray):
-        self.block, self.ids, self.text = block, ids, text
+    def __init__(self, block: int, ids: np.ndarray, sizes: np.ndarray, text: np.ndarray, rest: pa.Table | None = None):
+        self.block, self.ids, self.text, self.rest = block, ids, text, rest
         self.bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
     @classmethod
     def of_row(cls, row: dict) -> Block:
         return cls(row["block"], unpack_bytes(row["ids"], np.int64), unpack_bytes(row["sizes"], np.int64),
-                   unpack_bytes(row["text"], np.uint8))
+                   unpack_bytes(row["text"], np.uint8), pa.ipc.open_stream(row["rest"]).read_all() if row["rest"] else None)
 
     def document(self, i: int) -> bytes:
         return self.text[self.bounds[i]:self.bounds[i + 1]].tobytes()
@@ -87,8 +88,20 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.diff(bounds), joined[bounds[0]:bounds[-1]]
 
 
+def _joined(number: int, held: list[tuple]) -> Block:
+    *arrays, rest = zip(*held)
+    return Block(number, *(np.concatenate(x) for x in arrays), pa.Table.from_batches(rest) if rest[0] else None)
+
+
+def _stream(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression=_codec())) as writer:
+        writer.write_table(table.combine_chunks())
+    return out.getvalue().to_pybytes()
+
+
 def stream_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """Blocks of the (id, text) rows of one task, in order."""
+    """Blocks of the (id, text) rows of one task, in order. A column ``rest`` comes along."""
     first, made, size = TaskContext.get().partitionId() << 33, 0, 0
     held: list[tuple] = []
     for batch in batches:
@@ -100,31 +113,35 @@ def stream_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         while begin < len(ids):
             before = ends[begin - 1] if begin else 0
             stop = max(begin + 1, int(np.searchsorted(ends, before + BLOCK_BYTES - size, "right")))
-            held.append((ids[begin:stop].copy(), sizes[begin:stop], text[before:ends[stop - 1]].copy()))
+            rest = batch.select([2]).take(pa.array(np.arange(begin, stop))) if batch.num_columns > 2 else None
+            held.append((ids[begin:stop].copy(), sizes[begin:stop], text[before:ends[stop - 1]].copy(), rest))
             size += int(ends[stop - 1] - before)
             begin = stop
             if size >= BLOCK_BYTES * 3 // 4:
-                yield Block(first + made, *(np.concatenate(x) for x in zip(*held)))
+                yield _joined(first + made, held)
                 made, size = made + 1, 0
                 held.clear()
     if held:
-        yield Block(first + made, *(np.concatenate(x) for x in zip(*held)))
+        yield _joined(first + made, held)
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in stream_blocks(batches):
         yield pa.RecordBatch.from_pydict({
             "block": [b.block], "n_docs": [len(b.ids)], "n_bytes": [len(b.text)], "ids": [pack_bytes(b.ids)],
-            "sizes": [pack_bytes(np.diff(b.bounds))], "text": [pack_bytes(b.text)]})
+            "sizes": [pack_bytes(np.diff(b.bounds))], "text": [pack_bytes(b.text)],
+            "rest": pa.array([_stream(b.rest) if b.rest else None], pa.binary())})
 
 
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *more)
 
 
-def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Store ``docs`` as blocks of whole documents below the shared checkpoint folder."""
-    return materialize(id_and_text(docs, id_col, text_col).mapInArrow(_pack, BLOCK_SCHEMA), "blocks")
+def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rest: bool = False) -> DataFrame:
+    """Store ``docs`` as blocks of whole documents below the shared checkpoint folder, with all
+    other columns if ``rest``."""
+    more = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("rest")] if rest else []
+    return materialize(id_and_text(docs, id_col, text_col, *more).mapInArrow(_pack, BLOCK_SCHEMA), "blocks")
 
 
 def bucket_count(blocks: DataFrame, bytes_per_bucket: int) -> int:

@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tabml.llm.blocks import (LOWER, Block, bucket_count, byte_codes, document_ids, each_block, owners, pack_bytes,
                               range_hashes, stripped, text_blocks, unpack_bytes)
@@ -30,6 +31,7 @@ from tabml.session import materialize
 
 SHARD_BYTES = 32 << 20
 _STATE = "shard int, codes binary, counts binary, filter binary"
+_SCREENED = "doc_id long, n_lines long, n_dropped long, kept_sha256 string, kept string"
 
 
 class LineIndex(NamedTuple):
@@ -164,13 +166,15 @@ def _without(row: dict, block: Block, min_chars: int) -> pa.RecordBatch:
             kept.append(block.document(i))
         else:
             kept.append(b"\n".join(block.text[starts[j]:ends[j]].tobytes() for j in range(a, b) if not drop[j]))
+    texts = pa.array(kept, pa.binary()).cast(pa.string())
+    if block.rest:
+        return pa.RecordBatch.from_pydict({"rest": block.rest.combine_chunks().column(0).chunk(0), "kept": texts})
     return pa.RecordBatch.from_pydict({
         "doc_id": document_ids(block.ids), "n_lines": np.diff(bounds), "n_dropped": np.diff(dropped),
-        "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept],
-        "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+        "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept], "kept": texts})
 
 
-def _screened(index: LineIndex, blocks: DataFrame, references: DataFrame) -> DataFrame:
+def _screened(index: LineIndex, blocks: DataFrame, references: DataFrame, schema: StructType | str = _SCREENED) -> DataFrame:
     min_docs, min_chars = index.min_docs, index.min_chars
 
     def answer(state: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -184,8 +188,7 @@ def _screened(index: LineIndex, blocks: DataFrame, references: DataFrame) -> Dat
         for row, block in each_block(batches):
             yield _without(row, block, min_chars)
 
-    return blocks.join(common, "block", "left").mapInArrow(
-        cut, "doc_id long, n_lines long, n_dropped long, kept_sha256 string, kept string")
+    return blocks.join(common, "block", "left").mapInArrow(cut, schema)
 
 
 def screen_documents(index: LineIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,6 +197,13 @@ def screen_documents(index: LineIndex, docs: DataFrame, id_col: str = "doc_id",
     return _screened(index, blocks, _references(blocks, index.shards, index.min_chars))
 
 
+def _own_index(blocks: DataFrame, min_docs: int, min_chars: int, shard_bytes: int) -> tuple[LineIndex, DataFrame, DataFrame]:
+    """An index of just these blocks, the blocks, and their lines."""
+    index = empty_index(blocks, bucket_count(blocks, shard_bytes), min_docs, min_chars)
+    references = materialize(_references(blocks, index.shards, min_chars), "references")
+    return _changed(index, references, 1), blocks, references
+
+
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
                       min_chars: int = 1, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Drop every line whose key stands in ``min_docs`` documents or more, in all of them.
@@ -203,7 +213,16 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text is one empty line, which stays. Each row counts as a document, whatever its id.
     Other columns are ignored. An empty table gives an empty result.
     """
-    blocks = text_blocks(docs, id_col, text_col)
-    index = empty_index(docs, bucket_count(blocks, shard_bytes), min_docs, min_chars)
-    references = materialize(_references(blocks, index.shards, min_chars), "references")
-    return _screened(_changed(index, references, 1), blocks, references)
+    return _screened(*_own_index(text_blocks(docs, id_col, text_col), min_docs, min_chars, shard_bytes))
+
+
+def cut_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
+                     min_chars: int = 1, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The rows of ``docs`` without the lines that :func:`drop_common_lines` drops from their texts.
+
+    The other columns travel with the text, so rows need no id to stay whole. A missing text
+    becomes an empty one."""
+    schema = StructType().add("rest", docs.drop(text_col).schema).add("kept", StringType())
+    blocks = text_blocks(docs, id_col, text_col, rest=True)
+    cut = _screened(*_own_index(blocks, min_docs, min_chars, shard_bytes), schema)
+    return cut.select(*[F.col("kept").alias(c) if c == text_col else F.col(f"rest.`{c}`") for c in docs.columns])

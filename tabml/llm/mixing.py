@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.operators.ranking import global_rank
+from tabml.session import keeps_only_result
 
 RESOLUTION = 1000
 
@@ -80,6 +81,7 @@ def schedule(blocks: dict, weights: dict, resolution: int = RESOLUTION) -> list[
     return out
 
 
+@keeps_only_result
 def mix_sources(docs: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
                 block_docs: int = 16, resolution: int = RESOLUTION, seed: int = 0) -> DataFrame:
     """Put all documents in an order that holds the sources' target weights throughout.

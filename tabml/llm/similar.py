@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabml.llm.blocks import (NO_ID, Block, bucket_count, each_block, mix, owners, pack_bytes,
                               range_hashes, text_blocks, unpack_bytes, window_hashes, words)
 from tabml.llm.components import components
-from tabml.session import materialize
+from tabml.session import keeps_only_result, materialize
 
 BUCKET_BYTES = 16 << 20
 _SETS = pa.schema([("node", pa.int64()), ("lead", pa.int64()), ("head", pa.bool_()), ("part", pa.int32()), ("size", pa.int32()),
@@ -155,6 +155,7 @@ def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     return sets.join(F.broadcast(nodes) if nodes.count() <= MOST_BROADCAST else nodes, "node", "left_semi")
 
 
+@keeps_only_result
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 4,
                       percent: int = 85, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more.

@@ -64,6 +64,17 @@ def test_odd_tables(spark):
     assert {r.n_dropped for r in lines.drop_common_lines(clash).collect()} == {1}
 
 
+def test_rows_keep_their_other_columns(spark):
+    docs = [(i, t, [i or 0], f"s{n}") for n, (i, t) in enumerate(made_up_documents(6))]
+    df = spark.createDataFrame(docs, "doc_id long, text string, kept array<long>, `a.b` string").repartition(4)
+    got = lines.cut_common_lines(df, shard_bytes=500)
+    assert got.columns == df.columns
+    sums = {(r[0], hashlib.sha256(r[1].encode()).hexdigest()) for r in got.collect()}
+    assert sums == {(i, h) for i, _, _, h in expected([d[:2] for d in docs], 10)}
+    assert sorted(map(repr, got.drop("text").collect())) == sorted(map(repr, df.drop("text").collect()))
+    assert lines.cut_common_lines(df.limit(0)).count() == 0
+
+
 def test_cuckoo_filter_finds_members_and_forgets():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 6000, dtype=np.uint64) * np.uint64(2)
     made = CuckooFilter.of(keys[:3000])
