@@ -16,9 +16,15 @@ from tabml.session import materialize
 from tabml.sources.tables import table_path
 
 
+def _beside_texts(ids: DataFrame) -> DataFrame:
+    """A table of ids and numbers, to be joined to texts. Texts stay where they are if it has few
+    enough rows for every task's memory; otherwise both sides are shuffled."""
+    return F.broadcast(ids) if ids.count() <= similar.MOST_BROADCAST else ids
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is among ``ids``."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted")).distinct()
+    wanted = _beside_texts(ids.select(F.col("doc_id").alias("_wanted")).distinct())
     return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
 
 
@@ -41,7 +47,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in an order that holds each source's target weight throughout."""
-    places = (mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_position")))
+    places = _beside_texts(mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
+                           .agg(F.min("position").alias("_position")))
     return (docs.join(places, docs["doc_id"].eqNullSafe(places["_id"])).orderBy("_position").select(*docs.columns))
 
 

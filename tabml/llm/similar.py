@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.blocks import (NO_ID, Block, bucket_count, each_block, mix, owners, pack_bytes,
@@ -31,7 +31,7 @@ from tabml.session import keeps_only_result, materialize
 
 BUCKET_BYTES = 16 << 20
 _SETS = pa.schema([("node", pa.int64()), ("lead", pa.int64()), ("head", pa.bool_()), ("part", pa.int32()), ("size", pa.int32()),
-                   ("grams", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+                   ("grams", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("wide", pa.list_(pa.int64()))])
 PARTS = 4  # parts of the global order in which overlaps are counted separately
 SKETCH_LONGS = 16  # a power of two
 MOST_BROADCAST = 1_000_000  # node codes, of eight bytes each
@@ -62,14 +62,30 @@ def _nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, np.where(code == 0, 1, code), 0)
 
 
-def parity_sketch(grams: np.ndarray) -> np.ndarray:
+def parity_sketch(grams: np.ndarray, bits: int = SKETCH_LONGS * 64) -> np.ndarray:
     """Bits that tell whether an odd number of the set's n-grams fell on them. Where two sets'
-    sketches differ, the sets differ too: never in fewer n-grams than bits."""
-    bits = SKETCH_LONGS * 64
-    place = mix(grams) >> np.uint64(64 - (bits - 1).bit_length())
+    sketches differ, the sets differ too: never in fewer n-grams than bits. ``bits`` is a power of two."""
+    place = mix(grams) & np.uint64(bits - 1)
     return np.packbits((np.bincount(place.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(grams: np.ndarray) -> np.ndarray:
+    """A parity sketch with a bit or more for each n-gram, so that it tells long sets apart too."""
+    return parity_sketch(grams, max(SKETCH_LONGS * 64, 1 << (len(grams) - 1).bit_length()))
+
+
+def sketch_distance(a: Column, b: Column) -> Column:
+    """In how many bits two wide sketches differ. If one is twice as long, its halves are
+    laid over each other, which gives the set's shorter sketch."""
+    n = F.least(F.size(a), F.size(b))
+
+    def bits(i: Column) -> Column:
+        rest = F.coalesce(F.get(a, i + n), F.lit(0)).bitwiseXOR(F.coalesce(F.get(b, i + n), F.lit(0)))
+        return F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i)).bitwiseXOR(rest))
+
+    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda total, i: total + bits(i))
+
+
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes of set sizes such that similar sets are in the same or in neighbouring ones.
 
@@ -210,7 +226,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 own = grams[bounds[want["place"]]:bounds[want["place"] + 1]]
                 cuts = np.searchsorted(own >> np.uint64(32), np.arange(PARTS + 1, dtype=np.uint64) * np.uint64((1 << 32) // PARTS))
                 rows += [{"node": want["node"], "lead": want["lead"], "head": want["head"], "part": p, "size": len(own),
-                          "grams": own[cuts[p]:cuts[p + 1]].view(np.int64), "sketch": None if p else parity_sketch(own)}
+                          "grams": own[cuts[p]:cuts[p + 1]].view(np.int64), "sketch": None if p else parity_sketch(own),
+                          "wide": None if p else wide_sketch(own)}
                          for p in range(PARTS)]
             yield pa.RecordBatch.from_pylist(rows, schema=_SETS)
 
@@ -227,7 +244,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     at_block = (wanted.select(F.col("at.block").alias("block"), F.struct(F.col("at.place").alias("place"), "node", "lead", "head").alias("w"))
                 .groupBy("block").agg(F.collect_list("w").alias("wanted")))
     sets = materialize(blocks.join(at_block, "block").mapInArrow(
-        take, "node long, lead long, head boolean, part int, size int, grams array<long>, sketch array<long>"), "sets")
+        take, "node long, lead long, head boolean, part int, size int, grams array<long>, sketch array<long>, wide array<long>"), "sets")
 
     # 1. Each set against its lead.
     near = materialize(_overlaps(sets.where("lead <> node").withColumnRenamed("lead", "a"), sets.where("head")), "compared")
@@ -252,9 +269,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
              .join(near.select("a", "b"), ["a", "b"], "left_anti"))
 
+    # Long sets fill the short sketches; their wide ones still tell them apart.
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.where("part = 0").select(
+            F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("wide").alias(f"wide_{side}")), side)
+    pairs = pairs.where((100 + percent) * sketch_distance(F.col("wide_a"), F.col("wide_b"))
+                        <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
     # 3. What those add.
     pairs = materialize(pairs, "pairs")
-    followers = _only(sets, pairs.select(F.col("b").alias("node"))).drop("lead", "head")
+    followers = _only(sets, pairs.select(F.col("b").alias("node"))).drop("lead", "head", "sketch", "wide")
     more = materialize(_overlaps(followers.join(pairs.withColumnRenamed("b", "node"), "node"),
                                  _only(sets, pairs.select(F.col("a").alias("node"))))
                        .where(links).select("a", "b"), "links")

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabml.llm import similar
 from tabml.llm.components import components
@@ -95,3 +96,15 @@ def test_odd_tables(spark):
     df = spark.createDataFrame([(None, "a b c d e"), (3, "A b c d e"), (None, "alone"), (None, None)], "doc_id long, text string")
     got = sorted(((r.doc_id, r.component_id) for r in similar.similar_documents(df).collect()), key=repr)
     assert got == [(3, 3), (None, 3), (None, None), (None, None)]
+
+
+def test_wide_sketches_bound_the_difference(spark):
+    rng = np.random.default_rng(8)
+    pool = rng.integers(0, 1 << 63, 9000, dtype=np.uint64)
+    sets = [pool[:4000], pool[100:4200], pool[:4990], pool[4500:], pool[:1], pool[:900], pool[:1100]]
+    pairs = [(a, b) for a in sets for b in sets if 0.5 < len(a) / len(b) < 2]
+    rows = [(similar.wide_sketch(a).tolist(), similar.wide_sketch(b).tolist(), len(np.setxor1d(a, b))) for a, b in pairs]
+    got = spark.createDataFrame(rows, "a array<long>, b array<long>, differ long").select(
+        similar.sketch_distance(F.col("a"), F.col("b")).alias("bits"), "differ").collect()
+    assert all(r.bits <= r.differ and (r.bits - r.differ) % 2 == 0 for r in got)
+    assert all(r.bits > 1800 for r in got if r.differ > 8000)
