@@ -40,23 +40,38 @@ def user_aisle_counts(lines: DataFrame, products: DataFrame, orders: DataFrame,
             .groupBy("user_id", "aisle").agg(F.sum("n").cast("bigint").alias("n")))
 
 
-def wide_vectors(counts: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The users x aisles count matrix as one dense vector per user.
+def wide_counts(counts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The users x aisles count matrix as one list of ``counts`` per user, 0 where they never bought.
 
     Columns are the aisle names that occur, sorted as strings. A user's list of
     entries is bounded by the number of aisles. The names travel to the driver,
     as a pivot's column list would.
     """
-    from pyspark.ml.functions import array_to_vector
-
     names = [r[0] for r in counts.select("aisle").distinct().orderBy("aisle").collect()]
     idx = F.create_map(*[x for i, a in enumerate(names) for x in (F.lit(a), F.lit(i))])
     per_user = (counts.groupBy("user_id")
-                .agg(F.map_from_entries(F.collect_list(F.struct(idx[F.col("aisle")], F.col("n").cast("double"))))
+                .agg(F.map_from_entries(F.collect_list(F.struct(idx[F.col("aisle")], F.col("n"))))
                      .alias("m")))
     dense = F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-    return per_user.select("user_id", array_to_vector(dense).alias("counts")), names
+                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0).cast("bigint")))
+    return per_user.select("user_id", dense.alias("counts")), names
+
+
+def wide_vectors(counts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """:func:`wide_counts` as vectors for the model fits."""
+    from pyspark.ml.functions import array_to_vector
+
+    wide, names = wide_counts(counts)
+    return wide.select("user_id", array_to_vector(F.col("counts").cast("array<double>")).alias("counts")), names
+
+
+def write_crosstab(wide: DataFrame, names: list[str], path: str) -> None:
+    """Write the stored table ``wide`` with one column per aisle name."""
+    # Names may differ in case alone, which only a case-sensitive session keeps apart.
+    exact = wide.sparkSession.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    columns = [F.col("counts")[i].alias(name) for i, name in enumerate(names)]
+    exact.read.parquet(*wide.inputFiles()).select("user_id", *columns).write.mode("overwrite").parquet(path)
 
 
 def embedding(counts: DataFrame, variance: float = 0.9) -> DataFrame:
@@ -89,6 +104,15 @@ def user_aisle_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return _counts(spark, root)
 
 
+def user_aisle_crosstab(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every shopper's purchases from every aisle, as a list in the order of the aisles' names.
+    The same table with one column per aisle is written to ``out_dir``."""
+    wide, names = wide_counts(materialize(_counts(spark, root), "user-aisle-counts"))
+    wide = materialize(wide, "user-aisle-crosstab")
+    write_crosstab(wide, names, out_dir or fresh_dir(spark, "crosstab"))
+    return wide
+
+
 def user_aisle_embedding(spark: SparkSession, root: str) -> DataFrame:
     return embedding(_counts(spark, root))
 

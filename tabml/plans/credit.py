@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import (decode_amount, decode_amount_long, floor_at_zero,
-                                     month_number, safe_div)
+                                     month_number, safe_div, year_month)
 from tabml.operators.linear import LinearModel, fit_ridge
 from tabml.operators.ranking import holdout_split
 from tabml.operators.scaling import StandardStats, fit_standard
@@ -318,6 +318,27 @@ def validate_logs(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def reconcile_labels(totals: DataFrame, loans: DataFrame) -> DataFrame:
+    """Set each user's monthly borrowing label beside the sum of their logged loans.
+
+    Compared are the months that ``totals`` has. Copies of a loan count once, loans without a
+    readable time not at all. A side without rows is null; ``status`` tells which side that is,
+    or whether the sums match."""
+    labels = label_rows(totals).select("uid", "month", F.col("loan_sum").alias("label_sum"), F.lit(True).alias("_label"))
+    readable = F.try_to_timestamp("loan_time", F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    logged = (loans.where(readable).distinct().withColumn("month", year_month("loan_time"))
+              .join(totals.select("month").distinct(), "month", "left_semi").groupBy("uid", "month")
+              .agg(F.coalesce(F.sum(decode_amount_long("loan_amount")), F.lit(0)).alias("log_sum"), F.lit(True).alias("_log")))
+    status = (F.when(F.col("_log").isNull(), "label_only").when(F.col("_label").isNull(), "log_only")
+              .when(F.col("label_sum").eqNullSafe(F.col("log_sum")), "match").otherwise("differs"))
+    return (labels.join(logged, ["uid", "month"], "full")
+            .select("uid", "month", "label_sum", "log_sum", status.alias("status")))
+
+
+def loan_label_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile_labels(read_table(spark, root, "loan_totals"), read_table(spark, root, "credit_loans"))
+
+
 def ingest_report(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataFrame:
     rows = [(t, s, int(counts.get(t, {}).get(s, 0))) for t in counts for s in ("good", "bad")]
     return spark.createDataFrame(rows, "table_name string, status string, rows bigint")

@@ -1,12 +1,15 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tabml.plans import baskets, embeddings, reference_sql
+from tabml.session import materialize
 from tests.oracle import assert_same
 
 CASES = [
     (baskets.user_aisle_counts_job, "user_aisle_counts"),
+    (baskets.user_aisle_crosstab, "user_aisle_crosstab"),
     (baskets.basket_ingest, "basket_ingest_counts"),
     (embeddings.segment_profile, "cluster_profile"),
     (embeddings.segment_projection, "cluster_projection"),
@@ -78,3 +81,13 @@ def test_customer_segments_take_the_lowest_ids(spark, sf001):
     ids = sorted(r.user_id for r in out.collect())
     every = sorted(r.user_id for r in baskets.user_aisle_embedding(spark, sf001).select("user_id").collect())
     assert ids == every[:500]
+
+
+def test_crosstab_columns_keep_names_that_differ_in_case(spark, tmp_path):
+    counts = spark.createDataFrame([(1, "Tea", 2), (1, "tea", 3), (2, "été & co", 1)], "user_id long, aisle string, n long")
+    wide, names = baskets.wide_counts(counts)
+    wide = materialize(wide, "crosstab-test")
+    baskets.write_crosstab(wide, names, str(tmp_path / "wide"))
+    table = pq.read_table(tmp_path / "wide").sort_by("user_id")
+    assert table.column_names == ["user_id", "Tea", "tea", "été & co"]
+    assert [list(r.values()) for r in table.to_pylist()] == [[1, 2, 3, 0], [2, 0, 0, 1]]
