@@ -3,8 +3,8 @@
 Documents of each source form blocks. With share w, a source's block j may run from slot
 floor(j / w) and must run before slot ceil((j + 1) / w). Taking the released block with the
 earliest deadline meets all deadlines, so at any point each source is less than one block
-away from its share. Shares are multiples of 1 / RESOLUTION, so the order repeats after
-RESOLUTION slots: one such period is scheduled ahead, and all blocks find their slots in it.
+away from its share, however long the order is. Each choice depends on those before it, so
+one task makes them all. It holds no more than a stretch of slots for each source.
 
 When a source runs out, the others go on with their shares scaled up.
 """
@@ -12,78 +12,68 @@ When a source runs out, the others go on with their shares scaled up.
 from __future__ import annotations
 
 import heapq
-from typing import NamedTuple
+from array import array
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import count
+from math import lcm
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.operators.ranking import global_rank
-from tabml.session import keeps_only_result
+from tabml.session import keeps_only_result, materialize
 
-RESOLUTION = 1000
+STRETCH = 1024  # blocks of a source whose slots are stored in one row
 
 
-class Stretch(NamedTuple):
-    """A source's blocks ``first`` to ``end`` take the slots ``slots`` of each period from ``begin`` on."""
-
-    source: str | None
-    first: int
-    end: int
-    begin: int
-    slots: list[int]
-
-
-def units(weights: list[float], resolution: int) -> list[int]:
-    """Whole shares of ``resolution`` in proportion to the weights, one at least."""
-    exact = np.array(weights) / sum(weights) * (resolution - len(weights))
-    whole = np.floor(exact).astype(int)
-    for i in np.argsort(whole - exact, kind="stable")[:resolution - len(weights) - whole.sum()]:
-        whole[i] += 1
-    return (whole + 1).tolist()
-
-
-def one_period(shares: list[int]) -> list[list[int]]:
-    """Slots of each source in one period, the earliest deadline first."""
-    length = sum(shares)
-    released: list[list[tuple[int, int]]] = [[] for _ in range(length)]
-    for i, share in enumerate(shares):
-        for j in range(share):
-            released[j * length // share].append((-(-(j + 1) * length // share), i))
-    slots: list[list[int]] = [[] for _ in shares]
+def turns(weights: list[float]) -> Iterator[int]:
+    """The source that has each slot, by its number, without end."""
+    # Weights as they are written, so that 0.1 is a tenth, in whole numbers: these keep release
+    # times and deadlines exact in orders of any length.
+    exact = [Fraction(str(w)) for w in weights]
+    unit = lcm(*(w.denominator for w in exact))
+    shares = [int(w * unit) for w in exact]
+    whole = sum(shares)
+    done = [0] * len(shares)
+    waiting = [(0, i) for i in range(len(shares))]
     ready: list[tuple[int, int]] = []
-    for slot in range(length):
-        for block in released[slot]:
-            heapq.heappush(ready, block)
+    for slot in count():
+        while waiting and waiting[0][0] <= slot:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(done[i] + 1) * whole // shares[i]), i))
         deadline, i = heapq.heappop(ready)
         assert slot < deadline
-        slots[i].append(slot)
-    return slots
+        done[i] += 1
+        heapq.heappush(waiting, (done[i] * whole // shares[i], i))
+        yield i
 
 
-def schedule(blocks: dict, weights: dict, resolution: int = RESOLUTION) -> list[Stretch]:
-    """Stretches that give each of the sources' ``blocks`` (a number by source) a slot.
-    Sources without a weight above 0 follow in equal shares when all others have run out."""
-    resolution = max(resolution, 4 * len(blocks))
-    done, begin, out = dict.fromkeys(blocks, 0), 0, []
+def schedule(blocks: dict, weights: dict) -> Iterator[tuple[str | None, int, array]]:
+    """Give each of the sources' ``blocks`` (a number by source) a slot. Yields a source, the
+    number of a stretch of its blocks, and their slots. Sources without a weight above 0 follow
+    in equal shares when all others have run out."""
+    done, slot = dict.fromkeys(blocks, 0), 0
+    slots = {s: array("q") for s in blocks}
     while left := [s for s in blocks if done[s] < blocks[s]]:
         active = [s for s in left if weights.get(s, 0) > 0] or left
-        period = one_period(units([weights.get(s, 0) or 1.0 for s in active], resolution))
-        last = [(blocks[s] - done[s] - 1) // len(p) * resolution + p[(blocks[s] - done[s] - 1) % len(p)]
-                for s, p in zip(active, period)]
-        length = min(last) + 1
-        for s, p in zip(active, period):
-            taken = length // resolution * len(p) + int(np.searchsorted(p, length % resolution))
-            if taken:
-                out.append(Stretch(s, done[s], done[s] + taken, begin, p))
-            done[s] += taken
-        begin += length
-    return out
+        for i in turns([weights.get(s, 0) or 1.0 for s in active]):
+            source = active[i]
+            slots[source].append(slot)
+            slot += 1
+            done[source] += 1
+            over = done[source] == blocks[source]
+            if over or done[source] % STRETCH == 0:
+                yield source, (done[source] - 1) // STRETCH, slots[source]
+                slots[source] = array("q")
+            if over:
+                break
 
 
 @keeps_only_result
 def mix_sources(docs: DataFrame, weights: dict | None = None, id_col: str = "doc_id", source_col: str = "source",
-                block_docs: int = 16, resolution: int = RESOLUTION, seed: int = 0) -> DataFrame:
+                block_docs: int = 16, seed: int = 0) -> DataFrame:
     """Put all documents in an order that holds the sources' target weights throughout.
 
     Returns one row per document: ``doc_id``, ``source``, ``block`` (its block within the
@@ -98,17 +88,21 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, id_col: str = "doc
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     ranked = global_rank(rows, ["draw", "doc_id"], ["source"])
     sizes = {r[0]: r[1] for r in ranked.groupBy("source").agg(F.count("*")).orderBy("source").collect()}
-    plan = schedule({s: -(-n // block_docs) for s, n in sizes.items()},
-                    weights if weights is not None else {s: n ** 0.5 for s, n in sizes.items()}, resolution)
-    table = docs.sparkSession.createDataFrame(
-        plan, "of string, first long, end long, begin long, slots array<int>")
+    numbers = {s: -(-n // block_docs) for s, n in sizes.items()}
+    shares = weights if weights is not None else {s: n ** 0.5 for s, n in sizes.items()}
+
+    def plan(batches):
+        for _ in batches:
+            for source, stretch, slots in schedule(numbers, shares):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([source], pa.string()), pa.array([stretch], pa.int64()), pa.array([slots], pa.list_(pa.int64()))],
+                    names=["of", "stretch", "slots"])
+
+    # Stored, so that its real size decides how it is joined.
+    table = materialize(docs.sparkSession.range(0, 1, 1, 1).mapInArrow(plan, "of string, stretch long, slots array<long>"),
+                        "schedule")
     blocks = ranked.withColumn("block", F.floor(F.col("rank") / block_docs))
-    turn = F.col("block") - F.col("first")
-    share = F.size("slots")
-    slot = (F.col("begin") + F.floor(turn / share) * max(resolution, 4 * len(sizes))
-            + F.get("slots", (turn % share).cast("int")))
-    # The plan's size depends on the number of sources and the resolution, not on the documents.
-    return (blocks.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") >= F.col("first"))
-                        & (F.col("block") < F.col("end")))
+    slot = F.get("slots", (F.col("block") % STRETCH).cast("int"))
+    return (blocks.join(table, F.col("source").eqNullSafe(F.col("of")) & (F.floor(F.col("block") / STRETCH) == F.col("stretch")))
             .select("doc_id", "source", "block", slot.alias("slot"),
                     (slot * block_docs + F.col("rank") % block_docs).alias("position")))

@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -10,16 +11,25 @@ from tokenizers import Tokenizer
 from tabml.llm import mixing, packing
 
 
-@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.7, 0.1, 0.1, 0.05, 0.05], [1] * 7])
-def test_one_period_stays_within_one_block(weights):
-    shares = mixing.units(weights, 1000)
-    assert sum(shares) == 1000
-    order = np.zeros((1000, len(shares)))
-    for i, slots in enumerate(mixing.one_period(shares)):
-        order[slots, i] = 1
-    assert (order.sum(axis=1) == 1).all()
-    target = np.outer(np.arange(1, 1001), shares) / 1000
-    assert np.abs(order.cumsum(axis=0) - target).max() < 1
+@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.7, 0.1, 0.1, 0.05, 0.05], [1] * 7, [9.5 ** 0.5] + [1] * 19,
+                                     [150 ** 0.5] + [1] * 299])
+def test_order_stays_within_one_block_of_the_weights(weights):
+    slots = 40_000
+    order = np.fromiter(islice(mixing.turns(weights), slots), int, slots)
+    for i, weight in enumerate(weights):
+        target = np.arange(1, slots + 1) * (weight / sum(weights))
+        assert np.abs((order == i).cumsum() - target).max() < 1
+
+
+def test_schedule_gives_every_block_one_slot():
+    blocks = {"a": 5000, "b": 2048, None: 3, "unweighted": 7}
+    taken = defaultdict(dict)
+    for source, stretch, slots in mixing.schedule(blocks, {"a": 2, "b": 1, None: 1}):
+        taken[source][stretch] = list(slots)
+    order = {s: [slot for k in range(len(parts)) for slot in parts[k]] for s, parts in taken.items()}
+    assert {s: len(slots) for s, slots in order.items()} == blocks
+    assert sorted(slot for slots in order.values() for slot in slots) == list(range(sum(blocks.values())))
+    assert min(order["unweighted"]) == 5000 + 2048 + 3
 
 
 def test_mix_keeps_all_rows_and_weights(spark):
@@ -34,7 +44,7 @@ def test_mix_keeps_all_rows_and_weights(spark):
     seen = Counter()
     for t in range(200):
         seen[slots[t]] += 1
-        assert all(abs(seen[s] - w * (t + 1)) < 1.2 for s, w in (("big", .2), ("small", .6), (None, .2)))
+        assert all(abs(seen[s] - w * (t + 1)) < 1 for s, w in (("big", .2), ("small", .6), (None, .2)))
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
