@@ -54,18 +54,12 @@ def _distinct(block: Block, buckets: int):
 
 
 def _low_bits(keys: np.ndarray) -> dict[str, bytes]:
-    """Keys as they are sent: the lowest 32 bits of all, then 16 more of the words.
-
-    The bucket tells apart the rest. As buckets grow in number with the corpus, about one pair
-    in 2,000 is taken for another at any size; words are in effect exact."""
-    word = keys & np.uint64(1) == 1
-    return {"keys": pack_bytes(keys.astype(np.uint32)), "more": pack_bytes((keys[word] >> np.uint64(32)).astype(np.uint16))}
+    """Keys as they are sent: their lowest 48 bits, in two parts. The bucket tells apart the rest."""
+    return {"keys": pack_bytes(keys.astype(np.uint32)), "more": pack_bytes((keys >> np.uint64(32)).astype(np.uint16))}
 
 
 def _whole_keys(keys: bytes, more: bytes) -> np.ndarray:
-    out = unpack_bytes(keys, np.uint32).astype(np.uint64)
-    out[out & np.uint64(1) == 1] |= unpack_bytes(more, np.uint16).astype(np.uint64) << np.uint64(32)
-    return out
+    return unpack_bytes(keys, np.uint32).astype(np.uint64) | unpack_bytes(more, np.uint16).astype(np.uint64) << np.uint64(32)
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
