@@ -53,8 +53,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens stand in the training sequences."""
-    return packing.pack_documents(docs, default_tokenizer())
+    """Where each document's tokens stand in the training sequences, which follow the mixed order."""
+    return packing.pack_in_order(docs, mixing.mix_sources(docs), default_tokenizer())
 
 
 STAGES = [("quality rules", keep_good), ("line dedup", drop_common_lines), ("similar documents", keep_one_of_similar),

@@ -20,16 +20,20 @@ from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.blocks import document_ids, id_and_text, stream_blocks
+from tabml.llm.blocks import NO_ID, document_ids, id_and_text, stream_blocks
 from tabml.llm.tokens import WordEncoder
 from tabml.operators.ranking import global_rank
 from tabml.session import materialize
 
 
+WINDOW = 4096  # pieces that are packed together when sequences follow an order
+
+
 class Run(NamedTuple):
     """``count`` sequences that hold pieces of the same lengths."""
 
@@ -206,3 +210,47 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end: i
     ranked = global_rank(pieces, ["part", "number"], ["length"], unique=True)
     return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInArrow(
         place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+
+
+def _pack_window(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """Pack one window's pieces. Its sequences are shuffled, so that their order doesn't depend on lengths."""
+    rows = rows.sort_values("rank", ignore_index=True)
+    keys, sequences, offsets = _places(plan_sequences(rows["length"].value_counts().to_dict(), capacity))
+    key = rows["length"].to_numpy() << 40 | rows.groupby("length").cumcount().to_numpy()
+    at = np.searchsorted(keys, key, "right") - 1
+    sequence = sequences[at] + key - keys[at]
+    number = np.random.default_rng(0).permutation(sequence.max() + 1)
+    return rows.drop(columns="rank").assign(sequence=number[sequence], offset=offsets[at])
+
+
+def pack_in_order(docs: DataFrame, order: DataFrame, tokenizer: str, capacity: int = 4096, end: int = 1,
+                  id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """Pack documents as :func:`pack_documents` does, into sequences that follow an order.
+
+    ``order`` has a ``position`` for every ``doc_id``; rows with the same id take the first one.
+    Every ``window`` pieces in that order are packed on their own, so no document moves farther
+    than that, and what holds throughout the order holds throughout the sequences. Each window
+    may leave a sequence partly filled.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer, capacity, end, id_col, text_col), "pieces")
+    places = order.groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("position"))
+    placed = pieces.join(places, F.col("doc_id").eqNullSafe(F.col("_id")))
+    ranked = global_rank(placed, ["position", "part", "number"], unique=True)
+    schema = "window long, doc_id long, piece int, start long, length long, ids_crc32 long"
+    packed = materialize(
+        ranked.select(F.floor(F.col("rank") / window).alias("window"), F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
+                      *pieces.columns[1:5], "rank")
+        .groupBy("window").applyInPandas(lambda rows: _pack_window(rows, capacity), f"{schema}, sequence long, offset long"),
+        "packed")
+    sizes = dict(packed.groupBy("window").agg(F.max("sequence") + 1).collect())
+    before = np.cumsum([0, *(sizes[w] for w in range(len(sizes)))])
+
+    def number(batches):
+        for batch in batches:
+            sequence = before[batch.column("window").to_numpy()] + batch.column("sequence").to_numpy()
+            yield pa.RecordBatch.from_arrays([document_ids(batch.column("doc_id").to_numpy()), *batch.columns[2:6],
+                                              pa.array(sequence), batch.column("offset")],
+                                             names=[*batch.schema.names[1:6], "sequence_id", "offset"])
+
+    return packed.mapInArrow(
+        number, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -28,6 +28,23 @@ def test_pipeline(spark, sf0001):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").isEmpty()
 
 
+def test_sequences_hold_the_source_weights(spark, odd):
+    # Made-up texts: each source has lengths of its own.
+    size = {"long": 900, "middle": 250, "short": 30}
+    docs = spark.createDataFrame([(i, "word " * (size[s] + i % 29), "en", s, 1) for i, s in enumerate(list(size) * 3000)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix(spark, docs, odd)
+    packed = corpus_pipeline.pack(spark, mixed, odd).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    assert sorted(packed["doc_id"]) == list(range(9000))
+    assert sorted(packed["sequence_id"].unique()) == list(range(packed["sequence_id"].nunique()))
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 4096
+    packed = packed.sort_values("sequence_id")
+    for source in size:
+        seen = (packed["source"] == source).cumsum().to_numpy()
+        for end in (4096, 8192):  # the mixed order is packed by windows
+            assert abs(seen[end - 1] - end / 3) < 16
+
+
 def test_stages_with_odd_rows(spark, odd):
     # Rows made up for the test: no id, repeated ids, no text.
     docs = spark.createDataFrame(
