@@ -10,6 +10,7 @@ bucket always fits in a task.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tabml.session import materialize
 
 BLOCK_BYTES = 2 << 20
+SHORT_TEXT = 32  # bytes up to which a text's code is a sum of powers
 # Stands for a missing document id inside blocks; it sorts after every other id.
 NO_ID = np.iinfo(np.int64).max
 
@@ -197,6 +199,20 @@ def byte_codes(text: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[text]
 
 
+def text_codes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit content code of each byte range [start, end) of ``text``.
+
+    Sums of powers modulo 2**64 cannot tell apart some long texts whatever the base, and lose
+    bits on shorter ones of that kind. So texts of more than SHORT_TEXT bytes are digested."""
+    codes = range_hashes(byte_codes(text), starts, ends)
+    long = np.flatnonzero(ends - starts > SHORT_TEXT)
+    if len(long):
+        data, digest = memoryview(np.ascontiguousarray(text)), hashlib.blake2b
+        codes[long] = np.frombuffer(b"".join([digest(data[a:b], digest_size=8).digest() for a, b in zip(
+            starts[long].tolist(), ends[long].tolist())]), np.uint64)
+    return codes
+
+
 def words(block: Block, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and 64-bit code of every word of a block, and where each
     document's words begin (one bound more than documents)."""
@@ -209,8 +225,7 @@ def words(block: Block, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np
     after = np.concatenate([inside[1:], [False]])
     after[edges[edges > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    codes = range_hashes(byte_codes(text), starts, ends)
-    return starts, ends, codes, np.searchsorted(starts, block.bounds)
+    return starts, ends, text_codes(text, starts, ends), np.searchsorted(starts, block.bounds)
 
 
 def lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tabml.llm.blocks import (LOWER, Block, bucket_count, byte_codes, document_ids, each_block, owners, pack_bytes,
-                              range_hashes, stripped, text_blocks, unpack_bytes)
+from tabml.llm.blocks import (LOWER, Block, bucket_count, document_ids, each_block, owners, pack_bytes, stripped,
+                              text_blocks, text_codes, unpack_bytes)
 from tabml.llm.blocks import lines as line_ranges
 from tabml.llm.cuckoo import CuckooFilter
 from tabml.session import materialize
@@ -49,7 +49,7 @@ def _keys(block: Block, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     starts, ends, bounds = line_ranges(block)
     begin, end = stripped(block.text, starts, ends)
     characters = np.concatenate([[0], np.cumsum((block.text & 0xC0) != 0x80)])
-    codes = range_hashes(byte_codes(LOWER[block.text]), begin, end)
+    codes = text_codes(LOWER[block.text], begin, end)
     return starts, ends, bounds, codes, characters[end] - characters[begin] >= max(1, min_chars)
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tabml.llm.blocks import (IS_SPACE, Block, byte_codes, document_ids, id_and_text, lines, mix, owners, range_hashes,
-                              stream_blocks, stripped, window_hashes, words)
+from tabml.llm.blocks import (IS_SPACE, Block, document_ids, id_and_text, lines, mix, owners, stream_blocks, stripped,
+                              text_codes, window_hashes, words)
 from tabml.session import materialize
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
@@ -59,7 +59,7 @@ def _measure(block: Block) -> pa.RecordBatch:
     begin, end, line_bounds = lines(block)
     solid, solid_end = stripped(text, begin, end)
     doc = owners(line_bounds)
-    keys = mix(range_hashes(byte_codes(text), begin, end) + mix(doc.astype(np.uint64)))
+    keys = mix(text_codes(text, begin, end) + mix(doc.astype(np.uint64)))
     full = np.flatnonzero(solid_end > solid)
     copies = np.zeros(len(begin), bool)
     copies[full] = True
