@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import exact, hosts, lines, mixing, ngrams, packing, passages, quality, similar, suffixes
+from tabml.llm import (bytepairs, exact, hosts, interactions, lines, mixing, ngrams, packing, passages, quality, runs,
+                       similar, suffixes)
 from tabml.sources.tables import read_table, table_path
 
 # Verdicts that hold whatever a host's reputation.
@@ -83,3 +84,30 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents learned quality rules keep."""
     return quality.judge_quality(read_table(spark, root, "documents"), spark.read.parquet(table_path(root, "labels")))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document by byte-level BPE, and what they decode to, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return bytepairs.encode_documents(read_table(spark, root, "documents"), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from every source, in every order."""
+    return interactions.audit_text_filters(read_table(spark, root, "documents"), spark.read.parquet(table_path(root, "labels")))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic stretches of words: their number, the longest one (the first on
+    ties), a digest of them all, and one of the text that keeps a single period of each."""
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length AS less, r.start AS start, r.period AS period)))")
+    listed = F.expr(r"array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return runs.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("1000 * -longest.less DIV longest.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))

@@ -10,7 +10,7 @@ from tabml.llm import queries
 
 JOBS = [queries.url_verdicts, queries.common_line_removal, queries.similar_document_groups, queries.exact_copies,
         queries.source_mix, queries.packed_sequences, queries.repeated_string_removal, queries.language_scores,
-        queries.repeated_passage_removal, queries.quality_verdicts]
+        queries.repeated_passage_removal, queries.quality_verdicts, queries.byte_pair_round_trip]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
