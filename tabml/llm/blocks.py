@@ -63,6 +63,18 @@ def unpack_bytes(data: bytes, dtype) -> np.ndarray:
     return np.frombuffer(raw, f"u{width}", size).astype(dtype)
 
 
+def pack_ascending(values: np.ndarray) -> bytes:
+    """Ascending whole numbers, by the differences between them. Bytes of like weight lie side
+    by side, so that those that are mostly zero take no room."""
+    steps = np.diff(values.astype("<u8"), prepend=np.uint64(0))
+    return pack_bytes(steps.view(np.uint8).reshape(-1, 8).T.ravel())
+
+
+def unpack_ascending(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(unpack_bytes(data, np.uint8).reshape(8, -1).T).view("<u8")
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 class Block:
     """Whole documents of one block: ``ids``, and ``text`` cut at ``bounds``. ``rest`` has the
     other columns of each document, if they came along."""

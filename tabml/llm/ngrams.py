@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.blocks import (LOWER, NO_ID, Block, bucket_count, document_ids, each_block, mix, pack_bytes, text_blocks,
-                              unpack_bytes, words)
+from tabml.llm.blocks import (LOWER, NO_ID, Block, bucket_count, document_ids, each_block, mix, pack_ascending, pack_bytes,
+                              text_blocks, unpack_ascending, unpack_bytes, words)
 from tabml.session import materialize
 
 BUCKET_BYTES = 16 << 20
@@ -35,7 +35,7 @@ def _grams(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     _, _, codes, bounds = words(block, lower=True)
     codes = np.insert(codes, bounds[1:], _END)
     before = np.concatenate([[_END], codes[:-1]])
-    # The lowest bit tells words from pairs. Buckets go by the high bits, and the next 48 are the key.
+    # The highest 56 bits are the key, and the lowest of them tells words from pairs.
     odd = np.uint64(1 << 8)
     return mix(codes) | odd, mix(mix(before) + codes) & ~odd, bounds + np.arange(len(bounds))
 
@@ -53,18 +53,9 @@ def _distinct(block: Block, buckets: int):
     return keys, place, np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)), bounds
 
 
-def _low_bits(keys: np.ndarray) -> dict[str, bytes]:
-    """Keys as they are sent: their lowest 48 bits, in two parts. The bucket tells apart the rest."""
-    return {"keys": pack_bytes(keys.astype(np.uint32)), "more": pack_bytes((keys >> np.uint64(32)).astype(np.uint16))}
-
-
-def _whole_keys(keys: bytes, more: bytes) -> np.ndarray:
-    return unpack_bytes(keys, np.uint32).astype(np.uint64) | unpack_bytes(more, np.uint16).astype(np.uint64) << np.uint64(32)
-
-
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """One bucket's keys and counts in; each block gets the corpus totals of its keys back."""
-    parts = [_whole_keys(*x) for x in zip(rows["keys"], rows["more"])]
+    parts = [unpack_ascending(x) for x in rows["keys"]]
     known, place = np.unique(np.concatenate(parts), return_inverse=True)
     trained, deleted = (np.concatenate([unpack_bytes(x, np.int32) for x in rows[c]]) for c in ("trained", "deleted"))
     totals = [np.bincount(place, counts, len(known)).astype(np.int64) for counts in (trained, deleted)]
@@ -132,10 +123,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             counts = {"trained": np.bincount(place[fold != held_out], minlength=len(keys)),
                       "deleted": np.bincount(place[fold == deleted], minlength=len(keys))}
             full = np.flatnonzero(np.diff(cuts))
-            sent = [_low_bits(keys[cuts[b]:cuts[b + 1]]) for b in full]
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array(full, pa.int32()), "block": pa.array([block.block] * len(full), pa.int64()),
-                **{k: [x[k] for x in sent] for k in ("keys", "more")},
+                "keys": [pack_ascending(keys[cuts[b]:cuts[b + 1]]) for b in full],
                 **{k: [pack_bytes(v[cuts[b]:cuts[b + 1]].astype(np.int32)) for b in full] for k, v in counts.items()}})
 
     def look_up(batches):
@@ -157,7 +147,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 "tokens": [int((fold != held_out).sum())], "deleted_tokens": [int(held.sum())],
                 "held_ones": [pack_bytes(rest_ones[held])], "held_pairs": [pack_bytes(rest_pairs[held])]})
 
-    answers = (blocks.mapInArrow(send, "bucket int, block long, keys binary, more binary, trained binary, deleted binary")
+    answers = (blocks.mapInArrow(send, "bucket int, block long, keys binary, trained binary, deleted binary")
                .groupBy("bucket").applyInPandas(_add_up, "block long, bucket int, vocabulary long, trained binary, deleted binary")
                .groupBy("block").agg(F.collect_list(F.struct("bucket", "trained", "deleted")).alias("answers"),
                                      F.sum("vocabulary").alias("vocabulary")))

@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.llm.blocks import NO_ID, document_ids, id_and_text, stream_blocks
@@ -242,15 +242,10 @@ def pack_in_order(docs: DataFrame, order: DataFrame, tokenizer: str, capacity: i
                       *pieces.columns[1:5], "rank")
         .groupBy("window").applyInPandas(lambda rows: _pack_window(rows, capacity), f"{schema}, sequence long, offset long"),
         "packed")
-    sizes = dict(packed.groupBy("window").agg(F.max("sequence") + 1).collect())
-    before = np.cumsum([0, *(sizes[w] for w in range(len(sizes)))])
-
-    def number(batches):
-        for batch in batches:
-            sequence = before[batch.column("window").to_numpy()] + batch.column("sequence").to_numpy()
-            yield pa.RecordBatch.from_arrays([document_ids(batch.column("doc_id").to_numpy()), *batch.columns[2:6],
-                                              pa.array(sequence), batch.column("offset")],
-                                             names=[*batch.schema.names[1:6], "sequence_id", "offset"])
-
-    return packed.mapInArrow(
-        number, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    # One row per window: a small table, so one task can number the windows' sequences.
+    before = Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (packed.groupBy("window").agg((F.max("sequence") + 1).alias("n"))
+             .select("window", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    return packed.join(sizes, "window").select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "piece", "start", "length", "ids_crc32",
+        (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")
