@@ -4,8 +4,8 @@ a cross-validated random-forest grid.
 Imputation takes one aggregation for the mean age and a value count for the
 most frequent port. The one-hot encoder's vocabulary (the distinct values of
 the string columns) is its fitted state and is small by nature. Models are
-MLlib trees on the resulting vectors; the grid's fits run as concurrent Spark
-jobs from driver threads.
+MLlib trees on the resulting vectors. The grid takes one forest per fold, whose
+parts are the candidates; the folds' fits run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.operators.forests import forest_nodes, nested_hits
 from tabml.operators.ranking import holdout_split, stratified_folds
 from tabml.operators.trees import node_profile
 from tabml.session import checkpoint_root, fresh_dir, materialize
@@ -88,36 +89,46 @@ def _forest(trees: int, depth: int, seed: int):
                                   maxMemoryInMB=1024, cacheNodeIds=True)
 
 
-def _accuracy(pred: DataFrame) -> float:
-    return float(pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0)
-
-
-def grid_search(train: DataFrame, seed: int = SEED, trees=TREES, depths=DEPTHS, folds: int = 3,
-                parallelism: int = 8) -> DataFrame:
+def grid_search(train: DataFrame, seed: int = SEED, trees=TREES, depths=DEPTHS, folds: int = 3) -> DataFrame:
     """Fold accuracy of every (trees, depth) candidate on ``train``, stratified
-    folds by survival. Returns ``(trees, depth, fold, accuracy)``."""
+    folds by survival. Returns ``(trees, depth, fold, accuracy)``.
+
+    Each fold takes one fit, of the largest and deepest forest; the other candidates
+    are parts of it (see :mod:`tabml.operators.forests`)."""
     spark = train.sparkSession
     data = materialize(stratified_folds(train, ["PassengerId"], "Survived", folds, seed), "passenger-folds")
-    tasks = [(t, d, f) for t in trees for d in depths for f in range(folds)]
 
-    def run(task):
-        t, d, f = task
-        model = _forest(t, d, seed).fit(data.where(F.col("fold") != f))
-        return (t, d, f, _accuracy(model.transform(data.where(F.col("fold") == f))))
+    def run(fold: int) -> list[tuple]:
+        model = _forest(max(trees), max(depths), seed).fit(data.where(F.col("fold") != fold))
+        nodes = forest_nodes(spark, model, fresh_dir(spark, "survival-forest-fold"))
+        hits = nested_hits(nodes, data.where(F.col("fold") == fold), trees, depths).collect()
+        found = {(r.trees, r.depth): r.hits / r.n for r in hits}
+        return [(t, d, fold, found.get((t, d), 0.0)) for t in trees for d in depths]
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, tasks))
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        rows = [r for part in pool.map(run, range(folds)) for r in part]
     return spark.createDataFrame(rows, "trees int, depth int, fold int, accuracy double")
 
 
+def mean_accuracies(per_fold: DataFrame) -> DataFrame:
+    """Mean and population deviation of each candidate's fold accuracies. Means are
+    rounded, so that sums in another order don't break ties."""
+    return per_fold.groupBy("trees", "depth").agg(F.round(F.avg("accuracy"), 12).alias("mean_accuracy"),
+                                                  F.stddev_pop("accuracy").alias("std_accuracy"))
+
+
+def best_candidate(per_fold: DataFrame) -> tuple[int, int]:
+    """Trees and depth with the best mean accuracy, the smallest forest and then depth on ties."""
+    best = mean_accuracies(per_fold).orderBy(F.col("mean_accuracy").desc(), "trees", "depth").first()
+    return best.trees, best.depth
+
+
 def rank_candidates(per_fold: DataFrame) -> DataFrame:
     """Mean and population deviation of the fold accuracies, ranked (1 = best,
     equal means share a rank)."""
     from pyspark.sql import Window
 
-    agg = per_fold.groupBy("trees", "depth").agg(F.avg("accuracy").alias("mean_accuracy"),
-                                                 F.stddev_pop("accuracy").alias("std_accuracy"))
-    return agg.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_accuracy").desc())).cast("int"))
+    return mean_accuracies(per_fold).withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_accuracy").desc())).cast("int"))
 
 
 def _predictions(model, test: DataFrame) -> DataFrame:
@@ -181,10 +192,7 @@ def survival_forest(spark: SparkSession, root: str, seed: int = SEED, report_dir
     per_fold = grid_search(train, seed)
     report_dir = report_dir or fresh_dir(spark, "survival-forest")
     per_fold.write.mode("overwrite").parquet(f"{report_dir}/fold_accuracy")
-    means = {(r["trees"], r["depth"]): r["m"]
-             for r in per_fold.groupBy("trees", "depth").agg(F.avg("accuracy").alias("m")).collect()}
-    order = [(t, d) for t in TREES for d in DEPTHS]
-    best = max(order, key=lambda c: (means[c], -order.index(c)))
+    best = best_candidate(per_fold)
     model = _forest(best[0], best[1], seed).fit(train)
     pred = materialize(_predictions(model, test), "survival-predictions")
     acc = pred.agg(F.avg((F.col("predicted") == F.col("survived")).cast("double"))).first()[0]
