@@ -26,22 +26,20 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 
 
-def _draw(blocks, seed: int):
-    """A block 0..blocks-1 drawn uniformly per row. A draw, unlike a hash of the
+def _block(blocks):
+    """A block 0..blocks-1 by the row's draw. A draw, unlike a hash of the
     key, keeps block sizes near their mean even when one key or one group of
     identical rows holds a large share of the table. Results do not depend on
     which block a row lands in."""
-    return F.least(F.floor(F.rand(seed) * blocks), blocks - 1).cast("int")
+    return F.least(F.floor(F.col("_u") * blocks), blocks - 1).cast("int")
 
 
 def _blocked(query: DataFrame, ref: DataFrame, qid: str, rid: str, block_rows: int,
              group: str | None) -> tuple[DataFrame, DataFrame]:
-    if group is None:
-        query = query.withColumn("_g", F.lit(0))
-        ref = ref.withColumn("_g", F.lit(0))
-    else:
-        query = query.withColumn("_g", F.col(group))
-        ref = ref.withColumn("_g", F.col(group))
+    # Rows draw before any shuffle: a task that reads a stored table again draws the same.
+    own = F.lit(0) if group is None else F.col(group)
+    query = query.withColumns({"_g": own, "_u": F.rand(1)})
+    ref = ref.withColumns({"_g": own, "_u": F.rand(2)})
     qn = query.groupBy("_g").agg(F.count(F.lit(1)).alias("_qn"))
     rn = ref.groupBy("_g").agg(F.count(F.lit(1)).alias("_rn"))
     sizes = (qn.join(rn, "_g")
@@ -52,13 +50,13 @@ def _blocked(query: DataFrame, ref: DataFrame, qid: str, rid: str, block_rows: i
     if group is None:
         sizes = F.broadcast(sizes)
     q = (query.join(sizes, "_g")
-         .withColumn("_qb", _draw(F.col("_nqb"), 1))
+         .withColumn("_qb", _block(F.col("_nqb")))
          .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nrb") - 1)))
-         .drop("_nqb", "_nrb"))
+         .drop("_nqb", "_nrb", "_u"))
     r = (ref.join(sizes, "_g")
-         .withColumn("_rb", _draw(F.col("_nrb"), 2))
+         .withColumn("_rb", _block(F.col("_nrb")))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)))
-         .drop("_nqb", "_nrb"))
+         .drop("_nqb", "_nrb", "_u"))
     return q, r
 
 

@@ -34,7 +34,7 @@ class ForestNodes(NamedTuple):
 def forest_nodes(spark: SparkSession, model, path: str) -> ForestNodes:
     """Nodes of a fitted MLlib forest on numeric features, read from the model saved at ``path``.
     They are as large as the model, which the driver holds anyway."""
-    model.write().overwrite().save(path)
+    model.write().save(path)
     node = F.col("nodeData")
     table = spark.read.parquet(f"{path}/data").select(
         "treeID", node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),

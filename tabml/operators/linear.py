@@ -125,7 +125,7 @@ class LinearModel:
                  (self.kind, "target", float(self.y_mean), float(self.y_std), 0.0)]
         (spark.createDataFrame(rows, "name string, role string, mean double, std double, weight double")
          .withColumn("pos", F.monotonically_increasing_id())
-         .coalesce(1).write.mode("overwrite").parquet(path))
+         .coalesce(1).write.parquet(path))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> LinearModel:

@@ -51,18 +51,50 @@ def global_rank(df: DataFrame, order: Sequence[str], partition: Sequence[str] =
             .drop("_tie", "_place", "_task", "_first", "_offset"))
 
 
+def _cut(hashes: DataFrame, share: float) -> tuple[int, int] | None:
+    """Where the first ``share`` of the rows ends in the order of ``_h``: all rows below the
+    hash belong to it, and so many of those with it. None if it has no rows.
+
+    Rows are counted by 16 bits of the hash at a time, each time only within the value where the
+    cut lies, so at most 65,536 counts are looked at and one or two passes settle it."""
+    left = None
+    for shift in (48, 32, 16, 0):
+        value = F.shiftright("_h", shift)
+        counts = sorted(tuple(r) for r in hashes.groupBy(value).count().collect())
+        if left is None:
+            left = math.ceil(share * sum(n for _, n in counts) - 1e-9)
+            if left <= 0:
+                return None
+        for found, n in counts:
+            if left <= n:
+                break
+            left -= n
+        if left == n and shift:  # the cut lies between two values
+            return (found + 1 << shift) - 1, 0
+        hashes = hashes.where(value == found)
+    return found, left if left < n else 0
+
+
 def holdout_split(df: DataFrame, keys: Sequence[str], seed: int, test_share: float = 0.25,
                   name: str = "in_test") -> DataFrame:
     """Seeded train/test split with exactly ``ceil(test_share * n)`` test rows.
 
-    Rows are ranked by a seeded hash of their key and the first ones form the test part, so
-    membership is a function of the seed and the key values and does not change with
-    partitioning or row order. At most one key straddles the cut; which of its copies join
-    the test part is open.
+    The rows with the smallest seeded hashes of their key form the test part, so membership is a
+    function of the seed and the key values and does not change with partitioning or row order.
+    The table is neither sorted nor stored, but read again for every pass. At most one hash
+    straddles the cut. Only rows with that hash are ranked; which copies of a key join the test
+    part is open.
     """
-    ranked = global_rank(df.withColumn("_h", seeded_hash(seed, *keys)), ["_h", *keys], name="_r")
-    test_rows = math.ceil(test_share * ranked.count() - 1e-9)
-    return ranked.withColumn(name, F.col("_r") < test_rows).select(*df.columns, name)
+    hashed = df.withColumn("_h", seeded_hash(seed, *keys))
+    cut = _cut(hashed.select("_h"), test_share)
+    if cut is None:
+        return df.withColumn(name, F.lit(False))
+    last, some = cut
+    if not some:
+        return hashed.withColumn(name, F.col("_h") <= last).select(*df.columns, name)
+    ties = global_rank(hashed.where(F.col("_h") == last), keys, name="_r").withColumn(name, F.col("_r") < some)
+    rest = hashed.where(F.col("_h") != last).withColumn(name, F.col("_h") < last)
+    return rest.select(*df.columns, name).unionByName(ties.select(*df.columns, name))
 
 
 def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def tree_nodes(spark: SparkSession, model, path: str) -> list[dict]:
     """Nodes of a fitted MLlib decision tree as dicts (id, prediction, impurity,
     children and split), read from the model saved at ``path``."""
-    model.write().overwrite().save(path)
+    model.write().save(path)
     rows = spark.read.parquet(f"{path}/data").collect()
     return [r.asDict(recursive=True) for r in rows]
 

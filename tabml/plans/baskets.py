@@ -71,7 +71,7 @@ def write_crosstab(wide: DataFrame, names: list[str], path: str) -> None:
     exact = wide.sparkSession.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
     columns = [F.col("counts")[i].alias(name) for i, name in enumerate(names)]
-    exact.read.parquet(*wide.inputFiles()).select("user_id", *columns).write.mode("overwrite").parquet(path)
+    exact.read.parquet(*wide.inputFiles()).select("user_id", *columns).write.parquet(path)
 
 
 def embedding(counts: DataFrame, variance: float = 0.9) -> DataFrame:
@@ -127,9 +127,9 @@ def customer_segments(spark: SparkSession, root: str, report_dir: str | None = N
     report_dir = report_dir or fresh_dir(spark, "customer-segments")
     s = silhouette_values(clustered, clustered, "user_id", "cluster", "scores")
     s.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("rows")) \
-        .write.mode("overwrite").parquet(f"{report_dir}/silhouette")
-    cluster_profile(clustered, "cluster", "scores").write.mode("overwrite").parquet(f"{report_dir}/profile")
-    cluster_projection(clustered, "user_id", "scores", "cluster").write.mode("overwrite") \
+        .write.parquet(f"{report_dir}/silhouette")
+    cluster_profile(clustered, "cluster", "scores").write.parquet(f"{report_dir}/profile")
+    cluster_projection(clustered, "user_id", "scores", "cluster").write \
         .parquet(f"{report_dir}/projection")
     return clustered.select("user_id", "cluster")
 

@@ -5,7 +5,7 @@ than ten times there, with calendar features of the check-in time. Features
 are standardised with population statistics, and each check-in's place is
 predicted by majority vote of its k nearest neighbours.
 
-Neighbour search is exact and blocked (see ``tabml.operators.blocks``). For
+Neighbour search is exact and goes by cells (see ``tabml.operators.cells``). For
 cross-validation, one search at the largest k skips each row's own fold and
 serves every candidate k. The approximate search over the whole map compares
 only rows in neighbouring grid cells.
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import calendar_features, in_box
 from tabml.operators.blocks import nearest, vote
+from tabml.operators.cells import nearest_by_cells
 from tabml.operators.ranking import holdout_split, stratified_folds
 from tabml.operators.scaling import fit_standard, minmax_scale
-from tabml.session import materialize
+from tabml.session import fresh_dir, materialize
 from tabml.sources.tables import read_table
 
 FEATURES = ["x", "y", "accuracy", "day", "hour", "weekday"]
@@ -58,7 +59,7 @@ def knn_predict(rows: DataFrame, test: DataFrame, train: DataFrame, k: int = 5)
     stats = fit_standard(train, FEATURES)
     q = test.select("row_id", _vector(stats).alias("v"))
     r = train.select("row_id", "place_id", _vector(stats).alias("v"))
-    nb = nearest(q, r, "row_id", "row_id", "place_id", "v", k)
+    nb = nearest_by_cells(q, r, "row_id", "row_id", "place_id", "v", k)
     pred = vote(nb, "row_id", "place_id", [k]).drop("k")
     return test.select("row_id", "place_id").join(pred, "row_id", "left")
 
@@ -67,7 +68,7 @@ def cv_accuracy(rows: DataFrame, stats, ks=KS) -> DataFrame:
     """Fold accuracy per k: each fold's rows predicted from the other folds."""
     q = rows.select("row_id", "fold", _vector(stats).alias("v"))
     r = rows.select("row_id", "place_id", "fold", _vector(stats).alias("v"))
-    nb = nearest(q, r, "row_id", "row_id", "place_id", "v", max(ks), fold="fold")
+    nb = nearest_by_cells(q, r, "row_id", "row_id", "place_id", "v", max(ks), fold="fold")
     pred = vote(nb, "row_id", "place_id", ks)
     truth = rows.select("row_id", "fold", F.col("place_id").alias("truth"))
     return (pred.join(truth, "row_id")
@@ -118,21 +119,25 @@ def checkin_knn_grid(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
     return cv_accuracy(rows, fit_standard(rows, FEATURES))
 
 
-def checkin_place_prediction(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+def checkin_place_prediction(spark: SparkSession, root: str, seed: int = SEED, report_dir: str | None = None) -> DataFrame:
     """Whole job: 25% seeded holdout, scaler fitted on the training part, 5-fold
-    stratified search over k, refit with the chosen k and holdout accuracy."""
+    stratified search over k, refit with the chosen k and holdout accuracy. The accuracy
+    of every k on every fold is written to ``fold_accuracy`` in ``report_dir``."""
     rows = materialize(model_rows(_checkins(spark, root)), "checkin-rows")  # read twice by the split
     rows = materialize(holdout_split(rows, ["row_id"], seed), "checkin-split")
     train = stratified_folds(rows.where(~F.col("in_test")), ["row_id"], "place_id", 5, seed)
     train = materialize(train, "checkin-train")
     test = rows.where(F.col("in_test"))
     stats = fit_standard(train, FEATURES)
-    folds = cv_accuracy(train, stats)
-    means = {r["k"]: r["m"] for r in folds.groupBy("k").agg(F.avg("accuracy").alias("m")).collect()}
+    report = f"{report_dir or fresh_dir(spark, 'checkin-report')}/fold_accuracy"
+    cv_accuracy(train, stats).write.parquet(report)
+    folds = spark.read.parquet(report)
+    # Rounded, so that sums in another order don't break ties.
+    means = {r["k"]: r["m"] for r in folds.groupBy("k").agg(F.round(F.avg("accuracy"), 12).alias("m")).collect()}
     best = min(KS, key=lambda k: (-(means.get(k) or 0.0), k))
     q = test.select("row_id", _vector(stats).alias("v"))
     r = train.select("row_id", "place_id", _vector(stats).alias("v"))
-    pred = vote(nearest(q, r, "row_id", "row_id", "place_id", "v", best), "row_id", "place_id", [best])
+    pred = vote(nearest_by_cells(q, r, "row_id", "row_id", "place_id", "v", best), "row_id", "place_id", [best])
     acc = (test.select("row_id", "place_id").join(pred, "row_id", "left")
            .agg(F.avg((F.col("predicted") == F.col("place_id")).cast("double"))).first()[0])
     out = [(int(k), float(means.get(k) or 0.0), k == best, float(acc or 0.0) if k == best else None) for k in KS]
@@ -146,7 +151,8 @@ def checkin_knn_approx(spark: SparkSession, root: str, k: int = 5, cell_km: floa
     A seeded 25% of check-ins is predicted from the rest. Candidates are limited to
     training rows in the 3 x 3 grid cells around the query's cell (cell side
     ``cell_km``); within those, the k nearest by the standardised features vote.
-    Rows are blocked per cell, so a crowded cell is split into bounded blocks
+    Where those cells hold fewer than k training rows, the check-in's exact neighbours
+    on the whole map vote. Rows are blocked per cell, so a crowded cell is split into bounded blocks
     instead of becoming one large group. Returns ``(row_id, place_id, predicted)``.
     """
     rows = materialize(holdout_split(with_calendar(_checkins(spark, root)), ["row_id"], seed), "checkin-split")
@@ -159,6 +165,11 @@ def checkin_knn_approx(spark: SparkSession, root: str, k: int = 5, cell_km: floa
     r = train.select("row_id", "place_id", _vector(stats).alias("v"), cell.alias("cell"))
     # Candidates of the nine cells of a query are merged by query id inside
     # ``nearest``; each training row lies in exactly one cell.
-    nb = nearest(q, r, "row_id", "row_id", "place_id", "v", k, group="cell")
+    nb = materialize(nearest(q, r, "row_id", "row_id", "place_id", "v", k, group="cell"), "near-cells")
+    served = nb.where(F.col("rank") == k).select("row_id")
+    alone = materialize(test.select("row_id", _vector(stats).alias("v")).join(served, "row_id", "left_anti"), "alone")
+    if not alone.isEmpty():
+        exact = nearest_by_cells(alone, r, "row_id", "row_id", "place_id", "v", k)
+        nb = nb.join(alone, "row_id", "left_anti").unionByName(exact)
     pred = vote(nb, "row_id", "place_id", [k]).drop("k")
     return test.select("row_id", "place_id").join(pred, "row_id", "left")

@@ -182,11 +182,10 @@ def fit_forecast_model(features: DataFrame, seed: int = SEED, alpha: float = 1.0
                        test_share: float = 0.25) -> tuple[LinearModel, float]:
     """Ridge on the training part, standardised with the training part's
     statistics; returns the model and its holdout MSE in ``loan_sum`` units."""
-    # The split needs two passes over its input (bucket counts, then ranks), and
-    # the split table is read four times (scalers, moments, error, scoring). Both
-    # are written once in the shared folder, so the logs are aggregated only once.
+    # The split counts its input by hash, and the fit reads it four times (scalers, moments,
+    # error, scoring). It is written once, so the logs are aggregated only once.
     features = materialize(features, "credit-features")
-    split = materialize(holdout_split(features, ["uid"], seed, test_share), "credit-split")
+    split = holdout_split(features, ["uid"], seed, test_share)
     train = split.where(~F.col("in_test"))
     test = split.where(F.col("in_test"))
     stats = fit_standard(train, [*FEATURES, "loan_sum"])  # features and target in one pass
@@ -209,7 +208,7 @@ def score(model: LinearModel, features: DataFrame) -> DataFrame:
 
 def write_forecast(forecast: DataFrame, path: str) -> DataFrame:
     """Write ``(uid, 12_loan_sum)`` as CSV with a header and read it back."""
-    forecast.write.mode("overwrite").option("header", True).csv(path)
+    forecast.write.option("header", True).csv(path)
     return (forecast.sparkSession.read.option("header", True)
             .schema("uid bigint, `12_loan_sum` double").csv(path))
 
@@ -267,7 +266,7 @@ def loan_forecast(spark: SparkSession, root: str, out_dir: str | None = None,
     t = load(spark, root)
     model, mse = fit_forecast_model(user_features(t, 3), seed)
     model.save(spark, f"{out_dir}/model")
-    model_fit_report(spark, model, mse).write.mode("overwrite").parquet(f"{out_dir}/fit_report")
+    model_fit_report(spark, model, mse).write.parquet(f"{out_dir}/fit_report")
     reloaded = LinearModel.load(spark, f"{out_dir}/model")
     return write_forecast(score(reloaded, user_features(t, 4, label_month=None)), f"{out_dir}/forecast")
 
@@ -348,8 +347,8 @@ def write_checked(checked: DataFrame, out_dir: str, name: str) -> dict[str, int]
     """Write good rows to ``clean/<name>`` and bad rows with their reason to
     ``quarantine/<name>``; return the row count of each, read from the outputs."""
     spark = checked.sparkSession
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out_dir}/clean/{name}")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine/{name}")
     return {"good": spark.read.parquet(f"{out_dir}/clean/{name}").count(),
             "bad": spark.read.parquet(f"{out_dir}/quarantine/{name}").count()}
 

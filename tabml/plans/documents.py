@@ -93,7 +93,7 @@ def text_classification(spark: SparkSession, root: str, seed: int = SEED) -> Dat
     """Whole job on a seeded 25% holdout: TF-IDF and naive Bayes fitted on the
     training part, per-class report on the holdout."""
     docs = _docs(spark, root).where(F.col("lang").isNotNull())
-    split = materialize(holdout_split(docs, ["doc_id"], seed), "text-split")
+    split = holdout_split(docs, ["doc_id"], seed)
     pred = classify(split.where(~F.col("in_test")), split.where(F.col("in_test")))
     return classification_report(pred, "lang", "predicted")
 

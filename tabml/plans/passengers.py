@@ -191,11 +191,11 @@ def survival_forest(spark: SparkSession, root: str, seed: int = SEED, report_dir
     train, test = data.where(~F.col("in_test")), data.where(F.col("in_test"))
     per_fold = grid_search(train, seed)
     report_dir = report_dir or fresh_dir(spark, "survival-forest")
-    per_fold.write.mode("overwrite").parquet(f"{report_dir}/fold_accuracy")
+    per_fold.write.parquet(f"{report_dir}/fold_accuracy")
     best = best_candidate(per_fold)
     model = _forest(best[0], best[1], seed).fit(train)
     pred = materialize(_predictions(model, test), "survival-predictions")
     acc = pred.agg(F.avg((F.col("predicted") == F.col("survived")).cast("double"))).first()[0]
     spark.createDataFrame([(best[0], best[1], float(acc or 0.0))], "trees int, depth int, holdout_accuracy double") \
-        .write.mode("overwrite").parquet(f"{report_dir}/holdout")
+        .write.parquet(f"{report_dir}/holdout")
     return pred

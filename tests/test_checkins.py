@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tabml.plans import checkins, reference_sql
 from tabml.operators.blocks import nearest
+from tabml.operators.cells import cut_cells, nearest_by_cells
 from tests.oracle import assert_same
 
 CASES = [
@@ -50,8 +51,12 @@ def test_grid_reports_every_k_and_fold(spark, sf001):
     assert all(0 <= r.accuracy <= 1 for r in rows)
 
 
-def test_place_prediction_chooses_one_k(spark, sf001):
-    rows = checkins.checkin_place_prediction(spark, sf001).collect()
+def test_place_prediction_chooses_one_k(spark, sf001, tmp_path):
+    rows = checkins.checkin_place_prediction(spark, sf001, report_dir=str(tmp_path)).collect()
+    folds = spark.read.parquet(f"{tmp_path}/fold_accuracy").collect()
+    assert sorted((r.k, r.fold) for r in folds) == [(k, f) for k in (3, 5, 10) for f in range(5)]
+    for r in rows:
+        assert abs(r.cv_accuracy - np.mean([f.accuracy for f in folds if f.k == r.k])) < 1e-9
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].test_accuracy is not None
     best = max(r.cv_accuracy for r in rows)
@@ -63,6 +68,7 @@ def test_approximate_search_predicts_every_held_out_row(spark, sf001):
     out = checkins.checkin_knn_approx(spark, sf001)
     n = spark.read.parquet(f"{sf001}/checkins.parquet").count()
     assert out.count() == -(-n // 4)
+    assert out.where("predicted is null").isEmpty()
     acc = out.agg(F.avg((F.col("predicted") == F.col("place_id")).cast("double"))).first()[0]
     assert acc > 0.05
 
@@ -84,3 +90,28 @@ def test_blocked_search_with_a_repeated_reference_id_matches_brute_force(spark):
     for i in range(40):
         want = np.sort(np.sqrt(((ref_pts - q_pts[i]) ** 2).sum(axis=1)))[:4]
         assert np.allclose(sorted(mine[i]), want, rtol=1e-12, atol=1e-12)
+
+
+def test_search_by_cells_matches_brute_force(spark):
+    # Exact ties, a crowd of equal points, and points far from any other.
+    rng = np.random.default_rng(8)
+    pts = np.concatenate([rng.integers(0, 12, (500, 3)), np.full((150, 3), 5), rng.integers(300, 900, (10, 3))]).astype(float)
+    df = spark.createDataFrame([(i, i % 7, [float(x) for x in p], i % 3) for i, p in enumerate(pts)],
+                               "id long, lab int, v array<double>, fold int").repartition(3)
+    for fold in (None, "fold"):
+        mine = {}
+        for r in nearest_by_cells(df, df, "id", "id", "lab", "v", 4, fold=fold, cell_rows=40).collect():
+            mine.setdefault(r.id, []).append((r["rank"], r.neighbour_id, r.lab))
+        for i, p in enumerate(pts):
+            others = [j for j in range(len(pts)) if not fold or j % 3 != i % 3]
+            want = sorted(others, key=lambda j: (float(np.sum((pts[j] - p) ** 2)), j))[:4]
+            assert sorted(mine[i]) == [(n, j, j % 7) for n, j in enumerate(want, 1)]
+
+
+def test_few_cells_are_near_a_point():
+    pts = np.random.default_rng(2).random((20_000, 2))
+    cells = cut_cells(pts[:4000], 8)
+    assert np.bincount(cells.of(pts)).max() < 4 * len(pts) / 256
+    which, found = cells.within(pts[:1000], np.full(1000, 0.01))
+    assert len(found) < 3 * 1000
+    assert set(zip(range(1000), cells.of(pts[:1000]))) <= set(zip(which.tolist(), found.tolist()))
