@@ -10,6 +10,7 @@ bucket always fits in a task.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
@@ -63,16 +64,32 @@ def unpack_bytes(data: bytes, dtype) -> np.ndarray:
     return np.frombuffer(raw, f"u{width}", size).astype(dtype)
 
 
+def pack_planes(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, most of them small beside the largest. Bytes of like weight lie
+    side by side, so that those that are mostly zero take no room."""
+    return pack_bytes(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.ravel())
+
+
+def unpack_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(unpack_bytes(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def pack_ascending(values: np.ndarray) -> bytes:
-    """Ascending whole numbers, by the differences between them. Bytes of like weight lie side
-    by side, so that those that are mostly zero take no room."""
-    steps = np.diff(values.astype("<u8"), prepend=np.uint64(0))
-    return pack_bytes(steps.view(np.uint8).reshape(-1, 8).T.ravel())
+    """Ascending whole numbers, by the differences between them."""
+    return pack_planes(np.diff(values.astype(np.uint64), prepend=np.uint64(0)))
 
 
 def unpack_ascending(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(unpack_bytes(data, np.uint8).reshape(8, -1).T).view("<u8")
-    return np.cumsum(steps, dtype=np.uint64)
+    return np.cumsum(unpack_planes(data), dtype=np.uint64)
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system. Spark keeps a task's Python process
+    for later tasks, and it would otherwise hold its largest need until then."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 class Block:
@@ -114,7 +131,7 @@ def _stream(table: pa.Table) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def stream_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def stream_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Blocks of the (id, text) rows of one task, in order. A column ``rest`` comes along."""
     first, made, size = TaskContext.get().partitionId() << 33, 0, 0
     held: list[tuple] = []
@@ -126,17 +143,19 @@ def stream_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         begin = 0
         while begin < len(ids):
             before = ends[begin - 1] if begin else 0
-            stop = max(begin + 1, int(np.searchsorted(ends, before + BLOCK_BYTES - size, "right")))
+            stop = max(begin + 1, int(np.searchsorted(ends, before + block_bytes - size, "right")))
             rest = batch.select([2]).take(pa.array(np.arange(begin, stop))) if batch.num_columns > 2 else None
             held.append((ids[begin:stop].copy(), sizes[begin:stop], text[before:ends[stop - 1]].copy(), rest))
             size += int(ends[stop - 1] - before)
             begin = stop
-            if size >= BLOCK_BYTES * 3 // 4:
+            if size >= block_bytes * 3 // 4:
                 yield _joined(first + made, held)
                 made, size = made + 1, 0
                 held.clear()
     if held:
         yield _joined(first + made, held)
+        held.clear()
+    release_memory()
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +190,7 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             yield row, Block.of_row(row)
+    release_memory()
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.blocks import (LOWER, NO_ID, Block, bucket_count, document_ids, each_block, mix, pack_ascending, pack_bytes,
-                              text_blocks, unpack_ascending, unpack_bytes, words)
+                              pack_planes, text_blocks, unpack_ascending, unpack_bytes, unpack_planes, words)
 from tabml.session import materialize
 
 BUCKET_BYTES = 16 << 20
@@ -57,7 +57,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """One bucket's keys and counts in; each block gets the corpus totals of its keys back."""
     parts = [unpack_ascending(x) for x in rows["keys"]]
     known, place = np.unique(np.concatenate(parts), return_inverse=True)
-    trained, deleted = (np.concatenate([unpack_bytes(x, np.int32) for x in rows[c]]) for c in ("trained", "deleted"))
+    trained, deleted = (np.concatenate([unpack_planes(x).astype(np.int64) for x in rows[c]]) for c in ("trained", "deleted"))
     totals = [np.bincount(place, counts, len(known)).astype(np.int64) for counts in (trained, deleted)]
     # Only blocks with deleted documents ask for their share of the counts.
     answers = {"trained": totals[0][place], "deleted": np.where(deleted > 0, totals[1][place], 0)}
@@ -65,7 +65,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     vocabulary = np.zeros(len(rows), np.int64)
     vocabulary[0] = np.count_nonzero((known & np.uint64(1) == 1) & (totals[0] > 0))
     return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "vocabulary": vocabulary,
-                         **{c: [pack_bytes(x) for x in np.split(t, cuts)] for c, t in answers.items()}})
+                         **{c: [pack_planes(x) for x in np.split(t, cuts)] for c, t in answers.items()}})
 
 
 def _context(seen: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ def _learn(counted: DataFrame, tokens: int, vocabulary: int, rounds: int) -> np.
         def expect(batches, weights=weights):
             for batch in batches:
                 for row in batch.to_pylist():
-                    ones, pairs = (unpack_bytes(row[c], np.int64) for c in ("held_ones", "held_pairs"))
+                    ones, pairs = (unpack_planes(row[c]).astype(np.int64) for c in ("held_ones", "held_pairs"))
                     seen = np.concatenate([ones[-1:], ones[:-1]])  # the last token is an end, which the first follows
                     context = _context(seen)
                     shares = weights[context] * _estimates(ones, pairs, seen, tokens, vocabulary)
@@ -126,7 +126,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array(full, pa.int32()), "block": pa.array([block.block] * len(full), pa.int64()),
                 "keys": [pack_ascending(keys[cuts[b]:cuts[b + 1]]) for b in full],
-                **{k: [pack_bytes(v[cuts[b]:cuts[b + 1]].astype(np.int32)) for b in full] for k, v in counts.items()}})
+                **{k: [pack_planes(v[cuts[b]:cuts[b + 1]]) for b in full] for k, v in counts.items()}})
 
     def look_up(batches):
         for row, block in each_block(batches):
@@ -134,7 +134,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             totals = {c: np.zeros(len(keys), np.int64) for c in ("trained", "deleted")}
             for answer in row["answers"]:
                 for c, total in totals.items():
-                    total[cuts[answer["bucket"]]:cuts[answer["bucket"] + 1]] = unpack_bytes(answer[c], np.int64)
+                    total[cuts[answer["bucket"]]:cuts[answer["bucket"] + 1]] = unpack_planes(answer[c])
             ones, pairs = np.split(totals["trained"][place], 2)
             # The end token also stands before each document's first word.
             end = ones[-1:]
@@ -142,10 +142,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rest_ones, rest_pairs = np.split((totals["trained"] - totals["deleted"])[place], 2)
             held = fold == deleted
             yield pa.RecordBatch.from_pydict({
-                "ids": [pack_bytes(block.ids)], "bounds": [pack_bytes(bounds)], "ones": [pack_bytes(ones)],
-                "pairs": [pack_bytes(pairs)], "end": end, "vocabulary": [row["vocabulary"]],
+                "ids": [pack_bytes(block.ids)], "bounds": [pack_bytes(bounds)], "ones": [pack_planes(ones)],
+                "pairs": [pack_planes(pairs)], "end": end, "vocabulary": [row["vocabulary"]],
                 "tokens": [int((fold != held_out).sum())], "deleted_tokens": [int(held.sum())],
-                "held_ones": [pack_bytes(rest_ones[held])], "held_pairs": [pack_bytes(rest_pairs[held])]})
+                "held_ones": [pack_planes(rest_ones[held])], "held_pairs": [pack_planes(rest_pairs[held])]})
 
     answers = (blocks.mapInArrow(send, "bucket int, block long, keys binary, trained binary, deleted binary")
                .groupBy("bucket").applyInPandas(_add_up, "block long, bucket int, vocabulary long, trained binary, deleted binary")
@@ -160,7 +160,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def score(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, bounds, ones, pairs = (unpack_bytes(row[c], np.int64) for c in ("ids", "bounds", "ones", "pairs"))
+                ids, bounds = (unpack_bytes(row[c], np.int64) for c in ("ids", "bounds"))
+                ones, pairs = (unpack_planes(row[c]).astype(np.int64) for c in ("ones", "pairs"))
                 seen = np.concatenate([[row["end"]], ones[:-1]])
                 base = np.log10((ones + 1) / (tokens + vocabulary + 1))
                 model = np.log10((weights[_context(seen)] * _estimates(ones, pairs, seen, tokens, vocabulary)).sum(axis=1))

@@ -31,6 +31,7 @@ from tabml.operators.ranking import global_rank
 from tabml.session import materialize
 
 
+TOKEN_BLOCK = 1 << 19  # bytes of text whose words are looked up together
 WINDOW = 4096  # pieces that are packed together when sequences follow an order
 
 
@@ -164,7 +165,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, id_co
     """Every document's ids cut into pieces of at most ``capacity``, with a number of their own."""
     def cut(batches):
         encoder = WordEncoder.at(tokenizer)
-        for block in stream_blocks(batches):
+        for block in stream_blocks(batches, TOKEN_BLOCK):
             ids, bounds = encoder.encode(block, end)
             sizes = np.diff(bounds)
             count = -(-sizes // capacity)

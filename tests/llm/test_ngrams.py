@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tabml.llm import ngrams
-from tabml.llm.blocks import pack_ascending, pack_bytes, unpack_ascending, unpack_bytes
+from tabml.llm.blocks import pack_ascending, pack_planes, unpack_ascending, unpack_planes
 
 
 def test_counts_and_base_score_equal_brute_force(spark):
@@ -51,9 +51,9 @@ def test_model_beats_single_words_on_held_out_text(spark):
 def test_pairs_with_equal_low_bits_are_counted_apart():
     keys = np.array([6, 7, 6 | 1 << 32, 7 | 1 << 40, 6 | 1 << 47, 6 | 1 << 55], np.uint64)
     assert unpack_ascending(pack_ascending(keys)).tolist() == keys.tolist()
-    counts = pack_bytes(np.array([1, 20, 300, 4000, 50_000, 6], np.int32))
+    counts = pack_planes(np.array([1, 20, 300, 4000, 50_000, 6]))
     rows = pd.DataFrame([{"block": 0, "bucket": 0, "keys": pack_ascending(keys), "trained": counts, "deleted": counts}])
-    totals = unpack_bytes(ngrams._add_up(rows)["trained"][0], np.int64)
+    totals = unpack_planes(ngrams._add_up(rows)["trained"][0])
     assert totals.tolist() == [1, 20, 300, 4000, 50_000, 6]
 
 
