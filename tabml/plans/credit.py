@@ -271,18 +271,12 @@ def loan_forecast(spark: SparkSession, root: str, out_dir: str | None = None,
     return write_forecast(score(reloaded, user_features(t, 4, label_month=None)), f"{out_dir}/forecast")
 
 
-def loan_forecast_scoring(spark: SparkSession, root: str, model_path: str | None = None,
-                          out_dir: str | None = None) -> DataFrame:
-    """Score every borrower with a saved model and its scalers, without refitting.
-
-    When no model path is given, a model is first fitted and saved from the same
-    tables, as the training step of the forecast would."""
-    if model_path is None:
-        model_path = fresh_dir(spark, "loan-model")
-        loan_model_fit(spark, root, model_path)
-    out_dir = out_dir or fresh_dir(spark, "loan-scores")
+def loan_forecast_scoring(spark: SparkSession, root: str, model_path: str, out_dir: str | None = None) -> DataFrame:
+    """Score every borrower with the model and scalers that :func:`loan_model_fit` saved at
+    ``model_path``. Nothing is fitted, and the labels aren't read."""
     model = LinearModel.load(spark, model_path)
-    return write_forecast(score(model, user_features(load(spark, root, labels=False), 4, label_month=None)), out_dir)
+    features = user_features(load(spark, root, labels=False), 4, label_month=None)
+    return write_forecast(score(model, features), out_dir or fresh_dir(spark, "loan-scores"))
 
 
 def credit_feature_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
