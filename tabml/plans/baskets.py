@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.blocks import silhouette_values
+from tabml.operators.cluster_count import compare_cluster_counts
 from tabml.operators.clustering import cluster_profile, cluster_projection, distance_to_centre, kmeans
 from tabml.operators.decomposition import fit_pca
 from tabml.session import fresh_dir, materialize
@@ -142,6 +143,11 @@ def customer_segments_all(spark: SparkSession, root: str) -> DataFrame:
                             distance_to_centre(F.col("scores"), F.col("cluster"), centres).alias("dist"))
 
 
+def customer_segment_count(spark: SparkSession, root: str) -> DataFrame:
+    """How well the purchase profiles of all shoppers split into one to ten segments."""
+    return compare_cluster_counts(materialize(user_aisle_embedding(spark, root), "profiles"), "user_id", "scores")
+
+
 def check_references(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each basket table with ``reason``: NULL for a good row, else why it is bad.
 

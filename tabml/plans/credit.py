@@ -14,7 +14,7 @@ applied to features rebuilt over four months to forecast December.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import (decode_amount, decode_amount_long, floor_at_zero,
@@ -51,32 +51,41 @@ def _in_window(time_col: str, months: int, start: int = START_MONTH):
     return month_number(time_col), F.col("month").isNotNull() & (F.col("month") < F.lit(start + months))
 
 
-def clean_orders(orders: DataFrame, months: int) -> DataFrame:
-    """Purchase rows of the window with decoded money, imputed prices and the
-    row-level measures real_price, per_price and discount_ratio.
-
-    Missing price, quantity and discount count as 0. A price of 0 or less takes
-    the mean decoded non-zero price of its category among the kept rows.
-    """
+def decoded_orders(orders: DataFrame, months: int) -> DataFrame:
+    """Purchase rows of the window with decoded money. Missing price, quantity and discount count as 0."""
     month, keep = _in_window("buy_time", months)
-    rows = (orders.select("uid", "buy_time", "cate_id",
+    return (orders.select("uid", "buy_time", "cate_id",
                           F.coalesce("price", F.lit(0.0)).alias("price"),
                           F.coalesce("qty", F.lit(0)).alias("qty"),
                           F.coalesce("discount", F.lit(0.0)).alias("discount"))
             .withColumn("month", month).where(keep)
             .withColumn("price", decode_amount("price"))
             .withColumn("discount", decode_amount("discount")))
+
+
+def order_measures(rows: DataFrame) -> DataFrame:
+    """Add what was paid, the price of one piece and the share of the discount to priced purchase rows."""
+    gross = F.col("price") * F.col("qty")
+    return (rows.withColumn("real_price", floor_at_zero(gross - F.col("discount")))
+            .withColumn("per_price", safe_div(F.col("real_price") + F.col("discount"), F.col("qty")))
+            .withColumn("discount_ratio", F.lit(1.0) - safe_div(F.col("real_price"), gross)))
+
+
+def clean_orders(orders: DataFrame, months: int) -> DataFrame:
+    """Purchase rows of the window with decoded money, imputed prices and the
+    row-level measures real_price, per_price and discount_ratio.
+
+    A price of 0 or less takes the mean decoded non-zero price of its category among the kept rows.
+    """
+    rows = decoded_orders(orders, months)
     # Category means come from one aggregate (a row per category) joined back;
     # the join is broadcast at run time when the aggregate is small.
     cate_mean = (rows.where(F.col("price") != 0).groupBy("cate_id")
                  .agg(F.avg("price").alias("cate_mean_price")))
-    gross = F.col("price") * F.col("qty")
-    return (rows.join(cate_mean, "cate_id", "left")
-            .withColumn("price", F.when(F.col("price") <= 0, F.col("cate_mean_price"))
-                        .otherwise(F.col("price")))
-            .withColumn("real_price", floor_at_zero(gross - F.col("discount")))
-            .withColumn("per_price", safe_div(F.col("real_price") + F.col("discount"), F.col("qty")))
-            .withColumn("discount_ratio", F.lit(1.0) - safe_div(F.col("real_price"), gross))
+    priced = (rows.join(cate_mean, "cate_id", "left")
+              .withColumn("price", F.when(F.col("price") <= 0, F.col("cate_mean_price"))
+                          .otherwise(F.col("price"))))
+    return (order_measures(priced)
             .select("uid", "month", "cate_id", "qty", "price", "discount", "real_price",
                     "per_price", "discount_ratio"))
 
@@ -145,6 +154,13 @@ def label_rows(totals: DataFrame) -> DataFrame:
             .select("uid", "month", decode_amount_long("loan_sum").alias("loan_sum")))
 
 
+def with_differences(rows: DataFrame, months: Column) -> DataFrame:
+    """Decode the limit, and set spending against borrowing and borrowing against the limit."""
+    return (rows.withColumn("limit", decode_amount_long("limit"))
+            .withColumn("diff_mean", F.col("price_sum_month") - F.col("loan_sum_month"))
+            .withColumn("diff", F.col("loan_sum_month") * months - F.col("limit")))
+
+
 def user_features(t: dict[str, DataFrame], months: int = 3,
                   label_month: str | None = LABEL_MONTH) -> DataFrame:
     """One row per borrower with the 18 features over ``months`` months and, when
@@ -156,10 +172,8 @@ def user_features(t: dict[str, DataFrame], months: int = 3,
     users = t["credit_users"].select("uid", "age", "sex", "limit")
     out = (users.join(order_aggregates(t["credit_orders"], months), "uid", "left")
            .join(loan_aggregates(t["credit_loans"], months), "uid", "left")
-           .join(click_aggregates(t["page_clicks"], months), "uid", "left")
-           .withColumn("limit", decode_amount_long("limit"))
-           .withColumn("diff_mean", F.col("price_sum_month") - F.col("loan_sum_month"))
-           .withColumn("diff", F.col("loan_sum_month") * F.lit(float(months)) - F.col("limit")))
+           .join(click_aggregates(t["page_clicks"], months), "uid", "left"))
+    out = with_differences(out, F.lit(float(months)))
     cols = ["uid", *FEATURES]
     if label_month is not None:
         label = (label_rows(t["loan_totals"]).where(F.col("month") == label_month)
@@ -178,20 +192,24 @@ def feature_scaling(features: DataFrame) -> DataFrame:
     return features.sparkSession.createDataFrame(st.as_rows(), "feature string, mean double, std double")
 
 
+def fit_borrowing(train: DataFrame, label: str = "loan_sum", alpha: float = 1.0) -> LinearModel:
+    """Ridge regression of ``label`` on the features, all standardised with the statistics of ``train``."""
+    stats = fit_standard(train, [*FEATURES, label])  # features and target in one pass
+    x_stats = StandardStats(tuple(FEATURES), stats.means[:-1], stats.stds[:-1])
+    y_stats = StandardStats((label,), stats.means[-1:], stats.stds[-1:])
+    return fit_ridge(train, FEATURES, label, x_stats, y_stats, alpha)
+
+
 def fit_forecast_model(features: DataFrame, seed: int = SEED, alpha: float = 1.0,
                        test_share: float = 0.25) -> tuple[LinearModel, float]:
-    """Ridge on the training part, standardised with the training part's
-    statistics; returns the model and its holdout MSE in ``loan_sum`` units."""
+    """The borrowing model of the training part, and its holdout MSE in ``loan_sum`` units."""
     # The split counts its input by hash, and the fit reads it four times (scalers, moments,
     # error, scoring). It is written once, so the logs are aggregated only once.
     features = materialize(features, "credit-features")
     split = holdout_split(features, ["uid"], seed, test_share)
     train = split.where(~F.col("in_test"))
     test = split.where(F.col("in_test"))
-    stats = fit_standard(train, [*FEATURES, "loan_sum"])  # features and target in one pass
-    x_stats = StandardStats(tuple(FEATURES), stats.means[:-1], stats.stds[:-1])
-    y_stats = StandardStats(("loan_sum",), stats.means[-1:], stats.stds[-1:])
-    model = fit_ridge(train, FEATURES, "loan_sum", x_stats, y_stats, alpha)
+    model = fit_borrowing(train, alpha=alpha)
     mse = test.agg(F.avg(F.pow(model.predict() - F.col("loan_sum"), 2))).first()[0]
     return model, float(mse or 0.0)
 
@@ -200,10 +218,14 @@ def model_fit_report(spark: SparkSession, model: LinearModel, mse: float) -> Dat
     return spark.createDataFrame([*model.weight_rows(), ("holdout_mse", mse)], "name string, value double")
 
 
+def forecast_amount(model: LinearModel) -> Column:
+    """The model's forecast in money units, raised to 0 when negative."""
+    return F.greatest(F.coalesce(model.predict(), F.lit(0.0)), F.lit(0.0))
+
+
 def score(model: LinearModel, features: DataFrame) -> DataFrame:
     """Forecast per borrower in ``loan_sum`` units, raised to 0 when negative."""
-    return features.select("uid", F.greatest(F.coalesce(model.predict(), F.lit(0.0)),
-                                             F.lit(0.0)).alias("12_loan_sum"))
+    return features.select("uid", forecast_amount(model).alias("12_loan_sum"))
 
 
 def write_forecast(forecast: DataFrame, path: str) -> DataFrame:
@@ -311,6 +333,14 @@ def validate_logs(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def monthly_borrowing(loans: DataFrame) -> DataFrame:
+    """What each user borrowed in each month (``yyyy-MM``), as ``borrowed``. Copies of a loan
+    count once, loans without a readable time not at all."""
+    readable = F.try_to_timestamp("loan_time", F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return (loans.where(readable).distinct().groupBy("uid", year_month("loan_time").alias("month"))
+            .agg(F.coalesce(F.sum(decode_amount_long("loan_amount")), F.lit(0)).alias("borrowed")))
+
+
 def reconcile_labels(totals: DataFrame, loans: DataFrame) -> DataFrame:
     """Set each user's monthly borrowing label beside the sum of their logged loans.
 
@@ -318,10 +348,8 @@ def reconcile_labels(totals: DataFrame, loans: DataFrame) -> DataFrame:
     readable time not at all. A side without rows is null; ``status`` tells which side that is,
     or whether the sums match."""
     labels = label_rows(totals).select("uid", "month", F.col("loan_sum").alias("label_sum"), F.lit(True).alias("_label"))
-    readable = F.try_to_timestamp("loan_time", F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    logged = (loans.where(readable).distinct().withColumn("month", year_month("loan_time"))
-              .join(totals.select("month").distinct(), "month", "left_semi").groupBy("uid", "month")
-              .agg(F.coalesce(F.sum(decode_amount_long("loan_amount")), F.lit(0)).alias("log_sum"), F.lit(True).alias("_log")))
+    logged = (monthly_borrowing(loans).join(totals.select("month").distinct(), "month", "left_semi")
+              .select("uid", "month", F.col("borrowed").alias("log_sum"), F.lit(True).alias("_log")))
     status = (F.when(F.col("_log").isNull(), "label_only").when(F.col("_label").isNull(), "log_only")
               .when(F.col("label_sum").eqNullSafe(F.col("log_sum")), "match").otherwise("differs"))
     return (labels.join(logged, ["uid", "month"], "full")
