@@ -87,6 +87,11 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(t), F.lit(TOKEN_PATTERN), 0)
 
 
+def join_tokens(words: str | Column) -> Column:
+    """A list of words as one text, with a space between them."""
+    return F.array_join(col_(words), " ")
+
+
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 64-bit pseudo-random value of ``seed`` and the key columns.
 

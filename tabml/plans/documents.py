@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import join_tokens
 from tabml.operators.bayes import fit_naive_bayes
 from tabml.operators.metrics import classification_report
 from tabml.operators.ranking import holdout_split
-from tabml.operators.segmentation import segmenter, unspaced
-from tabml.operators.text import fit_tfidf, idf_table, term_counts, term_counts_of, tfidf, tokenize, vocabulary
+from tabml.operators.segmentation import segment
+from tabml.operators.text import fit_tfidf, idf_table, term_counts, tfidf, tokenize, vocabulary
 from tabml.session import materialize
 from tabml.sources.tables import read_table, spread
 
@@ -43,22 +44,15 @@ def fixed_split_predictions(spark: SparkSession, root: str) -> DataFrame:
     return classify(train, test)
 
 
-def _unspaced_docs(spark: SparkSession, root: str) -> DataFrame:
-    texts = read_table(spark, root, "unspaced_texts").withColumnRenamed("text_id", "doc_id")
-    return spread(texts, "doc_id")
-
-
 def segmented(spark: SparkSession, root: str) -> DataFrame:
-    """Each unspaced text split into words of the table ``word_lexicon``. The counts of a word
-    that is listed more than once add up."""
-    lexicon = read_table(spark, root, "word_lexicon").where("word is not null").groupBy("word").agg(F.sum("freq").alias("freq"))
-    seg = segmenter(lexicon)
-    return _unspaced_docs(spark, root).select("doc_id", seg(unspaced(F.col("text"))).alias("words"))
+    """Each unspaced text cut into words of the table ``word_lexicon``, as a list and as a spaced text."""
+    words = segment(read_table(spark, root, "unspaced_texts"), read_table(spark, root, "word_lexicon"))
+    return words.withColumn("spaced", join_tokens("words"))
 
 
 def _segmented_counts(spark: SparkSession, root: str) -> DataFrame:
-    words = segmented(spark, root).select("doc_id", F.filter("words", lambda w: F.length(w) >= 2).alias("words"))
-    return term_counts_of(words, "doc_id", "words")
+    """Term counts of the spaced texts; words of one character are no terms."""
+    return term_counts(segmented(spark, root).withColumnRenamed("text_id", "doc_id"), "doc_id", "spaced")
 
 
 # --- jobs over a folder of tables --------------------------------------------------------
@@ -99,7 +93,7 @@ def text_classification(spark: SparkSession, root: str, seed: int = SEED) -> Dat
 
 
 def segment_unspaced_text(spark: SparkSession, root: str) -> DataFrame:
-    """``(doc_id, words)`` of every unspaced text, by the supplied lexicon."""
+    """The words of every text without spaces, by the supplied lexicon."""
     return segmented(spark, root)
 
 
@@ -109,4 +103,4 @@ def segmented_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def segmented_tfidf(spark: SparkSession, root: str) -> DataFrame:
     counts = materialize(_segmented_counts(spark, root), "segmented-counts")
-    return tfidf(counts, fit_tfidf(counts, "doc_id", _unspaced_docs(spark, root).count()), "doc_id")
+    return tfidf(counts, fit_tfidf(counts, "doc_id", read_table(spark, root, "unspaced_texts").count()), "doc_id")

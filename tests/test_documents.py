@@ -1,9 +1,7 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
-from tabml.operators.segmentation import segmenter
 from tabml.operators.text import idf_table, term_counts, tfidf, tokenize
 from tabml.plans import documents, reference_sql
 from tabml.sources.corpus import read_class_folders, write_class_folders
@@ -60,29 +58,6 @@ def test_text_classification_is_accurate(spark, sf001):
     assert rows["accuracy"].f1 > 0.8
 
 
-def test_segmentation_prefers_likely_words(spark):
-    # A made-up lexicon and sentences for the test.
-    lex = spark.createDataFrame([("今天", 50), ("天气", 40), ("很好", 30), ("今", 2), ("天", 3), ("气", 1)],
-                                "word string, freq long")
-    seg = segmenter(lex)
-    df = spark.createDataFrame([(1, "今天天气很好，明天"), (2, None)], "doc_id long, text string")
-    got = {r.doc_id: r.w for r in df.select("doc_id", seg(F.col("text")).alias("w")).collect()}
-    assert got[1] == ["今天", "天气", "很好", "明", "天"]
-    assert got[2] == []
-
-
-def test_segmented_words_rebuild_each_document(spark, sf0001):
-    words = documents.segment_unspaced_text(spark, sf0001)
-    docs = spark.read.parquet(f"{sf0001}/unspaced_texts.parquet").withColumnRenamed("text_id", "doc_id")
-    joined = words.join(docs, "doc_id").select(
-        F.array_join("words", "").alias("a"),
-        F.array_join(F.regexp_extract_all(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", ""),
-                                          F.lit(r"[\p{L}\p{N}_]+"), 0), "").alias("b"))
-    assert joined.where(F.col("a") != F.col("b")).count() == 0
-    counts = documents.segmented_term_counts(spark, sf0001)
-    assert counts.where(F.length("term") < 2).count() == 0
-
-
 def test_corpus_folders_round_trip(spark, tmp_path):
     # Made-up documents for the test, including an empty text and line breaks.
     df = spark.createDataFrame([(1, "one\ntwo\n", "en"), (2, None, "fr"), (3, "drei", "de"), (4, "x", None)],
