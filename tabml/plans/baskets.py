@@ -49,6 +49,8 @@ def wide_counts(counts: DataFrame) -> tuple[DataFrame, list[str]]:
     as a pivot's column list would.
     """
     names = [r[0] for r in counts.select("aisle").distinct().orderBy("aisle").collect()]
+    if not names:
+        return counts.select("user_id", F.array().cast("array<bigint>").alias("counts")), names
     idx = F.create_map(*[x for i, a in enumerate(names) for x in (F.lit(a), F.lit(i))])
     per_user = (counts.groupBy("user_id")
                 .agg(F.map_from_entries(F.collect_list(F.struct(idx[F.col("aisle")], F.col("n"))))

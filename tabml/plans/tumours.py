@@ -7,7 +7,9 @@ cleaned table types every score as an integer and drops incomplete rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.decomposition import fit_pca, vector_of
@@ -89,6 +91,34 @@ def diagnosis_report(raw: DataFrame, seed: int = SEED) -> DataFrame:
     return classification_report(pred, "tumour_class", "predicted", CLASS_NAMES, [BENIGN, MALIGNANT])
 
 
+def cross_fitted(rows: DataFrame, folds: int = 5) -> DataFrame:
+    """Every clean sample's ``probability`` of malignancy, by a model that hasn't seen its fold. Samples
+    with the same code share a fold."""
+    rows = materialize(rows.withColumn("_fold", F.pmod("sample_code", F.lit(folds))), "tumour-folds")
+    return reduce(DataFrame.unionByName, [
+        score(fit_diagnosis(rows.where(F.col("_fold") != f)), rows.where(F.col("_fold") == f)) for f in range(folds)])
+
+
+def recall_curve(scored: DataFrame) -> DataFrame:
+    """Missed malignant samples and false alarms at every cut-off from 1 to 99 percent."""
+    cutoffs = F.sequence(F.lit(1), F.lit(99))
+    # A sample is flagged at all cut-offs below its probability, so their number says which.
+    flagged_at = F.size(F.filter(cutoffs, lambda c: F.col("probability") > c / F.lit(100.0)))
+    counts = (scored.groupBy(flagged_at.alias("cuts")).agg(F.count_if(F.col("tumour_class") == MALIGNANT).alias("malignant"),
+                                                           F.count_if(F.col("tumour_class") == BENIGN).alias("benign")))
+    counts = counts.select("*", F.explode(cutoffs).alias("cutoff"))  # 100 rows at most before this
+    flagged = F.col("cuts") >= F.col("cutoff")
+
+    def total(column: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(column)).otherwise(0))
+
+    caught, alarms = total("malignant", flagged), total("benign", flagged)
+    return counts.groupBy("cutoff").agg(
+        total("malignant", ~flagged).alias("missed"), alarms.alias("false_alarms"),
+        F.coalesce(F.try_divide(caught, F.sum("malignant")), F.lit(0.0)).alias("recall"),
+        F.coalesce(F.try_divide(caught, caught + alarms), F.lit(0.0)).alias("precision"))
+
+
 def diagnosis_from_csv(spark: SparkSession, path: str, seed: int = SEED) -> DataFrame:
     """Whole job from the raw headerless file."""
     return diagnosis_report(read_headerless_csv(spark, path), seed)
@@ -118,6 +148,11 @@ def tumour_logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(model.weight_rows(), "name string, weight double")
 
 
+def diagnosis_recall_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What each probability cut-off of the diagnosis misses, and how many false alarms it costs."""
+    return recall_curve(cross_fitted(_clean(spark, root)))
+
+
 def diagnosis_model_reload(spark: SparkSession, root: str, seed: int = SEED,
                            model_path: str | None = None) -> DataFrame:
     """Fit the diagnosis model on the training part, save it with its scaler,
