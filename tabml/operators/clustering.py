@@ -20,7 +20,7 @@ def _centre_lit(c) -> Column:
     return F.array(*[F.lit(float(v)) for v in c])
 
 
-def _nearest(vec: Column, centres: np.ndarray) -> Column:
+def nearest_centre(vec: Column, centres: np.ndarray) -> Column:
     """0-based index of the nearest centre; ties go to the smallest index."""
     d = F.array(*[squared_distance(vec, _centre_lit(c)) for c in centres])
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
@@ -59,7 +59,7 @@ def kmeans(df: DataFrame, vector: str, k: int = 4, seed: int = 1, max_iter: int
         centres = np.vstack([centres, np.repeat(centres[:1], k - len(centres), axis=0)])
     vec = F.col(vector)
     for _ in range(max_iter):
-        assigned = base.withColumn(cluster, _nearest(vec, centres))
+        assigned = base.withColumn(cluster, nearest_centre(vec, centres))
         means, sizes = _means(assigned, vector, cluster, centres)
         missing = [i for i in range(k) if sizes.get(i, 0) == 0]
         if missing:
@@ -72,14 +72,14 @@ def kmeans(df: DataFrame, vector: str, k: int = 4, seed: int = 1, max_iter: int
                 means[i] = np.asarray(r[vector], dtype=float)
             centres = means
             continue
-        moved = assigned.where(_nearest(vec, means) != F.col(cluster)).limit(1).count()
+        moved = assigned.where(nearest_centre(vec, means) != F.col(cluster)).limit(1).count()
         centres = means
         if moved == 0:
             break
     else:
         raise RuntimeError(f"k-means has not converged after {max_iter} steps")
     centres = centres[sorted(range(k), key=lambda i: tuple(centres[i]))]
-    return base.withColumn(cluster, _nearest(vec, centres)), centres
+    return base.withColumn(cluster, nearest_centre(vec, centres)), centres
 
 
 def _dist_to(vec: Column, idx: Column, centres: np.ndarray) -> Column:

@@ -30,14 +30,18 @@ def load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, t) for t in BASKET_TABLES}
 
 
+def order_aisle_counts(lines: DataFrame, products: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Order lines per ``(order_id, aisle name)``."""
+    return (lines.select("order_id", "product_id")
+            .join(products.select("product_id", "aisle_id"), "product_id")
+            .join(aisles.select("aisle_id", "aisle"), "aisle_id")
+            .groupBy("order_id", "aisle").agg(F.count(F.lit(1)).alias("n")))
+
+
 def user_aisle_counts(lines: DataFrame, products: DataFrame, orders: DataFrame,
                       aisles: DataFrame) -> DataFrame:
     """Joined order lines per ``(user_id, aisle name)``; only pairs with n > 0."""
-    per_order = (lines.select("order_id", "product_id")
-                 .join(products.select("product_id", "aisle_id"), "product_id")
-                 .join(aisles.select("aisle_id", "aisle"), "aisle_id")
-                 .groupBy("order_id", "aisle").agg(F.count(F.lit(1)).alias("n")))
-    return (per_order.join(orders.select("order_id", "user_id"), "order_id")
+    return (order_aisle_counts(lines, products, aisles).join(orders.select("order_id", "user_id"), "order_id")
             .groupBy("user_id", "aisle").agg(F.sum("n").cast("bigint").alias("n")))
 
 
