@@ -1,11 +1,14 @@
 """Keyed Parquet tables maintained by merges.
 
-A table is a folder of numbered versions, ``v00000001``, ``v00000002``, ... Each
-merge reads the newest committed version (one whose write finished with a
-``_SUCCESS`` marker), merges new rows into it and writes the next version. A
-merge whose version number is fixed by the caller (a streaming micro-batch id)
-is idempotent: re-running it after a failure rewrites the same version from the
-same base, so rows are neither lost nor counted twice.
+The rows of a table lie in a fixed number of buckets by the hash of their key. A merge reads and
+writes only the buckets that its new rows fall into; the files of all others stay as they are. It
+then commits a small list that names the current folder of every bucket. Readers follow the newest
+committed list, so they see a merge as a whole or not at all.
+
+A merge whose version number is fixed by the caller (a streaming micro-batch id) is idempotent: if a
+failure makes it run again after its commit, nothing changes, so rows are neither lost nor counted
+twice. One writer at a time is assumed. Replaced bucket folders are kept for readers of earlier
+versions.
 
 Two merge kinds are offered: *replace* (an upsert: a key's row is replaced by
 the new one) and *add* (numeric columns of equal keys are summed), which keeps
@@ -14,69 +17,81 @@ running counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.session import list_dirs, path_exists
+from tabml.session import list_dirs, materialize, path_exists
+
+BUCKETS = 32
+LIST = "bucket int, folder string"
 
 
-def _version_name(v: int) -> str:
-    return f"v{v:08d}"
+def _newest(spark: SparkSession, path: str, at_most: int | None = None) -> tuple[int, list[str | None]]:
+    """Number of the newest committed version and the folder of each of its buckets; 0 and no bucket when none."""
+    for name in reversed(list_dirs(spark, f"{path}/versions")):
+        number = int(name[1:].partition("-")[0])
+        if (at_most is None or number <= at_most) and path_exists(spark, f"{path}/versions/{name}/_SUCCESS"):
+            rows = spark.read.schema(LIST).parquet(f"{path}/versions/{name}").collect()
+            return number, [r["folder"] for r in sorted(rows, key=lambda r: r["bucket"])]
+    return 0, []
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, path):
-        if name.startswith("v") and name[1:].isdigit() and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append(int(name[1:]))
-    return sorted(out)
+def _read(spark: SparkSession, path: str, folders: list[str | None], schema) -> DataFrame:
+    used = [f"{path}/{f}" for f in folders if f]
+    return spark.read.schema(schema).parquet(*used) if used else spark.createDataFrame([], schema)
 
 
 def read_version(spark: SparkSession, path: str, schema, at_most: int | None = None) -> DataFrame:
     """Rows of the newest committed version (at most ``at_most``); empty when none."""
-    versions = [v for v in committed_versions(spark, path) if at_most is None or v <= at_most]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{_version_name(versions[-1])}")
-
-
-def _write(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{_version_name(version)}")
+    return _read(spark, path, _newest(spark, path, at_most)[1], schema)
+
+
+def _merge(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], version: int | None, buckets: int,
+           combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    done, folders = _newest(spark, path)
+    if version is not None and version <= done:
+        return version
+    folders = folders or [None] * buckets
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(len(folders))).cast("int")
+    new = materialize(updates.withColumn("_bucket", bucket), "updates")
+    touched = [r[0] for r in new.select("_bucket").distinct().collect()]
+    if touched:
+        old = _read(spark, path, [folders[b] for b in touched], updates.schema)
+        written = f"rows/{uuid.uuid4().hex}"
+        (combine(old, new.drop("_bucket")).withColumn("_bucket", bucket).repartition("_bucket")
+         .write.partitionBy("_bucket").parquet(f"{path}/{written}"))
+        for b in touched:
+            folders[b] = f"{written}/_bucket={b}"
+    version = version or done + 1
+    (spark.createDataFrame(list(enumerate(folders)), LIST).coalesce(1)
+     .write.parquet(f"{path}/versions/v{version:010d}-{uuid.uuid4().hex}"))
+    return version
 
 
 def merge_replace(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                  version: int | None = None) -> int:
+                  version: int | None = None, buckets: int = BUCKETS) -> int:
     """Upsert ``updates`` by ``keys``: present keys get the new row, new keys are
-    inserted, nothing is deleted. ``updates`` must hold each key once. Returns
-    the version written."""
-    keys = list(keys)
-    base_v = None if version is None else version - 1
-    base = read_version(spark, path, updates.schema, base_v)
-    kept = base.join(updates.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updates.select(*base.columns))
-    if version is None:
-        done = committed_versions(spark, path)
-        version = (done[-1] if done else 0) + 1
-    _write(merged, path, version)
-    return version
+    inserted, nothing is deleted. ``updates`` must hold each key once and have the table's
+    schema. ``buckets`` counts for a new table only. Returns the version written."""
+
+    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+        present = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        return old.join(present, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys], "left_anti").unionByName(new)
+
+    return _merge(spark, path, updates, list(keys), version, buckets, replace)
 
 
 def merge_add(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-              version: int | None = None) -> int:
+              version: int | None = None, buckets: int = BUCKETS) -> int:
     """Add ``updates`` into the table: numeric columns of equal keys are summed
-    (a NULL counts as 0). ``updates`` must hold each key once."""
-    keys = list(keys)
-    values = [c for c in updates.columns if c not in keys]
-    base_v = None if version is None else version - 1
-    base = read_version(spark, path, updates.schema, base_v)
-    merged = (base.alias("b").join(updates.alias("u"), keys, "full")
-              .select(*keys, *[(F.coalesce(F.col(f"b.{c}"), F.lit(0)) +
-                                F.coalesce(F.col(f"u.{c}"), F.lit(0))).cast(updates.schema[c].dataType).alias(c)
-                               for c in values]))
-    if version is None:
-        done = committed_versions(spark, path)
-        version = (done[-1] if done else 0) + 1
-    _write(merged, path, version)
-    return version
+    (a NULL counts as 0). Otherwise like :func:`merge_replace`."""
+    sums = [F.coalesce(F.sum(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
+            for f in updates.schema.fields if f.name not in keys]
+
+    def add(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy(*keys).agg(*sums)
+
+    return _merge(spark, path, updates, list(keys), version, buckets, add)
