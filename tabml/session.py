@@ -70,17 +70,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def empty_files(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the zero-length files below ``path`` (file sources skip them,
-    since an empty file yields no input split)."""
+def to_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, with the cluster's default file system where it names none."""
     fs, jpath = _fs(spark, path)
-    out = []
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        if st.getLen() == 0 and not st.getPath().getName().startswith(("_", ".")):
-            out.append(st.getPath().toString())
-    return out
+    return fs.makeQualified(jpath).toUri().toString()
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabml.operators.text import idf_table, term_counts, tfidf, tokenize
 from tabml.plans import documents, reference_sql
@@ -73,3 +74,21 @@ def test_class_names_survive_as_they_are(spark, tmp_path):
     root = f"file://{tmp_path}/corpus"
     write_class_folders(df, root, "doc_id", "text", "lang")
     assert {r.doc_id: r.label_name for r in read_class_folders(spark, root).collect()} == {1: "c++", 2: "50%", 3: "x y"}
+
+
+def test_folder_corpus_by_uri_and_what_a_failed_task_leaves(spark, tmp_path):
+    root = tmp_path / "a folder"
+    df = spark.createDataFrame([(1, "old", "en"), (2, "", "en"), (3, "line\r\nline\n", "de"), (None, "x", "en"), (4, "x", None)],
+                               "doc_id long, text string, lang string")
+    for _ in range(2):  # a task that runs again replaces its files
+        write_class_folders(df, f"file:{root}", "doc_id", "text", "lang")
+    write_class_folders(df.where("doc_id = 1").withColumn("text", F.lit("new")), str(root), "doc_id", "text", "lang")
+    (root / "en" / ".unfinished").write_text("ne")  # made up: what a task leaves that dies while it writes
+    (root / "empty class").mkdir()
+    (root / "_SUCCESS").touch()
+    got = sorted(tuple(r) for r in read_class_folders(spark, f"file:{root}").collect())
+    assert got == [(1, "new", 1, "en"), (2, "", 1, "en"), (3, "line\r\nline\n", 0, "de")]
+
+
+def test_folder_corpus_without_documents(spark, tmp_path):
+    assert read_class_folders(spark, str(tmp_path)).collect() == []
