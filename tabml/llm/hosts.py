@@ -25,7 +25,7 @@ class Rule(NamedTuple):
     path: str
 
 
-# Endings below which domains are registered by the second label from the right.
+# Common suffixes of two labels, for callers without a full list. A last label is always a suffix.
 TWO_LABEL_SUFFIXES = ["ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "com.mx", "org.uk"]
 
 
@@ -37,13 +37,32 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(text, pattern, 2)
 
 
-def _levels(df: DataFrame) -> DataFrame:
-    """Add the registered domain and the suffix of ``host``."""
-    two = F.substring_index("host", ".", -2)
-    is_two = two.isin(TWO_LABEL_SUFFIXES)
-    return df.withColumns({
-        "domain": F.when(is_two, F.substring_index("host", ".", -3)).otherwise(two),
-        "suffix": F.when(is_two, two).otherwise(F.substring_index("host", ".", -1))})
+def site_levels(df: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Add the registered ``domain`` and the ``suffix`` of every ``host`` (unique in ``df``).
+
+    ``suffixes`` has the rules of the public suffix list in its column ``suffix``: names such as
+    ``co.uk``, ``*.ck`` for every name below, ``!www.ck`` for exceptions; comment lines don't count.
+    The longest rule that fits wins, exceptions first. Without one the last label is the suffix."""
+    if suffixes is None:
+        suffixes = df.sparkSession.createDataFrame([(s,) for s in TWO_LABEL_SUFFIXES], "suffix string")
+    rules = (suffixes.select(F.lower(F.trim("suffix")).alias("rule"))
+             .where(~F.col("rule").startswith("//") & (F.col("rule") != "")).distinct())
+    longest = rules.agg(F.max(F.size(F.split("rule", r"\."))).alias("n")).first()["n"] or 1
+    endings = []
+    for n in range(1, longest + 1):
+        ending = F.substring_index("host", ".", -n)
+        names = [(ending, 0, n)]
+        if n > 1:
+            names += [(F.concat(F.lit("*."), F.substring_index("host", ".", 1 - n)), 0, n),
+                      (F.concat(F.lit("!"), ending), 1, n - 1)]
+        enough = F.size(F.split("host", r"\.")) >= n
+        endings += [F.struct(F.when(enough, name).alias("rule"), F.lit(first).alias("first"), F.lit(labels).alias("labels"))
+                    for name, first, labels in names]
+    fitting = (df.select("host", F.inline(F.array(*endings))).join(rules, "rule")
+               .groupBy("host").agg(F.max(F.struct("first", "labels"))["labels"].alias("_labels")))
+    return (df.join(fitting, "host", "left").withColumn("_labels", F.coalesce("_labels", F.lit(1)))
+            .withColumns({"domain": F.expr("substring_index(host, '.', -_labels - 1)"),
+                          "suffix": F.expr("substring_index(host, '.', -_labels)")}).drop("_labels"))
 
 
 def _strength(groups: DataFrame) -> float:
@@ -62,16 +81,17 @@ def _shrunk(groups: DataFrame, *keep: str) -> DataFrame:
     return groups.select(*keep, ((F.col("good") + strength * F.col("prior")) / (F.col("n") + strength)).alias("mean"))
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64, suffixes: DataFrame | None = None) -> DataFrame:
     """Posterior share of good pages for every row of ``hosts`` (column ``host``, unique).
 
     ``outcomes`` holds labelled pages: ``host`` and ``good`` (boolean; missing ones are left
     out). Returns ``host``, ``labelled``, ``mean``, ``low`` and ``high``, the ends of the
     interval of ``z`` standard deviations. A host without labels gets its domain's mean, or
-    its suffix's, or the corpus's. Without any label all means are one half.
+    its suffix's, or the corpus's. Without any label all means are one half. For ``suffixes`` see
+    :func:`site_levels`.
     """
-    by_host = materialize(_levels(outcomes.where("host is not null and good is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum(F.col("good").cast("long")).alias("good"))), "hosts")
+    by_host = materialize(site_levels(outcomes.where("host is not null and good is not null").groupBy("host").agg(
+        F.count("*").alias("n"), F.sum(F.col("good").cast("long")).alias("good")), suffixes), "hosts")
     total = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     n, good = by_host.agg(*total).first()
     corpus = ((good or 0) + 1) / ((n or 0) + 2)
@@ -79,7 +99,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64) -> D
     domains = _shrunk(by_host.groupBy("domain", "suffix").agg(*total)
                       .join(suffixes.withColumnRenamed("mean", "prior"), "suffix"), "domain")
     strength = _strength(by_host.join(domains.withColumnRenamed("mean", "prior"), "domain"))
-    known = (_levels(hosts.select("host")).join(by_host.select("host", "n", "good"), "host", "left")
+    known = (site_levels(hosts.select("host"), suffixes).join(by_host.select("host", "n", "good"), "host", "left")
              .join(domains.withColumnRenamed("mean", "of_domain"), "domain", "left")
              .join(suffixes.withColumnRenamed("mean", "of_suffix"), "suffix", "left"))
     labelled = F.coalesce("n", F.lit(0))
@@ -92,18 +112,21 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.64) -> D
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], id_col: str = "page_id",
-               url_col: str = "url", least_good: float = 0.5, z: float = 1.64) -> DataFrame:
+               url_col: str = "url", least_good: float = 0.5, z: float = 1.64,
+               suffixes: DataFrame | None = None) -> DataFrame:
     """Allow or block every page: by the longest rule that fits its URL, else by its host's
     reputation among ``outcomes`` (``url`` and ``good``).
 
     Returns one row per page: the id column, ``host``, ``path``, ``rule`` (or null),
     ``verdict``, and the reputation's ``mean`` and ``high``. A page without a host is judged
-    like an unknown host. An empty table gives an empty result.
+    like an unknown host. Repeated rows are judged each, URLs of any length whole, and further columns
+    of ``pages`` are left out. An empty table gives an empty result. ``suffixes`` tells where domains are
+    registered (see :func:`site_levels`).
     """
     host, path = url_parts(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     labelled = outcomes.select(url_parts(F.col("url"))[0].alias("host"), F.col("good").cast("boolean").alias("good"))
-    reputation = host_reputation(parts.select("host").distinct(), labelled, z)
+    reputation = host_reputation(parts.select("host").distinct(), labelled, z, suffixes)
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path)
