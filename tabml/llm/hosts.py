@@ -25,6 +25,8 @@ class Rule(NamedTuple):
     path: str
 
 
+HOST_SHARES = 16  # join keys over which a host's pages are dealt
+
 # Common suffixes of two labels, for callers without a full list. A last label is always a suffix.
 TWO_LABEL_SUFFIXES = ["ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "com.mx", "org.uk"]
 
@@ -132,5 +134,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], id_col:
         fits = ((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path)
         rule, verdict = F.when(fits, r.host + r.path).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
     learned = F.when(F.col("high") < least_good, "block").otherwise("allow")
-    return parts.join(reputation, "host").select(
+    # A host may hold a large part of all pages: its pages are dealt over several join keys.
+    parts = parts.withColumn("_deal", F.pmod(F.xxhash64(id_col, "path"), F.lit(HOST_SHARES)))
+    reputation = reputation.withColumn("_deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_SHARES - 1).cast("long"))))
+    return parts.join(reputation, ["host", "_deal"]).select(
         id_col, "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"), "mean", "high")
