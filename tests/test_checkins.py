@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabml.plans import checkins, reference_sql
+from tabml.operators import nearby
 from tabml.operators.blocks import nearest
 from tabml.operators.cells import cut_cells, nearest_by_cells
 from tests.oracle import assert_same
@@ -115,3 +116,28 @@ def test_few_cells_are_near_a_point():
     which, found = cells.within(pts[:1000], np.full(1000, 0.01))
     assert len(found) < 3 * 1000
     assert set(zip(range(1000), cells.of(pts[:1000]))) <= set(zip(which.tolist(), found.tolist()))
+
+
+def test_search_in_memory_compares_few_pairs(monkeypatch):
+    rng = np.random.default_rng(6)
+    points, rows = rng.random((2000, 4)), rng.random((20_000, 4))
+    compared = []
+    monkeypatch.setattr(nearby, "squares", lambda a, b, all_of=nearby.squares: compared.append(len(a) * len(b)) or all_of(a, b))
+    which, found, dist = nearby.closest(points, rows, 5)
+    assert sum(compared) < len(points) * len(rows) / 8
+    for i in range(0, 2000, 100):
+        away = np.square(rows - points[i]).sum(axis=1)
+        assert found[which == i].tolist() == np.argsort(away, kind="stable")[:5].tolist()
+
+
+def test_search_by_cells_stays_inside_boxes(spark):
+    pts = np.random.default_rng(9).integers(0, 40, (1500, 3)) / 4
+    df = spark.createDataFrame([(i, 0, p.tolist(), [p[0] - 1, p[1] - 1, p[0] + 1, p[1] + 1]) for i, p in enumerate(pts)],
+                               "id long, lab int, v array<double>, box array<double>")
+    mine = {}
+    for r in nearest_by_cells(df, df, "id", "id", "lab", "v", 4, box="box", cell_rows=100).collect():
+        mine.setdefault(r.id, []).append((r["rank"], r.neighbour_id))
+    for i, p in enumerate(pts):
+        inside = np.flatnonzero(((pts[:, :2] >= p[:2] - 1) & (pts[:, :2] < p[:2] + 1)).all(axis=1))
+        want = sorted(inside, key=lambda j: (float(np.sum((pts[j] - p) ** 2)), j))[:4]
+        assert sorted(mine[i]) == list(enumerate(want, 1))
