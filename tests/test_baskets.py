@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.operators import blocks
 from tabml.plans import baskets, embeddings, reference_sql
 from tabml.session import materialize
 from tests.oracle import assert_same
@@ -91,3 +92,20 @@ def test_crosstab_columns_keep_names_that_differ_in_case(spark, tmp_path):
     table = pq.read_table(tmp_path / "wide").sort_by("user_id")
     assert table.column_names == ["user_id", "Tea", "tea", "été & co"]
     assert [list(r.values()) for r in table.to_pylist()] == [[1, 2, 3, 0], [2, 0, 0, 1]]
+
+
+def test_every_pair_of_blocks_meets_once_in_the_exact_silhouette(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(c, 1, (100, 5)) for c in (0, 3, 1000)])
+    x[50:60], x[70] = x[40], x[71] + 1e-9  # copies and near copies, far from the others' mean
+    own = np.repeat([0, 1, 2], 100)
+    own[:5] = 1
+    df = spark.createDataFrame([(i, int(c), v.tolist()) for i, (c, v) in enumerate(zip(own, x))], "id long, c int, v array<double>")
+    sums = blocks.cluster_distance_sums(df, df, "id", "id", "c", "v", block_rows=60)
+    dist = np.sqrt(np.square(x[:, None] - x).sum(axis=2))
+    got = {(r.id, r.ref_cluster): (r.dsum, r.n) for r in sums.collect()}
+    assert len(got) == 900
+    for (i, c), (total, n) in got.items():
+        assert n == (own == c).sum() and total == pytest.approx(dist[i, own == c].sum(), rel=1e-9)
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" not in plan
