@@ -132,7 +132,7 @@ def test_search_in_memory_compares_few_pairs(monkeypatch):
 
 def test_search_by_cells_stays_inside_boxes(spark):
     pts = np.random.default_rng(9).integers(0, 40, (1500, 3)) / 4
-    df = spark.createDataFrame([(i, 0, p.tolist(), [p[0] - 1, p[1] - 1, p[0] + 1, p[1] + 1]) for i, p in enumerate(pts)],
+    df = spark.createDataFrame([(i, 0, p.tolist(), [*(p[:2] - 1).tolist(), *(p[:2] + 1).tolist()]) for i, p in enumerate(pts)],
                                "id long, lab int, v array<double>, box array<double>")
     mine = {}
     for r in nearest_by_cells(df, df, "id", "id", "lab", "v", 4, box="box", cell_rows=100).collect():
