@@ -3,8 +3,8 @@ a cross-validated random-forest grid.
 
 Imputation takes one aggregation for the mean age and a value count for the
 most frequent port. The one-hot encoder's vocabulary (the distinct values of
-the string columns) is its fitted state and is small by nature. Models are
-MLlib trees on the resulting vectors. The grid takes one forest per fold, whose
+the string columns) is its fitted state and is small by nature. Single trees are
+MLlib's, on the resulting vectors. The grid takes one forest per fold, whose
 parts are the candidates; the folds' fits run as concurrent Spark jobs.
 """
 
@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.forests import forest_nodes, nested_hits
+from tabml.operators.forests import ForestNodes, fit_forest, forest_nodes, nested_hits
 from tabml.operators.ranking import holdout_split, stratified_folds
 from tabml.operators.trees import node_profile
 from tabml.session import checkpoint_root, fresh_dir, materialize
@@ -89,6 +89,14 @@ def _forest(trees: int, depth: int, seed: int):
                                   maxMemoryInMB=1024, cacheNodeIds=True)
 
 
+def _fit(train: DataFrame, trees: int, depth: int, seed: int) -> ForestNodes:
+    nodes = fit_forest(train, trees, depth, seed)
+    if nodes is None:
+        spark = train.sparkSession
+        nodes = forest_nodes(spark, _forest(trees, depth, seed).fit(train), fresh_dir(spark, "survival-forest"))
+    return nodes
+
+
 def grid_search(train: DataFrame, seed: int = SEED, trees=TREES, depths=DEPTHS, folds: int = 3) -> DataFrame:
     """Fold accuracy of every (trees, depth) candidate on ``train``, stratified
     folds by survival. Returns ``(trees, depth, fold, accuracy)``.
@@ -99,8 +107,7 @@ def grid_search(train: DataFrame, seed: int = SEED, trees=TREES, depths=DEPTHS,
     data = materialize(stratified_folds(train, ["PassengerId"], "Survived", folds, seed), "passenger-folds")
 
     def run(fold: int) -> list[tuple]:
-        model = _forest(max(trees), max(depths), seed).fit(data.where(F.col("fold") != fold))
-        nodes = forest_nodes(spark, model, fresh_dir(spark, "survival-forest-fold"))
+        nodes = _fit(data.where(F.col("fold") != fold), max(trees), max(depths), seed)
         hits = nested_hits(nodes, data.where(F.col("fold") == fold), trees, depths).collect()
         found = {(r.trees, r.depth): r.hits / r.n for r in hits}
         return [(t, d, fold, found.get((t, d), 0.0)) for t in trees for d in depths]

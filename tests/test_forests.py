@@ -3,7 +3,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tabml.operators.forests import forest_nodes, nested_hits, nested_probabilities
+from tabml.operators import forests
+from tabml.operators.forests import fit_forest, forest_nodes, nested_hits, nested_probabilities
 from tabml.plans import passengers
 
 TREES, DEPTHS = (2, 5, 9), (1, 3, 12)
@@ -47,6 +48,35 @@ def test_parts_of_a_forest_equal_separately_cut_trees(spark, rows, tmp_path):
     assert np.allclose(got[max(TREES), max(DEPTHS)], [r[0] for r in whole])
 
 
+def test_a_forest_from_counts_predicts_like_one_from_rows(spark, rows, tmp_path):
+    x = np.array([r.x for r in rows.select(vector_to_array("features").alias("x")).collect()])
+    by_rows = forest_nodes(spark, passengers._forest(60, 6, 5).fit(rows), f"{tmp_path}/model")
+    by_counts = fit_forest(rows, 60, 6, 5)
+    [(_, _, p)], [(_, _, q)] = (nested_probabilities(f, x, [60], [6]) for f in (by_rows, by_counts))
+    assert ((p > 0.5) == (q > 0.5)).mean() > 0.95 and np.abs(p - q).mean() < 0.05
+    again = fit_forest(rows.orderBy(F.desc("PassengerId")).repartition(5), 60, 6, 5)
+    assert all(np.array_equal(a, b) for a, b in zip(by_counts, again))
+    # The first trees, cut, are the smaller and shallower forest.
+    [(_, _, part)], [(_, _, small)] = (nested_probabilities(f, x, [7], [3]) for f in (by_counts, fit_forest(rows, 7, 3, 5)))
+    assert np.array_equal(part, small)
+
+
+def test_rare_values_are_split_off_and_many_values_are_binned(spark):
+    # Made-up rows: the first feature is 1 in 10 of 2,000 rows, which alone are positive; the second never repeats.
+    df = spark.range(2000).select(array_to_vector(F.array((F.col("id") < 10).cast("double"), F.col("id") * 0.37 % 1)).alias("features"),
+                                  (F.col("id") < 10).cast("double").alias("label"))
+    nodes = fit_forest(df, 40, 4, 1)
+    [(_, _, p)] = nested_probabilities(nodes, np.array([[1, .5], [0, .5]]), [40], [4])
+    assert p[0] > 0.5 > 0.05 > p[1]
+    assert len(np.unique(nodes.threshold[(nodes.feature == 1) & (nodes.left != np.arange(len(nodes.left)))])) < 32
+
+
+def test_rows_too_varied_for_counts_take_the_forest_from_rows(spark, rows, monkeypatch):
+    monkeypatch.setattr(forests, "_COUNTS", 30)
+    assert fit_forest(rows, 3, 2, 1) is None
+    assert {r.n for r in nested_hits(passengers._fit(rows, 3, 2, 1), rows, [3], [2]).collect()} == {400}
+
+
 def test_grid_covers_all_candidates_and_learns(spark, rows):
     got = passengers.grid_search(rows, 1, TREES, DEPTHS, folds=2).collect()
     assert {(r.trees, r.depth, r.fold) for r in got} == {(n, d, f) for n in TREES for d in DEPTHS for f in (0, 1)}
