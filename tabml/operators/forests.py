@@ -193,3 +193,25 @@ def nested_hits(nodes: ForestNodes, test: DataFrame, trees: Sequence[int], depth
     return (test.groupBy(vector_to_array("features").alias("features"), "label").agg(F.count("*").alias("copies"))
             .repartition(context.defaultParallelism).mapInArrow(score, "trees long, depth long, hits long, n long")
             .groupBy(F.col("trees").cast("int"), F.col("depth").cast("int")).agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")))
+
+
+def forest_probabilities(nodes: ForestNodes, test: DataFrame, depth: int) -> DataFrame:
+    """``test`` with the forest's ``probability`` of the positive class. Equal vectors ``features`` are looked at once."""
+    from pyspark.ml.functions import vector_to_array
+
+    context = test.sparkSession.sparkContext
+    shared, count = context.broadcast(nodes), len(nodes.roots)
+    most = max(1, _CELLS // count)
+
+    def score(batches):
+        for batch in batches:
+            for begin in range(0, batch.num_rows, most):
+                some = batch.slice(begin, most)
+                x = np.stack(some.column(0).to_pandas())
+                [(_, _, p)] = nested_probabilities(shared.value, x, [count], [depth])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(p)], names=["_x", "probability"])
+
+    rows = test.withColumn("_x", vector_to_array("features"))
+    scored = (rows.select("_x").distinct().repartition(context.defaultParallelism)
+              .mapInArrow(score, "_x array<double>, probability double"))
+    return rows.join(scored, "_x").drop("_x")

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.forests import ForestNodes, fit_forest, forest_nodes, nested_hits
+from tabml.operators.forests import ForestNodes, fit_forest, forest_nodes, forest_probabilities, nested_hits
 from tabml.operators.ranking import holdout_split, stratified_folds
 from tabml.operators.trees import node_profile
 from tabml.session import checkpoint_root, fresh_dir, materialize
@@ -200,8 +200,9 @@ def survival_forest(spark: SparkSession, root: str, seed: int = SEED, report_dir
     report_dir = report_dir or fresh_dir(spark, "survival-forest")
     per_fold.write.parquet(f"{report_dir}/fold_accuracy")
     best = best_candidate(per_fold)
-    model = _forest(best[0], best[1], seed).fit(train)
-    pred = materialize(_predictions(model, test), "survival-predictions")
+    scored = forest_probabilities(_fit(train, *best, seed), test, best[1])
+    pred = materialize(scored.select("PassengerId", F.col("Survived").alias("survived"),
+                                     (F.col("probability") > 0.5).cast("int").alias("predicted"), "probability"), "survival-predictions")
     acc = pred.agg(F.avg((F.col("predicted") == F.col("survived")).cast("double"))).first()[0]
     spark.createDataFrame([(best[0], best[1], float(acc or 0.0))], "trees int, depth int, holdout_accuracy double") \
         .write.parquet(f"{report_dir}/holdout")

@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tabml.operators import forests
-from tabml.operators.forests import fit_forest, forest_nodes, nested_hits, nested_probabilities
+from tabml.operators.forests import fit_forest, forest_nodes, forest_probabilities, nested_hits, nested_probabilities
 from tabml.plans import passengers
 
 TREES, DEPTHS = (2, 5, 9), (1, 3, 12)
@@ -56,6 +56,8 @@ def test_a_forest_from_counts_predicts_like_one_from_rows(spark, rows, tmp_path)
     assert ((p > 0.5) == (q > 0.5)).mean() > 0.95 and np.abs(p - q).mean() < 0.05
     again = fit_forest(rows.orderBy(F.desc("PassengerId")).repartition(5), 60, 6, 5)
     assert all(np.array_equal(a, b) for a, b in zip(by_counts, again))
+    scored = {r.PassengerId: r.probability for r in forest_probabilities(by_counts, rows.union(rows), 6).collect()}
+    assert scored == dict(enumerate(q))
     # The first trees, cut, are the smaller and shallower forest.
     [(_, _, part)], [(_, _, small)] = (nested_probabilities(f, x, [7], [3]) for f in (by_counts, fit_forest(rows, 7, 3, 5)))
     assert np.array_equal(part, small)
