@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tabml.functions.columns import tokens
 from tabml.operators.ranking import dense_ids
 
+COMMON_TERMS = 100_000  # terms that every task holds; most words of most texts are among them
+
 
 def tokenize(df: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, tokens)``: lower-case runs of two or more word characters."""
@@ -24,7 +26,8 @@ def tokenize(df: DataFrame, key: str, text: str) -> DataFrame:
 
 def term_counts_of(tok: DataFrame, key: str, col: str = "tokens") -> DataFrame:
     """``(key, term, n)`` from a token-list column."""
-    return (tok.select(key, F.explode(col).alias("term")).groupBy(key, "term")
+    # An inner explode would first filter by the length of the list, and so tokenise twice.
+    return (tok.select(key, F.explode_outer(col).alias("term")).where(F.col("term").isNotNull()).groupBy(key, "term")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -44,10 +47,27 @@ def idf_table(counts: DataFrame, n_docs: int) -> DataFrame:
             .select("term", (F.log((F.lit(1.0 + n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")))
 
 
-def tfidf(counts: DataFrame, idf: DataFrame, key: str) -> DataFrame:
+def look_up_terms(rows: DataFrame, table: DataFrame, rarity: str, common: int = COMMON_TERMS) -> tuple[DataFrame, DataFrame]:
+    """Inner join of ``rows`` with the stored ``table`` of one row per term, in two parts.
+
+    The ``common`` terms of least ``rarity`` are broadcast, so rows with these stay where they are. Only
+    the others, few of the rows, are shuffled by term."""
+    terms = table.count()
+    if terms <= common:
+        return rows.join(F.broadcast(table), "term"), rows.join(table, "term").limit(0)
+    cut = table.agg(F.percentile_approx(rarity, common / terms, 100_000)).first()[0]
+    often = table.where(F.col(rarity) < cut)
+    rest = rows.join(F.broadcast(often.select("term")), "term", "left_anti")
+    return rows.join(F.broadcast(often), "term"), rest.join(table.where(F.col(rarity) >= cut), "term")
+
+
+def tfidf(counts: DataFrame, idf: DataFrame, key: str, common: int = COMMON_TERMS) -> DataFrame:
     """Unit-length TF-IDF weights ``(key, term, weight)``; terms absent from
-    ``idf`` are dropped before the norm is taken."""
-    raw = counts.join(idf, "term").select(key, "term", (F.col("n") * F.col("idf")).alias("raw"))
+    ``idf``, a stored table, are dropped before the norm is taken. ``counts`` should be stored too."""
+    often, rest = look_up_terms(counts, idf, "idf", common)
+    # Factors are shuffled, as they repeat with their term and so compress well. Products don't.
+    found = often.unionByName(rest).select(key, "term", "n", "idf").repartition(key)
+    raw = found.select(key, "term", (F.col("n") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
 

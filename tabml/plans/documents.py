@@ -16,23 +16,24 @@ from tabml.operators.ranking import holdout_split
 from tabml.operators.segmentation import segment
 from tabml.operators.text import fit_tfidf, idf_table, term_counts, tfidf, tokenize, vocabulary
 from tabml.session import materialize
-from tabml.sources.tables import read_table, spread
+from tabml.sources.tables import gather, read_table, spread
 
 SEED = 20
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "documents"), "doc_id")
+    """The documents, gathered by ``doc_id``: texts are shuffled instead of their terms."""
+    return gather(read_table(spark, root, "documents"), "doc_id")
 
 
 def classify(train: DataFrame, test: DataFrame) -> DataFrame:
     """Naive Bayes on TF-IDF weights fitted on ``train``; predicts ``test``.
     Both have ``doc_id``, ``text`` and ``lang``. Returns ``(doc_id, lang, predicted)``."""
     train_counts = materialize(term_counts(train, "doc_id", "text"), "train-counts")
-    idf = idf_table(train_counts, train.count())
-    w_train = materialize(tfidf(train_counts, idf, "doc_id"), "tfidf-train")
-    model = fit_naive_bayes(w_train, train.select("doc_id", "lang"), "doc_id", "lang")
-    w_test = tfidf(term_counts(test, "doc_id", "text"), idf, "doc_id")
+    idf = materialize(idf_table(train_counts, train.count()), "idf")
+    model = fit_naive_bayes(tfidf(train_counts, idf, "doc_id"), train.select("doc_id", "lang"), "doc_id", "lang")
+    test_counts = materialize(term_counts(test, "doc_id", "text"), "test-counts")
+    w_test = materialize(tfidf(test_counts, idf, "doc_id"), "tfidf-test")
     pred = model.predict(w_test, test, "doc_id")
     return test.select("doc_id", "lang").join(pred, "doc_id")
 
@@ -58,7 +59,7 @@ def _segmented_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs over a folder of tables --------------------------------------------------------
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return tokenize(_docs(spark, root), "doc_id", "text")
+    return tokenize(spread(read_table(spark, root, "documents"), "doc_id"), "doc_id", "text")
 
 
 def document_term_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +73,7 @@ def document_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def document_tfidf(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     counts = materialize(term_counts(docs, "doc_id", "text"), "term-counts")
-    return tfidf(counts, idf_table(counts, docs.count()), "doc_id")
+    return tfidf(counts, materialize(idf_table(counts, docs.count()), "idf"), "doc_id")
 
 
 def naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -103,4 +104,5 @@ def segmented_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def segmented_tfidf(spark: SparkSession, root: str) -> DataFrame:
     counts = materialize(_segmented_counts(spark, root), "segmented-counts")
-    return tfidf(counts, fit_tfidf(counts, "doc_id", read_table(spark, root, "unspaced_texts").count()), "doc_id")
+    idf = fit_tfidf(counts, "doc_id", read_table(spark, root, "unspaced_texts").count())
+    return tfidf(counts, materialize(idf, "idf"), "doc_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.text import idf_table, term_counts, tfidf, tokenize
 from tabml.plans import documents, reference_sql
+from tabml.session import materialize
 from tabml.sources.corpus import read_class_folders, write_class_folders
 from tests.oracle import assert_same
 
@@ -92,3 +93,21 @@ def test_folder_corpus_by_uri_and_what_a_failed_task_leaves(spark, tmp_path):
 
 def test_folder_corpus_without_documents(spark, tmp_path):
     assert read_class_folders(spark, str(tmp_path)).collect() == []
+
+
+def test_rare_terms_weigh_the_same_when_looked_up_apart(spark):
+    df = spark.createDataFrame([(i, " ".join(f"w{j:02}" for j in range(1, 40) if i % j == 0)) for i in range(1, 80)], "doc_id long, text string")
+    counts = term_counts(df.repartition(6, "doc_id"), "doc_id", "text")
+    idf = materialize(idf_table(counts, 79))
+    want = {(r.doc_id, r.term): r.weight for r in tfidf(counts, idf, "doc_id").collect()}
+    got = tfidf(counts, idf, "doc_id", common=10)
+    assert {(r.doc_id, r.term): pytest.approx(r.weight) for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_texts_are_shuffled_instead_of_their_terms(spark, tmp_path):
+    docs = spark.range(0, 2000, 1, 40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("word"), F.hash("id")).alias("text"),
+                                              F.lit("en").alias("lang"), F.lit("web").alias("source"), F.lit(9).alias("n_chars"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    plan = documents.document_term_counts(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(doc_id" in shuffles[0] and "term" not in shuffles[0]
