@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabml.operators.text import log_prior_table
+from tabml.operators.text import log_prior_table, look_up_terms
 from tabml.session import materialize
 
 
@@ -35,17 +35,18 @@ class NaiveBayes:
         weights; ties go to the first class in sorted order.
 
         The class terms are folded into one row per term holding a map from class
-        to ``lw`` (at most one entry per class), so a single left join and one
-        group-by per document give both the weight total and every class's sparse
-        sum, and the weights are read once.
+        to ``lw`` (at most one entry per class), so one lookup and one group-by per
+        document give every class's sparse sum. ``weights`` should be a stored table.
         """
         la = math.log(self.alpha)
-        per_term = self.class_terms.groupBy("term").agg(F.map_from_entries(
-            F.collect_list(F.struct("class", "lw"))).alias("_lw"))
-        joined = weights.join(per_term, "term", "left")
+        per_term = materialize(self.class_terms.groupBy("term").agg(
+            F.map_from_entries(F.collect_list(F.struct("class", "lw"))).alias("_lw"), F.sum(-F.col("lw")).alias("_rarity")), "term-classes")
+        often, rest = look_up_terms(weights, per_term, "_rarity")
+        names = [f"_s{i}" for i in range(len(self.classes))]
         lw = [F.coalesce(F.element_at(F.col("_lw"), F.lit(c)), F.lit(0.0)) for c in self.classes]
-        sums = [F.sum(F.col("weight") * x).alias(f"_s{i}") for i, x in enumerate(lw)]
-        per_doc = joined.groupBy(key).agg(F.sum("weight").alias("_S"), *sums)
+        known = often.unionByName(rest).select(key, F.lit(0.0).alias("_S"), *[(F.col("weight") * x).alias(s) for x, s in zip(lw, names)])
+        every = weights.select(key, F.col("weight").alias("_S"), *[F.lit(0.0).alias(s) for s in names])
+        per_doc = every.unionByName(known).groupBy(key).agg(*[F.sum(c).alias(c) for c in ("_S", *names)])
         d = docs.select(key).join(per_doc, key, "left")
         S = F.coalesce(F.col("_S"), F.lit(0.0))
         scores = F.array(*[self._score(i, S, la) for i in range(len(self.classes))])
@@ -64,9 +65,11 @@ def fit_naive_bayes(weights: DataFrame, labels: DataFrame, key: str, label: str,
     the prior is each class's share of the labelled training documents."""
     classes_prior = log_prior_table(labels, label)
     classes = [c for c, _ in classes_prior]
-    w = weights.join(labels.select(key, F.col(label).alias("class")), key)
-    ct = materialize(w.groupBy("class", "term").agg(F.sum("weight").alias("W")), "class-terms")
-    vocab = weights.select("term").distinct().count()
+    # Documents without a label add to the vocabulary, so one pass over the weights gives both.
+    w = weights.join(labels.select(key, F.col(label).alias("class"), F.lit(True).alias("labelled")), key, "left")
+    ct = materialize(w.groupBy("labelled", "class", "term").agg(F.sum("weight").alias("W")), "class-terms")
+    vocab = ct.select("term").distinct().count()
+    ct = ct.where("labelled")
     totals = dict(ct.groupBy("class").agg(F.sum("W").alias("T")).collect())
     log_norm = [math.log(float(totals.get(c, 0.0) or 0.0) + alpha * vocab) for c in classes]
     lw = F.log(F.lit(alpha) + F.col("W")) - F.lit(math.log(alpha))
