@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tabml.operators import cluster_count
 from tabml.operators.cluster_count import compare_cluster_counts
 from tabml.plans import baskets
 
@@ -51,6 +52,15 @@ def test_finds_the_number_of_groups(spark):
     assert [r.k for r in sampled if r.chosen] == [4] and sampled[3].silhouette == pytest.approx(rows[3].silhouette, abs=0.05)
 
 
+def test_few_passes_settle_many_rows(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(30_000, 4))  # no groups, so that centres move for long
+    passes, assign = [], cluster_count._assign
+    monkeypatch.setattr(cluster_count, "_assign", lambda *a: passes.append(1) or assign(*a))
+    rows = compare_cluster_counts(_table(spark, x), "id", "v", most=5, sample=2_000).collect()
+    _check_laws(x, rows)
+    assert len(rows) == 5 and len(passes) < 60
+
+
 def test_no_more_clusters_than_distinct_vectors(spark):
     x = np.array([[0.1, 0.2]] * 50 + [[0.3, 0.7]] * 30 + [[5.1, 0.1]])
     rows = compare_cluster_counts(_table(spark, x), "id", "v").collect()
