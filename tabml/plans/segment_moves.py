@@ -4,21 +4,24 @@ orders and saved. The later half is then placed among the saved segments, withou
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import squared_distance
-from tabml.operators.cluster_count import cluster_chain, draw_rows
-from tabml.operators.clustering import nearest_centre
+from tabml.operators.cluster_count import cluster_chain, draw_rows, matrices
 from tabml.operators.decomposition import fit_pca
+from tabml.operators.nearby import squares
 from tabml.operators.ranking import global_rank
 from tabml.plans.baskets import load, order_aisle_counts, wide_vectors
 from tabml.session import fresh_dir, materialize
 
 MODEL = "aisles array<string>, means array<double>, components array<array<double>>, centres array<array<double>>"
+MOVES = "user_id bigint, before int, after int, shift double"
 
 
 @dataclass(frozen=True)
@@ -84,16 +87,24 @@ def segment_moves(counts: DataFrame, model_path: str, k: int = 4) -> DataFrame:
     halves = materialize(halve_orders(counts), "order-halves")
     early = materialize(halves.where("early").groupBy("user_id", "aisle").agg(F.sum("n").alias("n")), "early-counts")
     if early.isEmpty():
-        return counts.sparkSession.createDataFrame([], "user_id bigint, before int, after int, shift double")
+        return counts.sparkSession.createDataFrame([], MOVES)
     fit_segments(early, k).save(counts.sparkSession, model_path)
     saved = PurchaseSegments.load(counts.sparkSession, model_path)
     early_orders = F.ceil(F.col("orders") / 2)
     late = (halves.where("not early").groupBy("user_id", "aisle", "orders").agg(F.sum("n").alias("n"))
             .select("user_id", "aisle", (F.col("n") * early_orders / (F.col("orders") - early_orders)).alias("n")))
     both = saved.profiles(early).join(saved.profiles(late).withColumnRenamed("scores", "later"), "user_id")
-    return both.select("user_id", nearest_centre(F.col("scores"), saved.centres).alias("before"),
-                       nearest_centre(F.col("later"), saved.centres).alias("after"),
-                       F.sqrt(squared_distance(F.col("scores"), F.col("later"))).alias("shift"))
+    return both.select("user_id", "scores", "later").mapInArrow(partial(_place, saved.centres), MOVES)
+
+
+def _place(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nearest segment of both profiles, the smaller number on ties, and the distance between them."""
+    for batch in batches:
+        if batch.num_rows:
+            early, late = (next(matrices([batch.select([c])])) for c in ("scores", "later"))
+            before, after = (squares(x, centres).argmin(1).astype(np.int32) for x in (early, late))
+            yield pa.RecordBatch.from_pydict({"user_id": batch.column("user_id"), "before": before, "after": after,
+                                              "shift": np.sqrt(((early - late) ** 2).sum(1))})
 
 
 def segment_sizes(moves: DataFrame, centres: np.ndarray) -> DataFrame:

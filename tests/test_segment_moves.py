@@ -77,3 +77,10 @@ def test_small_cases(spark, tmp_path):
     assert got[1].after == got[2].before  # from tea to rice
     assert got[1]["shift"] == pytest.approx(12 / 2 ** 0.5)  # (0, 6) to (6, 0) along (1, -1)
     assert segment_moves(counts.where("user_id = 3"), str(tmp_path / "none")).collect() == []
+
+
+def test_profiles_are_built_once_before_they_are_placed(spark, tmp_path):
+    rows = [(u, 10 * u + o, o, f"a{(u + o) % 5}", u + o) for u in range(1, 9) for o in range(4)]
+    moves = segment_moves(spark.createDataFrame(rows, COUNTS), str(tmp_path / "m"))
+    plan = moves._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_with" not in plan and "MapInArrow" in plan  # distances as expressions repeat the sums of every profile
